@@ -1,0 +1,92 @@
+"""A refined table that analysts can query while months are being replaced.
+
+Overwriting a Parquet partition removes files that a running query may still need, and several
+months don't change in the same instant. Here a load only adds files, under a new version number.
+Analysts query a view, which a single catalog change moves from one complete version to the next.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripstrata.operators.refine import refine
+from tripstrata.operators.unify import FILE
+from tripstrata.sources.catalog import Table
+from tripstrata.sources.files import Folder
+from tripstrata.sources.lake import Lake
+
+
+@dataclass(frozen=True)
+class VersionedTrips:
+    """The view `current_trips` over the table `trip_versions`. One writer, any number of readers.
+
+    A version stores only the months that it replaces or adds. Replaced months are kept, so a query
+    that has begun can always finish, and earlier versions stay readable.
+    """
+
+    lake: Lake
+
+    @property
+    def view_name(self) -> str:
+        return self.lake.refined.full_name("current_trips")
+
+    def stage(self, trips: DataFrame) -> int:
+        """Refine `trips` into a new version that no reader sees yet, and return its number."""
+        folders = (name.partition("version=") for name in self._table.folder.names())
+        version = 1 + max((int(number) for _, found, number in folders if found), default=0)
+        version = max([version, *(number + 1 for number in self.published())])
+        self._table.append(refine(trips).withColumn("version", F.lit(version)))
+        return version
+
+    def publish(self, version: int) -> None:
+        """Let all months of a staged version appear at once."""
+        self._publications.mark(str(version))
+        self._point_view()
+
+    def published(self) -> list[int]:
+        """The published versions, oldest first. One whose load failed is never among them."""
+        return sorted(map(int, self._publications.names()))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of `version`, or as of now. Later loads don't change the result."""
+        if version is not None:
+            return self.lake.spark.sql(self._select(version))
+        if not self.lake.spark.catalog.tableExists(self.view_name):
+            self._point_view()
+        return self.lake.spark.table(self.view_name)
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.lake.refined, "trip_versions", ("version", *FILE), ["pickup_ts"])
+
+    @property
+    def _publications(self) -> Folder:
+        return self.lake.progress / "published_versions"
+
+    def _point_view(self) -> None:
+        # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
+        spark = self.lake.spark
+        verb = "ALTER" if spark.catalog.tableExists(self.view_name) else "CREATE"
+        latest = max(self.published(), default=None)
+        spark.sql(f"{verb} VIEW {self.view_name} AS {self._select(latest)}")
+
+    def _select(self, version: int | None) -> str:
+        """Each month from the last version that holds it. The other partitions are pruned."""
+        published = self.published()
+        if version not in published:
+            raise ValueError(f"version {version} is not among the published ones: {published}")
+        self._table.attach()
+        stored = sorted((int(number), *file) for number, *file in self._table.partitions())
+        newest = {
+            (service, month): number
+            for number, service, month in stored
+            if number in published and number <= version
+        }
+        chosen = " OR ".join(
+            f"(version = {number} AND service = '{service}' AND month_start = DATE '{month}')"
+            for (service, month), number in newest.items()
+        )
+        return f"SELECT * EXCEPT (version) FROM {self._table.full_name} WHERE {chosen or 'false'}"
