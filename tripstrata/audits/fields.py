@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,11 @@ from tripstrata.operators.unify import union_all
 # Columns that describe a delivery rather than a trip.
 _ENVELOPE = ("file_month", "delivered_at")
 
+_FIELD_LIST = """
+    array<struct<field_name string, declared_type string, delivered_type string,
+                 declared_position int, delivered_position int>>
+"""
+
 
 def schema_drift(declared: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per field of either side: 'missing', 'added', 'retyped', 'moved' or 'same'.
@@ -23,16 +29,11 @@ def schema_drift(declared: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     cells = nan_as_null(delivered.drop(*_ENVELOPE))
     counts = ", ".join(f"count({quoted(name)})" for name in cells.columns)
-    expected, found = _types_and_positions(declared), _types_and_positions(delivered)
+    expected = _types_and_positions(declared, "declared")
+    found = _types_and_positions(delivered, "delivered")
     fields = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.lit(expected[name][0]).cast("string").alias("declared_type"),
-            F.lit(found[name][0]).cast("string").alias("delivered_type"),
-            F.lit(expected[name][1]).cast("int").alias("declared_position"),
-            F.lit(found[name][1]).cast("int").alias("delivered_position"),
-        )
-        for name in {**expected, **found}
+        {"field_name": name, **expected.get(name, {}), **found.get(name, {})}
+        for name in expected | found
     ]
     status = """
         CASE WHEN delivered_type IS NULL THEN 'missing'
@@ -43,7 +44,7 @@ def schema_drift(declared: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     return (
         cells.selectExpr(f"array({counts}) AS counts")
-        .select("counts", F.inline(F.array(*fields)))
+        .select("counts", F.inline(F.from_json(F.lit(json.dumps(fields)), _FIELD_LIST)))
         .selectExpr(
             "* EXCEPT (counts)",
             f"{status} AS status",
@@ -91,7 +92,8 @@ def _value_counts(delivered: DataFrame, fields: list[str], kind: str) -> DataFra
     )
 
 
-def _types_and_positions(rows: DataFrame) -> dict[str, tuple[str | None, int | None]]:
-    fields = enumerate(rows.drop(*_ENVELOPE).dtypes, start=1)
-    described = {name.lower(): (kind, position) for position, (name, kind) in fields}
-    return defaultdict(lambda: (None, None), described)
+def _types_and_positions(rows: DataFrame, side: str) -> dict[str, dict]:
+    return {
+        name.lower(): {f"{side}_type": kind, f"{side}_position": position}
+        for position, (name, kind) in enumerate(rows.drop(*_ENVELOPE).dtypes, start=1)
+    }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import month_label, month_number, month_of
 from tripstrata.functions.numbers import share_within, sum_where
 from tripstrata.operators.joins import as_lookup
-from tripstrata.operators.ordered import value_bucket, with_running_totals
+from tripstrata.operators.ordered import with_running_totals
 from tripstrata.operators.quality import fails
 from tripstrata.operators.unify import FILE, union_all
 from tripstrata.session import checkpoint
@@ -118,7 +118,7 @@ def distribution_drift(kept: DataFrame, measures: Sequence[str] = DRIFT_MEASURES
         .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     )
     return (
-        with_running_totals(paired, comparison, "value", value_bucket("value"), ["old", "new"])
+        with_running_totals(paired, comparison, "value", ["old", "new"])
         .groupBy(*comparison)
         .agg(
             F.expr("sum(new) AS value_count"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -20,3 +22,9 @@ def sum_where(amount: str | Column, condition: Column) -> Column:
 def signed_log(value: str | Column) -> Column:
     """A logarithmic scale that keeps the order of all numbers, also of zero and negative ones."""
     return F.signum(value) * F.log1p(F.abs(value))
+
+
+def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
+    """SQL for the sum of the SQL `terms`, each times its weight, with every digit kept."""
+    products = (f"{float(weight)!r}D * double({term})" for weight, term in zip(weights, terms))
+    return f"({' + '.join(products)})"

@@ -9,7 +9,6 @@ even if each value alone is ordinary.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tripstrata.audits.records import unexplained_amount
 from tripstrata.functions.clock import month_number, seconds_between
-from tripstrata.functions.numbers import signed_log
+from tripstrata.functions.numbers import signed_log, weighted_sum
 from tripstrata.operators.joins import as_lookup
+from tripstrata.operators.moments import sums_of_products
 
 _BY_ROUTE = ("distance", "duration", "amount")
 SIGNALS = (*_BY_ROUTE, "tip", "charges", "date")
@@ -39,8 +39,7 @@ class _Cloud:
         """Add `anomaly_score`, and `main_signal`: the one that the others explain least."""
         offsets = [f"({name} - {float(mean)!r}D)" for name, mean in zip(SIGNALS, self.mean)]
         pulls = (
-            " + ".join(f"{float(weight)!r}D * {offset}" for weight, offset in zip(row, offsets))
-            + f" AS {name}_pull"
+            f"{weighted_sum(row, offsets)} AS {name}_pull"
             for name, row in zip(SIGNALS, self.precision)
         )
         square = " + ".join(f"{name}_pull * {offset}" for name, offset in zip(SIGNALS, offsets))
@@ -98,13 +97,8 @@ def _with_signals(kept: DataFrame) -> DataFrame:
 
 
 def _measure(signals: DataFrame) -> _Cloud:
-    """Mean and inverse covariance of the signals. One row of means leaves the cluster."""
-    size = len(SIGNALS)
-    pairs = list(combinations_with_replacement(range(size), 2))
-    moments = [*SIGNALS, *(f"{SIGNALS[i]} * {SIGNALS[j]}" for i, j in pairs)]
-    means = signals.selectExpr(*(f"coalesce(avg({moment}), 0)" for moment in moments)).first()
-    mean = np.array(means[:size])
-    covariance = np.zeros((size, size))
-    for (i, j), product in zip(pairs, means[size:]):
-        covariance[i, j] = covariance[j, i] = product - mean[i] * mean[j]
-    return _Cloud(mean, np.linalg.inv(covariance + _LEAST_DEVIATION**2 * np.eye(size)))
+    """Mean and inverse covariance of the signals. One row of sums leaves the cluster."""
+    sums = sums_of_products(signals, ["1D", *SIGNALS])
+    means = sums / max(sums[0, 0], 1)
+    covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+    return _Cloud(means[0, 1:], np.linalg.inv(covariance + _LEAST_DEVIATION**2 * np.eye(len(SIGNALS))))

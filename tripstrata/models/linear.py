@@ -10,18 +10,23 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.numbers import weighted_sum
+
 
 @dataclass(frozen=True)
 class LinearModel:
     """A coefficient per term. It holds plain numbers, so it can be stored as JSON."""
 
-    intercept: float
     coefficients: Mapping[str, float]
 
     def prediction(self) -> Column:
         """The model as an expression over the columns that its terms name."""
-        products = (f"{weight!r}D * double({term})" for term, weight in self.coefficients.items())
-        return F.expr(" + ".join([f"{self.intercept!r}D", *products]))
+        return F.expr(weighted_sum(self.coefficients.values(), self.coefficients))
+
+
+def constant_model(value: float) -> LinearModel:
+    """The model that always predicts `value`."""
+    return LinearModel({"1": value})
 
 
 def fit_linear(cells: DataFrame, terms: Sequence[str], ridge: float) -> LinearModel:
@@ -31,7 +36,7 @@ def fit_linear(cells: DataFrame, terms: Sequence[str], ridge: float) -> LinearMo
         labelCol="target", weightCol="weight", regParam=ridge, solver="normal"
     )
     fitted = regression.fit(cells.select(features.alias("features"), "target", "weight"))
-    return LinearModel(fitted.intercept, dict(zip(terms, map(float, fitted.coefficients))))
+    return LinearModel({"1": fitted.intercept, **dict(zip(terms, map(float, fitted.coefficients)))})
 
 
 def daily_waves(hour: str, count: int) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import is_weekend
-from tripstrata.models.linear import LinearModel, daily_waves, fit_linear
+from tripstrata.models.linear import LinearModel, constant_model, daily_waves, fit_linear
 from tripstrata.months import first_day
 from tripstrata.operators.zones import with_both_zones
 from tripstrata.services import SERVICE_NAMES
@@ -64,7 +64,7 @@ def _fit(examples: DataFrame) -> LinearModel:
         .take(_VENDORS_WITH_A_TERM)
     )
     if not vendors:
-        return LinearModel(1.0, {})
+        return constant_model(1)
     by_vendor = [f"vendor_id <=> {row.vendor_id}" for row in vendors if row.vendor_id is not None]
     # The fewer trips there are, the closer the estimates stay to the overall mean.
     ridge = 1e-4 + 100 / sum(row.trips for row in vendors)

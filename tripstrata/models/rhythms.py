@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from operator import itemgetter
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ def cluster_zones(
     """`trips`, `peak_hour` and `cluster_id` of each pickup zone with at least `min_trips` trips.
 
     A zone's profile is the share of its trips in each of the 24 hours, so large and small zones
-    count alike. K-means can settle on a poor grouping; the best of several `starts` is kept.
+    count alike. K-means can settle on a poor grouping, so it is run from several `starts`; of those
+    that leave no cluster empty, the tightest is kept.
     """
     by_hour = ", ".join(f"sum(IF(hour = {hour}, count, 0))" for hour in range(24))
     zones = checkpoint(
@@ -30,17 +33,22 @@ def cluster_zones(
             "pulocationid",
             "trips",
             F.expr("int(array_position(by_hour, array_max(by_hour)) - 1) AS peak_hour"),
-            array_to_vector(F.expr("transform(by_hour, n -> n / trips)")).alias("profile"),
+            F.expr("transform(by_hour, n -> n / trips) AS shares"),
         )
-        .sortWithinPartitions("pulocationid")
     )
-    if zones.isEmpty():
-        return zones.withColumn("cluster_id", F.lit(0)).drop("profile")
-
-    def fit(seed: int):
-        means = KMeans(featuresCol="profile", predictionCol="cluster_id", k=clusters, seed=seed)
-        return means.fit(zones)
-
-    fitted = run_concurrently(kept.sparkSession, fit, range(starts))
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
-    return best.transform(zones).drop("profile")
+    profile = array_to_vector(F.col("shares")).alias("profile")
+    profiles = checkpoint(
+        zones.groupBy("shares").count().sortWithinPartitions("shares").select(profile, "count")
+    )
+    clusters = min(clusters, profiles.count())
+    if clusters <= 1:
+        return zones.drop("shares").withColumn("cluster_id", F.lit(0))
+
+    def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
+        means = KMeans(k=clusters, seed=seed, initMode="random", weightCol="count")
+        model = means.setFeaturesCol("profile").setPredictionCol("cluster_id").fit(profiles)
+        summary = model.summary
+        return (summary.clusterSizes.count(0), summary.trainingCost), model
+
+    _, best = min(run_concurrently(kept.sparkSession, fit, range(starts)), key=itemgetter(0))
+    return best.transform(zones.select("*", profile)).drop("shares", "profile")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.models.linear import LinearModel, daily_waves, fit_linear
+from tripstrata.models.linear import LinearModel, constant_model, daily_waves, fit_linear
 from tripstrata.months import first_day
 from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.unify import ROUTE
@@ -83,7 +83,7 @@ def fit_trip_estimator(
         )
     )
     (usual_log_miles,) = cells.selectExpr("sum(weight * log_miles) / sum(weight)").first()
-    curve = LinearModel(0.0, {}) if usual_log_miles is None else fit_linear(cells, _TERMS, 1e-3)
+    curve = constant_model(0) if usual_log_miles is None else fit_linear(cells, _TERMS, 1e-3)
     deviation = F.greatest(F.least(F.col("target") - curve.prediction(), F.lit(1)), F.lit(-1))
     routes = (
         examples.withColumn("deviation", deviation)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.names import quoted
-from tripstrata.session import checkpoint
+from tripstrata.session import checkpoint, int_setting
 
 BROADCAST_ROWS_SETTING = "spark.tripstrata.maxBroadcastRows"
 
@@ -28,7 +28,7 @@ def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:
     A broadcast leaves the large side where it is, so hot keys don't matter. A merge join spills
     to disk, and adaptive execution splits the partitions of its hot keys.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = int_setting(rows.sparkSession, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
     return rows.hint("broadcast" if row_count <= limit else "merge")
 
 

@@ -1,70 +1,94 @@
-"""Exact running totals and percentiles for groups of any size.
+"""Exact running totals, successors and percentiles for groups of any size.
 
-A window over a group, or Spark's exact `percentile`, needs the whole group in one task. Here
-equal values are first counted into one row, and the group is then cut into buckets of neighbouring
-values. Each bucket is ordered on its own; only one total per bucket is ordered per group.
+A window over a group, like Spark's exact `percentile`, needs the whole group in one task. The
+functions here take one row per group and distinct value, and measure the groups first. If one is
+large, the values are cut into buckets of about equal size, wherever they happen to crowd. Each
+bucket is then ordered on its own, and only one summary row per bucket is ordered per group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import signed_log
+from tripstrata.functions.clock import seconds_between
+from tripstrata.session import checkpoint, int_setting
 
-# Each bucket spans under 1% of its values' size. All doubles together fill under 200,000 buckets.
-_BUCKETS_PER_LOG_UNIT = 128
+BUCKET_ROWS_SETTING = "spark.tripstrata.rowsPerBucket"
+DEFAULT_BUCKET_ROWS = 50_000
 
+# Beyond this many, buckets grow instead: each then holds a ten-thousandth of the rows.
+_MOST_BUCKETS = 10_000
 
-def value_bucket(value: str) -> Column:
-    """A bucket of neighbouring numbers that never decreases as the number grows."""
-    return F.rint(signed_log(value) * _BUCKETS_PER_LOG_UNIT)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: str, bucket: Column, amounts: Sequence[str]
+    rows: DataFrame, group: Sequence[str], order: str, amounts: Sequence[str]
 ) -> DataFrame:
     """Add `<amount>_so_far` (through this row) and `<amount>_total` (of the group) per amount.
 
-    `rows` has one row per group and value of `order`, none of them null. `bucket` must never
-    decrease as `order` grows.
+    `rows` has one row per group and value of `order`, a number or a time. No key is null.
     """
-    bucketed = rows.withColumn("bucket", bucket)
-    whole_group = Window.partitionBy(*group).orderBy("bucket")
-    earlier_buckets = whole_group.rowsBetween(Window.unboundedPreceding, -1)
-    all_buckets = whole_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def sums(suffix: str, keys: Sequence[str], by: str, frame: tuple[int, int]) -> list[Column]:
+        window = Window.partitionBy(*keys).orderBy(by).rowsBetween(*frame)
+        return [F.sum(name).over(window).alias(f"{name}_{suffix}") for name in amounts]
+
+    stored = _bucketed_if_large(rows, group, order)
+    if "bucket" not in stored.columns:
+        return stored.select(
+            "*", *sums("so_far", group, order, _SO_FAR), *sums("total", group, order, _ALL)
+        )
+    bucket = [*group, "bucket"]
     offsets = (
-        bucketed.groupBy(*group, "bucket")
+        stored.groupBy(*bucket)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            *group,
-            "bucket",
-            *(F.sum(name).over(earlier_buckets).alias(f"{name}_before") for name in amounts),
-            *(F.sum(name).over(all_buckets).alias(f"{name}_total") for name in amounts),
+            *bucket, *sums("before", group, "bucket", _BEFORE), *sums("total", group, "bucket", _ALL)
         )
     )
-    inside_bucket = (
-        Window.partitionBy(*group, "bucket")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        stored.select("*", *sums("inside", bucket, order, _SO_FAR))
+        .join(offsets, bucket)
+        .selectExpr(
+            *rows.columns,
+            *(f"coalesce({name}_before, 0) + {name}_inside AS {name}_so_far" for name in amounts),
+            *(f"{name}_total" for name in amounts),
+        )
     )
-    return bucketed.join(offsets, [*group, "bucket"]).select(
-        *rows.columns,
-        *(
-            (F.zeroifnull(f"{name}_before") + F.sum(name).over(inside_bucket)).alias(
-                f"{name}_so_far"
-            )
-            for name in amounts
-        ),
-        *(f"{name}_total" for name in amounts),
+
+
+def with_next(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add `<order>_next`: the group's next higher value of `order`, null for its highest.
+
+    `rows` has one row per group and value of `order`, a number or a time. No key is null.
+    """
+    following = f"{order}_next"
+    stored = _bucketed_if_large(rows, group, order)
+    if "bucket" not in stored.columns:
+        return stored.withColumn(
+            following, F.lead(order).over(Window.partitionBy(*group).orderBy(order))
+        )
+    bucket = [*group, "bucket"]
+    next_lowest = F.lead(F.min(order)).over(Window.partitionBy(*group).orderBy("bucket"))
+    bridges = stored.groupBy(*bucket).agg(next_lowest.alias("next_lowest"))
+    return (
+        stored.withColumn(following, F.lead(order).over(Window.partitionBy(*bucket).orderBy(order)))
+        .join(bridges, bucket)
+        .select(*rows.columns, F.coalesce(following, "next_lowest").alias(following))
     )
 
 
 def rank_counts(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Prepare counts `n`, one per group and number, for `lower_median` and `percentile`."""
-    return with_running_totals(counts, group, value, value_bucket(value), ["n"])
+    return with_running_totals(counts, group, value, ["n"])
 
 
 def rank_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -86,3 +110,23 @@ def percentile(value: str, percent: int) -> Column:
     below = f"min({value}) FILTER (WHERE n_so_far >= {position} DIV 100)"
     above = f"min({value}) FILTER (WHERE 100 * n_so_far >= {position})"
     return F.expr(f"{below} + ({above} - {below}) * max({position} % 100) / 100")
+
+
+def _bucketed_if_large(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Store the rows and, if any group is too large for one task, add an ascending `bucket`.
+
+    The borders are approximate quantiles. They decide how evenly work is spread, never the result.
+    """
+    stored = checkpoint(rows)
+    limit = int_setting(rows.sparkSession, BUCKET_ROWS_SETTING, DEFAULT_BUCKET_ROWS)
+    largest, total = stored.groupBy(*group).count().selectExpr("max(count)", "sum(count)").first()
+    if (largest or 0) <= limit:
+        return stored
+    is_time = dict(rows.dtypes)[order] == "timestamp_ntz"
+    place = seconds_between("TIMESTAMP_NTZ '1970-01-01'", order) if is_time else F.col(order)
+    placed = stored.withColumn("place", place.cast("double"))
+    buckets = min(math.ceil(total / limit), _MOST_BUCKETS)
+    shares = [index / buckets for index in range(1, buckets)]
+    borders = {-math.inf, 0.0, *placed.approxQuantile("place", shares, 0.25 / buckets), math.inf}
+    bucketizer = Bucketizer(splits=sorted(borders), inputCol="place", outputCol="bucket")
+    return bucketizer.transform(placed).selectExpr(*rows.columns, "int(bucket) AS bucket")

@@ -35,7 +35,7 @@ def daily_peaks(kept: DataFrame) -> DataFrame:
     """Per service and day, the most trips under way at any of its pickups, and when that first was.
 
     A pickup adds one and a drop-off takes one away, so the number under way is a running total
-    over time. No trip is compared with another, and each hour is summed on its own.
+    over time, and no trip is compared with another.
     """
     changes = (
         kept.where(_TAKES_TIME)
@@ -43,7 +43,7 @@ def daily_peaks(kept: DataFrame) -> DataFrame:
         .groupBy("service", "moment")
         .agg(F.expr("sum(change) AS change"), F.expr("bool_or(change > 0) AS is_pickup"))
     )
-    under_way = with_running_totals(changes, ["service"], "moment", hour_of("moment"), ["change"])
+    under_way = with_running_totals(changes, ["service"], "moment", ["change"])
     return (
         under_way.where("is_pickup")
         .groupBy("service", F.to_date("moment").alias("pickup_date"))

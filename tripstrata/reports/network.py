@@ -6,16 +6,19 @@ their results are checkpointed, so a lost executor costs at most the iteration u
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import seconds_between
-from tripstrata.operators.joins import as_lookup
+from tripstrata.functions.numbers import weighted_sum
+from tripstrata.operators.joins import sized_for_join
+from tripstrata.operators.moments import sums_of_products
 from tripstrata.operators.ordered import lower_median, rank_values
 from tripstrata.operators.unify import ROUTE, union_all
 from tripstrata.session import checkpoint
 
-_STEPS_PER_CHECKPOINT = 8
+# Steps of the ranking between two checkpoints.
+_STEPS = 10
 
 
 def flow_rank(kept: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -45,33 +48,53 @@ def flow_rank(kept: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         .withColumn("chance", F.col("trips") * damping / F.greatest(leaving, F.lit(1)))
     )
     arrivals = links.groupBy(F.col("target").alias("zone")).agg(F.sum("trips").alias("arrivals"))
-    visits = arrivals.select("zone", F.lit(1 / (1 - damping)).alias("visits"))
+    visits = links.where("zone = target").select("zone", F.lit(1 / (1 - damping)).alias("visits"))
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            visits = _follow_links(visits, links)
-        visits = checkpoint(visits)
-        zones, total, change, growth = visits.selectExpr(
-            "count(*)", "sum(visits)", "sum(abs(visits - before))", "sum(visits - before)"
-        ).first()
-        if not zones or 2 * change * damping / (1 - damping) <= tolerance * total:
+        visits, total, change = _leap_ahead(checkpoint(_follow_links(visits, links)))
+        if 2 * change * damping / (1 - damping) <= tolerance * total:
             break
-        # Zones that no trip leaves make the total settle slowly; scaling takes that drift out.
-        visits = visits.withColumn("visits", F.col("visits") * (zones / (zones - growth)))
     return arrivals.join(visits, "zone").select(
         F.col("zone").alias("location_id"), "arrivals", (F.col("visits") / total).alias("score")
     )
 
 
 def _follow_links(visits: DataFrame, links: DataFrame) -> DataFrame:
-    """One step. Its result is already partitioned by zone, so the next join adds no shuffle."""
-    return (
-        links.join(visits.hint("shuffle_hash"), "zone")
-        .groupBy(F.col("target").alias("zone"))
-        .agg(
-            F.expr("1 + sum(chance * visits) AS visits"),
-            F.expr("max(visits) FILTER (WHERE zone = target) AS before"),
+    """Each zone's visits now (`v0`) and after each of the next steps (`v1`, `v2` and so on).
+
+    A step's result is already partitioned by zone, so it costs a single shuffle.
+    """
+    steps = visits.withColumnRenamed("visits", "v0")
+    for step in range(_STEPS):
+        carried = (f"max(v{i}) FILTER (WHERE zone = target) AS v{i}" for i in range(step + 1))
+        steps = (
+            links.join(steps.hint("shuffle_hash"), "zone")
+            .groupBy(F.expr("target AS zone"))
+            .agg(*map(F.expr, carried), F.expr(f"1 + sum(chance * v{step}) AS v{step + 1}"))
         )
-    )
+    return steps
+
+
+def _leap_ahead(steps: DataFrame) -> tuple[DataFrame, float, float]:
+    """The best estimate of the `visits`, their total, and by how much a step still changes them.
+
+    Cabs leave their district only slowly, so plain steps settle slowly too. Reduced rank
+    extrapolation mixes the steps so that their changes cancel, which saves about two thirds of
+    them. The mix comes from one row of sums, and is used only if it beats the last step.
+    """
+    changes = [f"(v{step + 1} - v{step})" for step in range(_STEPS)]
+    products = sums_of_products(steps, changes)
+    scale = np.sqrt(products.diagonal()) + 1e-100
+    scaled = products / np.outer(scale, scale) + 1e-13 * np.eye(_STEPS)
+    mix = np.linalg.solve(scaled, 1 / scale) / scale
+    estimates = [
+        (weighted_sum(weights, steps.columns[2:]), weighted_sum(weights, changes))
+        for weights in (mix / mix.sum(), np.eye(_STEPS)[-1])
+    ]
+    measured = steps.selectExpr(
+        *(f"(coalesce(sum(abs({c})), 0), coalesce(sum({v}), 0))" for v, c in estimates)
+    ).first()
+    (change, total), (visits, _) = min(zip(measured, estimates))
+    return steps.selectExpr("zone", f"{visits} AS visits"), total, change
 
 
 def travel_times(kept: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -82,10 +105,10 @@ def travel_times(kept: DataFrame, min_trips: int = 3) -> DataFrame:
     that the iteration before has found or shortened.
     """
     pair = ["from_zone", "to_zone"]
-    durations = kept.select(
-        F.col("pulocationid").alias("from_zone"),
-        F.col("dolocationid").alias("to_zone"),
-        F.floor(seconds_between("pickup_ts", "dropoff_ts")).alias("seconds"),
+    durations = kept.selectExpr(
+        "pulocationid AS from_zone",
+        "dolocationid AS to_zone",
+        "CAST(dropoff_ts - pickup_ts AS bigint) AS seconds",
     ).where("from_zone != to_zone AND seconds > 0")
     direct = checkpoint(
         rank_values(durations, pair, "seconds")
@@ -93,7 +116,7 @@ def travel_times(kept: DataFrame, min_trips: int = 3) -> DataFrame:
         .groupBy(*pair)
         .agg(lower_median("seconds").alias("direct_seconds"))
     )
-    links = as_lookup(direct.toDF("to_zone", "next_zone", "link_seconds"))
+    links = sized_for_join(direct.toDF("to_zone", "next_zone", "link_seconds"), direct.count())
     best = direct.selectExpr("*", "direct_seconds AS travel_seconds", "true AS is_new")
     while not best.where("is_new").isEmpty():
         extended = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripstrata.operators.unify import FILE
 
 # Tickets are 64-bit numbers; their first 16 bits cut each file into 65,536 equally likely slots.
-_SLOT_SHIFT = 48
+_SLOT_BITS = 16
 _COPIES_PER_BATCH = 10_000
 
 
@@ -25,8 +25,10 @@ def stratified_sample(
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
+    # Only in a small file can the k-th ticket lie this high, so one slot serves for all above.
+    highest_slot = F.lit(2 * 2**_SLOT_BITS // one_in + 1)
     tickets = _with_tickets(trips.select(*FILE, *columns), seed).withColumn(
-        "slot", F.shiftright("ticket", _SLOT_SHIFT)
+        "slot", F.least(F.shiftrightunsigned("ticket", 64 - _SLOT_BITS), highest_slot)
     )
     file = Window.partitionBy(*FILE)
     last_slots = (

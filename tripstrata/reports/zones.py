@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import hour_of, iso_weekday, month_of, seconds_between
 from tripstrata.functions.numbers import share_within
-from tripstrata.operators.ordered import percentile, rank_counts
-from tripstrata.operators.unify import union_all
+from tripstrata.operators.ordered import percentile, rank_counts, with_next
 
 
 def weekly_demand(kept: DataFrame) -> DataFrame:
@@ -45,28 +44,17 @@ def pickup_gaps(kept: DataFrame) -> DataFrame:
     """Per zone, the exact median and the longest of the waits from one pickup to the next.
 
     Pickups outside their file's month are left out, since a wrong clock would show as a wait of
-    years. Each zone's day is ordered on its own; the waits from one day's last pickup to the next
-    day's first come from one row per zone and day.
+    years. Pickups at the same moment are counted into one row; they are waits of 0 seconds.
     """
     zone = "pulocationid"
     moments = (
         kept.where(F.col(zone).isNotNull() & (month_of("pickup_ts") == F.col("month_start")))
         .groupBy(zone, F.col("pickup_ts").alias("start"))
         .count()
-        .withColumn("day", F.to_date("start"))
-    )
-    to_next_moment_and_to_itself = "stack(2, end, 1L, start, count - 1) AS (end, n)"
-    within_days = moments.withColumn(
-        "end", F.lead("start").over(Window.partitionBy(zone, "day").orderBy("start"))
-    ).selectExpr(zone, "start", to_next_moment_and_to_itself)
-    between_days = (
-        moments.groupBy(zone, "day")
-        .agg(F.min("start").alias("first"), F.max("start").alias("start"), F.min("count").alias("n"))
-        .withColumn("end", F.lead("first").over(Window.partitionBy(zone).orderBy("day")))
-        .selectExpr(zone, "start", "end", "least(n, 1) AS n")
     )
     lengths = (
-        union_all([within_days, between_days])
+        with_next(moments, [zone], "start")
+        .selectExpr(zone, "start", "stack(2, start_next, 1L, start, count - 1) AS (end, n)")
         .where("end IS NOT NULL AND n > 0")
         .groupBy(zone, seconds_between("start", "end").alias("seconds"))
         .agg(F.sum("n").alias("n"), F.min("start").alias("start"))

@@ -41,10 +41,10 @@ class Database:
 
     def create(self) -> None:
         """Create the database if absent."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {CATALOG}.{quoted(self.name)} LOCATION :location",
-            args={"location": self.folder.path},
-        )
+        name = f"{CATALOG}.{quoted(self.name)}"
+        if not self.spark.catalog.databaseExists(name):
+            statement = f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :path"
+            self.spark.sql(statement, args={"path": self.folder.path})
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     descriptions: Descriptions | None = None
+    location: Folder | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -72,7 +73,8 @@ class Table:
 
     @property
     def folder(self) -> Folder:
-        return self.database.folder / self.name
+        """Where the files lie: at `location`, or else under the table's name in its database."""
+        return self.location or self.database.folder / self.name
 
     def attach(self) -> bool:
         """Make a stored table known to this session's catalog; False if it was never written.
@@ -83,7 +85,7 @@ class Table:
             return True
         columns = self._stored_columns()
         if columns:
-            self._create(columns, self._wanted_comments(columns))
+            self._register(columns, self._wanted_comments(columns))
             self._find_partitions()
         return bool(columns)
 
@@ -124,22 +126,10 @@ class Table:
             no_rows.write.parquet((self.folder / subfolder).path, mode="overwrite")
         self.spark.catalog.refreshTable(self.full_name)
 
-    def prepare(self, columns: Columns) -> None:
-        """Create the table, or add the columns that it lacks. No stored file is touched."""
-        absent = set(self.partition_by) - {name.lower() for name, _ in columns}
-        if absent:
-            raise ValueError(f"rows for {self.full_name} lack {', '.join(sorted(absent))}")
+    def create(self, columns: Columns) -> None:
+        """Create the table with these columns, unless it exists in the catalog or in storage."""
         if not self.attach():
-            self._create(columns, self._wanted_comments(columns))
-            return
-        definition = self._definition()
-        self._require_own(definition)
-        known = {column["name"].lower() for column in definition["columns"]}
-        added = [f"{quoted(name)} {kind}" for name, kind in columns if name.lower() not in known]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({', '.join(added)})")
-        if self.descriptions is not None:
-            self._update_comments(_comments_in(definition))
+            self._register(columns, self._wanted_comments(columns))
 
     def place_partitions(self, folders: Mapping[str, Folder]) -> None:
         """Give new values of the single partition column folders of the caller's choice."""
@@ -164,7 +154,7 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self.prepare(rows.dtypes)
+        self._make_room_for(rows.dtypes)
         given = {name.lower() for name in rows.columns}
         aligned = rows.selectExpr(
             *(
@@ -179,7 +169,24 @@ class Table:
             # A stream's batches belong to a copy of the session, which has its own file listings.
             self.spark.catalog.refreshTable(self.full_name)
 
-    def _create(self, columns: Columns, comments: Texts) -> None:
+    def _make_room_for(self, columns: Columns) -> None:
+        """Create the table, or add the columns that it lacks. No stored file is touched."""
+        absent = set(self.partition_by) - {name.lower() for name, _ in columns}
+        if absent:
+            raise ValueError(f"rows for {self.full_name} lack {', '.join(sorted(absent))}")
+        if not self.attach():
+            self._register(columns, self._wanted_comments(columns))
+            return
+        definition = self._definition()
+        self._require_own(definition)
+        known = {column["name"].lower() for column in definition["columns"]}
+        added = [f"{quoted(name)} {kind}" for name, kind in columns if name.lower() not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({', '.join(added)})")
+        if self.descriptions is not None:
+            self._update_comments(_comments_in(definition))
+
+    def _register(self, columns: Columns, comments: Texts) -> None:
         """Texts are bound as parameters, so quotes, backslashes and `${...}` arrive literally.
 
         The overwrite mode is an option of the table. As a session setting, another thread could
@@ -220,7 +227,7 @@ class Table:
         if changed.keys() & set(self.partition_by):
             # Spark can't alter a partition column, so the same files are registered anew.
             self.detach()
-            self._create(columns, wanted)
+            self._register(columns, wanted)
             self._find_partitions()
             return
         for name, text in changed.items():
@@ -237,7 +244,7 @@ class Table:
         return comments_for(self.descriptions, self.name, [name for name, _ in columns])
 
     def _definition(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").first()[0])
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()[0][0])
 
     def _stored_columns(self) -> Columns:
         if not self.folder.exists():
@@ -250,7 +257,9 @@ class Table:
             raise
 
     def _find_partitions(self) -> None:
-        if self.partition_by and self.folder.exists():
+        """A stream's file sink keeps a list of files of its own, and Spark reads that instead."""
+        entries = self.folder.names() if self.partition_by else []
+        if entries and "_spark_metadata" not in entries:
             self.spark.catalog.recoverPartitions(self.full_name)
 
 

@@ -42,11 +42,10 @@ class RawLayer:
         if not months:
             return
         folders = {month: self.folder / f"{service.name}_tripdata_{month}-01" for month in months}
-        self.work_database.create()
-        staging = Database(self.work_database.name, self.folder / "_staging")
-        table = Table(staging, f"raw_write_{uuid.uuid4().hex}", partition_by=["file_month"])
+        name = f"raw_write_{uuid.uuid4().hex}"
+        table = Table(self.work_database, name, ["file_month"], location=self.folder / "_staging")
         try:
-            table.prepare(rows.dtypes)
+            table.create(rows.dtypes)
             table.place_partitions(folders)
             table.overwrite(rows)
         finally:

@@ -19,7 +19,7 @@ def apply_deliveries(lake: Lake, deliveries: DataFrame, service: Service) -> Tab
     """Keep the conformed rows of each month's latest `delivered_at` in `latest_raw_<service>`."""
     table = Table(lake.refined, f"latest_raw_{service.name}", ["month_start"])
     rows = conform(deliveries, service, keep=["delivered_at"])
-    table.prepare([*rows.dtypes, ("batch_id", "bigint")])
+    table.create([*rows.dtypes, ("batch_id", "bigint")])
     return catch_up(lake, table, rows.writeStream.foreachBatch(partial(apply_batch, table)))
 
 

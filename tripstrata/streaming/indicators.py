@@ -74,7 +74,7 @@ def _follow(
     """
     table = Table(lake.trusted, name, ["year"])
     rows = totals.withColumn("year", F.year(period))
-    table.prepare(rows.dtypes)
+    table.create(rows.dtypes)
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda changes, _: upsert(table, changes, [period, *other_keys])
     )

@@ -26,7 +26,7 @@ def refine_arrivals(lake: Lake, trips: DataFrame) -> Table:
     """
     table = Table(lake.refined, "live_trips", FILE)
     refined = refine(trips)
-    table.prepare(refined.dtypes)
+    table.create(refined.dtypes)
     sink = refined.writeStream.format("parquet").partitionBy(*FILE)
     return catch_up(lake, table, sink.option("path", table.folder.path))
 
@@ -40,7 +40,7 @@ def pass_each_trip_once(lake: Lake, trips: DataFrame) -> Table:
     """
     table = Table(lake.refined, "distinct_trips", ["pickup_month"])
     kept = keep_valid(trips).select(*TRIP_IDENTITY, month_of("pickup_ts").alias("pickup_month"))
-    table.prepare(kept.dtypes)
+    table.create(kept.dtypes)
     return catch_up(lake, table, kept.writeStream.foreachBatch(lambda b, _: append_unseen(table, b)))
 
 
