@@ -95,10 +95,10 @@ def write_file(
     path: Path, service: Service, trips: Iterable[dict], fields: Mapping[str, str] | None = None
 ) -> None:
     """Write trips under the service's field names; by default with `file_month` and as declared."""
-    own_names = {"vendorid": "vendor_id", service.pickup: "pickup_ts", service.dropoff: "dropoff_ts"}
+    common = {"vendorid": "vendor_id", service.pickup: "pickup_ts", service.dropoff: "dropoff_ts"}
     fields = fields or {"file_month": "string", **service.fields}
     rows = (
-        {name: row.get(own_names.get(name.lower(), name.lower())) for name in fields}
+        {name: row.get(common.get(name.lower(), name.lower())) for name in fields}
         for row in trips
     )
     path.parent.mkdir(parents=True, exist_ok=True)

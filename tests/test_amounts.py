@@ -80,7 +80,8 @@ def test_route_sketches_combine_and_are_replaced_file_by_file(spark, lake):
         ]
 
     lasting = rides("yellow", "2023-01", 20000, 150) + rides("green", "2023-01", 30, 3)
-    outdated, redelivered = rides("yellow", "2023-02", 900, 999), rides("yellow", "2023-02", 9000, 99)
+    outdated = rides("yellow", "2023-02", 900, 999)
+    redelivered = rides("yellow", "2023-02", 9000, 99)
     table = store_route_sketches(lake, trip_frame(spark, lasting + outdated))
     before = data_files(table.folder)
     store_route_sketches(lake, trip_frame(spark, redelivered))

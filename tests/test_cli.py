@@ -24,7 +24,8 @@ def command(spark, tmp_path):
 def test_single_tasks_answer_both_questions(spark, command, tmp_path, capsys):
     land(tmp_path / "in", [trip(total_amount=12.5), trip(service="green", passenger_count=2)])
     command("setup")
-    command(f"extract --landing {tmp_path}/in --start 1/1/2023 --end 1/2/2023 --services green yellow")
+    dates = "--start 1/1/2023 --end 1/2/2023"
+    command(f"extract --landing {tmp_path}/in {dates} --services green yellow")
     command("transform --services green yellow")
     command("quarantine --services green --months 2023-01")
     assert spark.table(command("trusted")).count() == 2
@@ -35,7 +36,7 @@ def test_single_tasks_answer_both_questions(spark, command, tmp_path, capsys):
     assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [(8, 1.5, 2)])
 
 
-def test_load_and_reload_from_a_data_folder(spark, command, tmp_path):
+def test_load_and_reload_from_a_data_folder(spark, command, tmp_path, capsys):
     amended = trip(total_amount=20, delivered_at=trip()["dropoff_ts"])
     docs = [("monthly_mean_amount", None, "Our own text.")]
     data = write_data_folder(tmp_path / "data", [trip()], [amended], docs=docs)
@@ -43,11 +44,23 @@ def test_load_and_reload_from_a_data_folder(spark, command, tmp_path):
 
     monthly = command(f"load {shared} --layout trips --start 1/1/2023 --end 1/1/2023 --run-id 1")
     assert spark.table(monthly).first().mean_amount == 10
+    command(f"reconcile {shared} --layout newest")
+    assert "raw_outdated" in capsys.readouterr().out
     command(f"reload {shared} --layout updates")
+    command("compact")
     assert spark.table(monthly).first().mean_amount == 20
     assert spark.catalog.getTable(monthly).description == "Our own text."
 
 
+def test_a_stream_is_followed_twice_with_its_arguments_in_a_file(spark, command, tmp_path):
+    data = write_data_folder(tmp_path / "data", [trip(), trip(service="green")])
+    (tmp_path / "arguments").write_text(f"stream_hourly_passengers\n--data={data}\n")
+    for _ in range(2):
+        command(f"follow @{tmp_path}/arguments")
+    stored = spark.read.parquet(f"{tmp_path}/lake/trusted/live_hourly_passengers")
+    assert [row.trips for row in stored.collect()] == [2]
+
+
 def test_a_query_is_run_by_name(spark, small_data, capsys):
     main(["query", "validate_load_requests", "--data", small_data])
     assert "file_count" in capsys.readouterr().out

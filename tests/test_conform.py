@@ -24,7 +24,8 @@ def test_fields_are_matched_by_name_in_any_order_and_case(spark):
     fields = {"Airport_fee": "double", "odd.name": "string", "VendorID": "int", **TIMES}
     delivered = frame(spark, fields, [(1.5, "dropped", 2, "2023-03", None, None)])
     conformed = conform(delivered, YELLOW)
-    assert conformed.dtypes == [*YELLOW.fields.items(), ("service", "string"), ("month_start", "date")]
+    tags = [("service", "string"), ("month_start", "date")]
+    assert conformed.dtypes == [*YELLOW.fields.items(), *tags]
     row = conformed.first()
     assert (row.airport_fee, row.vendorid, row.total_amount) == (1.5, 2, None)
     assert (row.service, row.month_start) == ("yellow", date(2023, 3, 1))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, changed_folders, data_files, local_path
 from tests.made_up import land, trip, trip_frame, write_file
+from tripstrata.audits.layers import reconcile
 from tripstrata.operators import indicators
 from tripstrata.plans import corrections
+from tripstrata.plans.compaction import compact
 from tripstrata.plans.extract import Extracted, extract_months, run_extract
 from tripstrata.plans.load import run_load, run_reload
 from tripstrata.plans.setup import run_setup
-from tripstrata.plans.transform import read_raw_trips, run_quarantine, run_transform, write_refined
+from tripstrata.plans.transform import run_quarantine, run_transform, write_refined
 from tripstrata.plans.trusted import refresh_trusted, run_trusted
 from tripstrata.plans.versions import VersionedTrips
 from tripstrata.services import GREEN, SERVICES, YELLOW, Service
@@ -84,7 +86,7 @@ def test_extract_conforms_files_of_different_layouts_in_one_run(lake, landing, l
     (report,) = run_extract(lake, landing, "01/01/2023", "01/02/2023", [YELLOW])
     assert report.damaged_rows == 1
     assert_rows(
-        read_raw_trips(lake, [YELLOW]).select("month_start", "total_amount"),
+        lake.raw.read_trips([YELLOW]).select("month_start", "total_amount"),
         [(JANUARY, 20), (JANUARY, -20), (JANUARY, 30), (FEBRUARY, 7.5), (FEBRUARY, None)],
     )
 
@@ -114,14 +116,14 @@ def test_a_failed_extract_keeps_the_old_raw_folder(lake, landing):
     extract_months(lake, landing, [YELLOW], ["2023-01"])
     with pytest.raises(Exception, match="bad block"):
         run_extract(lake, Unreadable(landing.spark, landing.path), *RANGE, [YELLOW])
-    assert read_raw_trips(lake, [YELLOW], ["2023-01"]).count() == 3
+    assert lake.raw.read_trips([YELLOW], ["2023-01"]).count() == 3
     with pytest.raises(RuntimeError, match="half-written.*2022-12-01"):
         run_transform(lake, [YELLOW])
 
 
 def test_transform_refuses_a_raw_folder_without_the_time_columns(spark, lake, landing):
     run_extract(lake, landing, *RANGE, [YELLOW])
-    timeless = lake.raw.read(YELLOW).drop(YELLOW.dropoff, "folder")
+    timeless = lake.raw.read(YELLOW).drop(YELLOW.dropoff)
     timeless.write.parquet((lake.raw.folder / "yellow_tripdata_2023-03-01").path)
     with pytest.raises(ValueError, match=YELLOW.dropoff):
         run_transform(lake, [YELLOW])
@@ -152,7 +154,7 @@ def test_each_job_works_from_storage_alone(open_lake, landing):
 def test_loading_twice_changes_nothing(lake, landing):
     for _ in range(2):
         run_load(lake, landing, *RANGE, SERVICES)
-        assert read_raw_trips(lake, SERVICES).count() == 5
+        assert lake.raw.read_trips(SERVICES).count() == 5
         assert lake.trips.read().count() == 4
         assert_rows(lake.monthly_mean_amount.read(), MONTHLY)
         assert_rows(lake.hourly_mean_passengers.read(), HOURLY)
@@ -204,7 +206,7 @@ def test_a_file_without_kept_trips_leaves_its_refined_partition(lake, landing, l
     run_reload(lake, landing, GREEN)
     land(landed, [trip("2023-02-10 08:00", total_amount=0, service="green")])
     run_reload(lake, landing, GREEN)
-    assert_rows(amounts(read_raw_trips(lake, [GREEN])), [("green", FEBRUARY, 0)])
+    assert_rows(amounts(lake.raw.read_trips([GREEN])), [("green", FEBRUARY, 0)])
     assert_rows(amounts(lake.trips.read()), [("green", FEBRUARY, 40)])
 
 
@@ -283,3 +285,56 @@ def test_readers_see_only_whole_published_versions(spark, open_lake):
     assert totals(VersionedTrips(open_lake()).read()) == [1, 2, 2, 2]
     with pytest.raises(ValueError, match="not among the published"):
         table.read(never_published)
+
+
+def test_a_withdrawn_version_gives_its_months_back_and_a_failed_one_is_never_shown(spark, lake):
+    table = VersionedTrips(lake)
+    loads = [[trip()], [trip(total_amount=99), trip("2023-02-01 10:00")], [trip(service="green")]]
+    first, mistaken, last = (table.stage(trip_frame(spark, rows)) for rows in loads)
+    for version in (first, mistaken, last):
+        table.publish(version)
+    table.withdraw(mistaken)
+    assert_rows(amounts(table.read()), [("yellow", JANUARY, 10), ("green", JANUARY, 10)])
+
+    fault = F.raise_error("executor lost").cast("bigint")
+    with pytest.raises(Exception, match="executor lost"):
+        table.stage(trip_frame(spark, [trip()]).withColumn("vendor_id", fault))
+    with pytest.raises(ValueError, match="load failed"):
+        table.publish(last + 1)
+    with pytest.raises(ValueError, match="on top of an earlier one"):
+        table.withdraw(first)
+
+
+def test_reconciliation_names_the_first_layer_that_lags(lake, landing, landed):
+    def statuses():
+        months = reconcile(lake, landing, [YELLOW]).orderBy("month_start")
+        return [row.status for row in months.collect()]
+
+    assert statuses() == ["not_extracted"] * 2
+    extract_months(lake, landing, SERVICES)
+    assert statuses() == ["refined_outdated"] * 2
+    run_transform(lake, SERVICES)
+    land(landed, [trip("2022-12-31 23:55", total_amount=10.01)])
+    assert statuses() == ["raw_outdated", "in_step"]
+    extract_months(lake, landing, [YELLOW], ["2022-12"])
+    (landed / "yellow_tripdata_2023-01.parquet").unlink()
+    assert_rows(
+        reconcile(lake, landing, [YELLOW]),
+        [
+            ("yellow", DECEMBER, 1, 1, 0, 1, "refined_outdated"),
+            ("yellow", JANUARY, 0, 3, 1, 2, "not_landed"),
+        ],
+    )
+
+
+def test_compaction_rewrites_only_scattered_partitions_and_keeps_their_rows(spark, lake):
+    rows = [trip(total_amount=amount) for amount in range(1, 41)] + [trip("2023-02-01 10:00")]
+    write_refined(lake, trip_frame(spark, rows).repartition(5))
+    stored, before = lake.trips.read().collect(), data_files(lake.trips.folder)
+    assert compact(lake.trips, small_file_bytes=100).collect() == []
+
+    assert_rows(compact(lake.trips).drop("bytes"), [("yellow", JANUARY, 5)])
+    assert changed_folders(before, lake.trips.folder) == {"service=yellow/month_start=2023-01-01"}
+    assert len(data_files(lake.trips.folder)) == 2
+    assert_rows(lake.trips.read(), stored)
+    assert compact(lake.trips).collect() == []

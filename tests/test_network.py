@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.made_up import trip, trip_frame
-from tripstrata.operators.joins import BROADCAST_ROWS_SETTING
+from tripstrata.limits import BROADCAST_ROWS
 from tripstrata.reports.network import flow_rank, travel_times
 
 DRAW = random.Random(5)
@@ -38,7 +38,9 @@ def test_rank_is_the_long_run_share_of_a_random_walk(spark, routes):
     counts = np.zeros((size, size))
     for start, end in located:
         counts[zones.index(start), zones.index(end)] += 1
-    steps = [0.85 * row / row.sum() + 0.15 / size if row.any() else row + 1 / size for row in counts]
+    steps = [
+        0.85 * row / row.sum() + 0.15 / size if row.any() else row + 1 / size for row in counts
+    ]
     shares = np.linalg.matrix_power(np.array(steps), 1000)[0]
     expected = zip(zones, map(int, counts.sum(axis=0)), map(float, shares))
     assert_rows(flow_rank(trip_frame(spark, rides(routes))), expected)
@@ -49,7 +51,7 @@ def test_rank_is_the_long_run_share_of_a_random_walk(spark, routes):
 def test_travel_times_are_the_shortest_chains_of_median_links(
     spark, configure, routes, broadcast_rows
 ):
-    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+    configure(BROADCAST_ROWS.setting, broadcast_rows)
     trips, durations = rides(routes), defaultdict(list)
     for (start, end), row in zip(routes, trips):
         seconds = int((row["dropoff_ts"] - row["pickup_ts"]).total_seconds())

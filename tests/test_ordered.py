@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows
 from tests.made_up import frame
+from tripstrata.limits import GROUP_ROWS
 from tripstrata.operators import ordered
 
 FIELDS = {"key": "string", "value": "double"}
@@ -25,9 +26,9 @@ FEW_EXAMPLES = settings(
 )
 
 
-@pytest.fixture(params=[3, ordered.DEFAULT_BUCKET_ROWS], autouse=True)
+@pytest.fixture(params=[3, GROUP_ROWS.default], autouse=True)
 def bucket_rows(request, configure):
-    configure(ordered.BUCKET_ROWS_SETTING, request.param)
+    configure(GROUP_ROWS.setting, request.param)
 
 
 @FEW_EXAMPLES

@@ -4,8 +4,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tripstrata.cli import all_queries
-from tripstrata.operators.joins import BROADCAST_ROWS_SETTING
-from tripstrata.operators.ordered import BUCKET_ROWS_SETTING
+from tripstrata.limits import BROADCAST_ROWS, GROUP_ROWS
 from tripstrata.plain_sql import plain_sql
 
 QUERIES = all_queries()
@@ -33,8 +32,8 @@ def test_query_matches_its_sql(spark, request, name, data):
     ],
 )
 def test_the_way_taken_for_large_data_gives_the_same_rows(spark, configure, awkward_data, name):
-    configure(BUCKET_ROWS_SETTING, 2)
-    configure(BROADCAST_ROWS_SETTING, 0)
+    configure(GROUP_ROWS.setting, 2)
+    configure(BROADCAST_ROWS.setting, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(QUERIES[name](spark, awkward_data), plain_sql(QUERIES[name]), awkward_data)
 

@@ -46,7 +46,8 @@ def test_copies_are_drawn_one_by_one(spark):
     trips = spark.range(90_000).selectExpr(
         "'green' AS service",
         "DATE '2023-01-01' AS month_start",
-        "double(CASE WHEN id < 30000 THEN -1 WHEN id < 60000 THEN id DIV 2 ELSE id END) AS total_amount",
+        "double(CASE WHEN id < 30000 THEN -1 WHEN id < 60000 THEN id DIV 2 ELSE id END)"
+        " AS total_amount",
     )
     copies = Counter(row.total_amount for row in drawn(trips))
     assert copies.total() == 9000

@@ -98,7 +98,8 @@ def test_the_newest_delivery_wins_piece_by_piece(spark, open_lake, tmp_path):
         lose_last_commit(open_lake(), run())
         return sorted(row.total_amount for row in run().read().collect())
 
-    assert stored_after("first", ("2023-03", 5, 1), ("2023-03", 4, 9), ("2023-07", 1, -7)) == [-7, 1]
+    first = stored_after("first", ("2023-03", 5, 1), ("2023-03", 4, 9), ("2023-07", 1, -7))
+    assert first == [-7, 1]
     before = data_files(run().folder)
     assert stored_after("more", ("2023-03", 5, 1), ("2023-03", 5, 2)) == [-7, 1, 1, 2]
     assert stored_after("newer", ("2023-03", 5, 9), ("2023-03", 6, 3)) == [-7, 3]

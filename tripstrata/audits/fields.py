@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import month_label
 from tripstrata.functions.names import quoted
 from tripstrata.operators.conform import FLOATING_TYPES, WHOLE_TYPES, nan_as_null
 from tripstrata.operators.unify import union_all
@@ -62,32 +63,37 @@ def field_profile(delivered: DataFrame) -> DataFrame:
     """
     by_type = defaultdict(list)
     for name, kind in delivered.drop(*_ENVELOPE).dtypes:
-        by_type[kind].append(quoted(name))
+        by_type[kind].append(name)
     values = union_all(_value_counts(delivered, names, kind) for kind, names in by_type.items())
-    return values.groupBy("file_month", F.lower("field").alias("field_name")).agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(IF(is_null, count, 0)) AS null_count"),
-        F.expr("sum(IF(is_nan, count, 0)) AS nan_count"),
-        F.expr("count_if(NOT is_null AND NOT is_nan) AS distinct_count"),
-        F.expr("min(number) AS min_value"),
-        F.expr("max(number) AS max_value"),
+    return (
+        values.groupBy("file_month", "field_name")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(is_null, count, 0)) AS null_count"),
+            F.expr("sum(IF(isnan(number), count, 0)) AS nan_count"),
+            F.expr("count_if(NOT is_null AND NOT isnan(number)) AS distinct_count"),
+            F.expr("min(nanvl(number, NULL)) AS min_value"),
+            F.expr("max(nanvl(number, NULL)) AS max_value"),
+        )
+        .withColumn("file_month", month_label("file_month"))
     )
 
 
 def _value_counts(delivered: DataFrame, fields: list[str], kind: str) -> DataFrame:
+    """Month and field are grouped as a date and a position, which hash far faster than text."""
     is_number = kind in FLOATING_TYPES + WHOLE_TYPES or kind.startswith("decimal")
-    number = f"CAST({'value' if is_number else 'NULL'} AS double)"
+    cells = f"posexplode(array({', '.join(map(quoted, fields))})) AS (position, value)"
     return (
-        delivered.unpivot("file_month", fields, "field", "value")
-        .groupBy("file_month", "field", "value")
+        delivered.withColumn("file_month", F.to_date("file_month"))
+        .selectExpr("file_month", cells)
+        .groupBy("file_month", "position", "value")
         .count()
-        .selectExpr(
+        .select(
             "file_month",
-            "field",
+            F.get(F.lit([name.lower() for name in fields]), "position").alias("field_name"),
             "count",
-            "value IS NULL AS is_null",
-            f"isnan({number}) AS is_nan",
-            f"nanvl({number}, NULL) AS number",
+            F.expr("value IS NULL AS is_null"),
+            F.expr(f"CAST({'value' if is_number else 'NULL'} AS double) AS number"),
         )
     )
 

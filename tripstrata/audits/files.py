@@ -1,4 +1,4 @@
-"""How good each monthly file is, and how it differs from the file or delivery before it."""
+"""How good each monthly file is, and how it differs from the file before it."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tripstrata.functions.numbers import share_within, sum_where
 from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.ordered import with_running_totals
 from tripstrata.operators.quality import fails
-from tripstrata.operators.unify import FILE, union_all
+from tripstrata.operators.unify import FILE
 from tripstrata.session import checkpoint
 
 DRIFT_MEASURES = ("total_amount", "trip_distance", "passenger_count")
@@ -47,44 +47,6 @@ def stray_trips(kept: DataFrame) -> DataFrame:
     )
 
 
-def delivery_changes(first: DataFrame, later: DataFrame) -> DataFrame:
-    """For each later delivery, the rows it kept, removed and added against the one before it.
-
-    `first` are the first deliveries; `later` has the same columns and `delivered_at`. Each row is
-    counted as new in its own delivery and as old in the next one, so a single aggregate compares
-    all pairs and no rows are joined to each other. Months never delivered again aren't shuffled.
-    """
-    in_order = Window.partitionBy(*FILE).orderBy("delivered_at")
-    successors = as_lookup(
-        later.select(*FILE, "delivered_at")
-        .distinct()
-        .select(*FILE, "delivered_at", F.lag("delivered_at").over(in_order).alias("replaces"))
-    )
-    follows = F.expr(
-        "old.service = next.service AND old.month_start = next.month_start"
-        " AND old.delivered_at <=> next.replaces"
-    )
-    as_old = (
-        union_all([first, later])
-        .alias("old")
-        .join(successors.alias("next"), follows)
-        .selectExpr(*(f"old.{name}" for name in first.columns), "next.delivered_at")
-    )
-    sides = [as_old.withColumn("is_new", F.lit(False)), later.withColumn("is_new", F.lit(True))]
-    return (
-        union_all(sides)
-        .groupBy(*first.columns, "delivered_at")
-        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
-        .groupBy(*FILE, "delivered_at")
-        .agg(
-            F.expr("sum(old) AS old_rows"),
-            F.expr("sum(new) AS new_rows"),
-            F.expr("sum(least(old, new)) AS unchanged"),
-        )
-        .selectExpr("*", "old_rows - unchanged AS removed", "new_rows - unchanged AS added")
-    )
-
-
 def distribution_drift(kept: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance (`max_gap`) of each file from the one before it.
 

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.audits import fields, files, records, requests
+from tripstrata.audits import deliveries, fields, files, records, requests
 from tripstrata.functions.clock import month_label
 from tripstrata.operators.conform import origin_tags
 from tripstrata.operators.unify import FILE, ROUTE, TRIP_KEY, union_all
 from tripstrata.services import SERVICE_NAMES, SERVICES, YELLOW
-from tripstrata.sources.data_folder import read_kept_trips, read_table, read_trips, read_updates
+from tripstrata.sources.data_folder import (
+    read_deliveries,
+    read_kept_trips,
+    read_table,
+    read_trips,
+    read_updates,
+)
 
 
 def expand_month_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +73,22 @@ def stray_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_updated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each later yellow delivery kept, removed and added."""
-    changes = files.delivery_changes(
+    changes = deliveries.delivery_changes(
         read_trips(spark, data_dir, [YELLOW]), read_updates(spark, data_dir, YELLOW)
     )
     return changes.select(month_label("month_start").alias("file_month"), "*").drop(*FILE)
 
 
+def delivery_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days without a pickup in every delivery, which show outages and files cut short."""
+    return deliveries.day_coverage(read_deliveries(spark, data_dir))
+
+
+def restated_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each monthly mean amount has had as later deliveries were reloaded."""
+    return deliveries.restatements(read_deliveries(spark, data_dir))
+
+
 def distribution_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each file's amounts, distances and passenger counts moved from the file before."""
     return files.distribution_drift(read_kept_trips(spark, data_dir))

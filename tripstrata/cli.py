@@ -5,14 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.audits import queries as audit_queries
+from tripstrata.audits.layers import reconcile
 from tripstrata.models import queries as model_queries
 from tripstrata.operators import indicators
 from tripstrata.plans import queries as job_queries
+from tripstrata.plans.compaction import compact
 from tripstrata.plans.extract import run_extract
 from tripstrata.plans.load import run_load, run_reload
 from tripstrata.plans.setup import run_setup
@@ -23,13 +26,12 @@ from tripstrata.services import SERVICE_NAMES
 from tripstrata.session import session_builder
 from tripstrata.sources.comments import DescriptionTable
 from tripstrata.sources.lake import DEFAULT_DESCRIPTIONS, Lake
-from tripstrata.sources.landing import FirstDeliveries, Landing, LaterDeliveries, MonthlyFiles
+from tripstrata.sources.landing import LAYOUTS, Landing
 from tripstrata.streaming import queries as stream_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 Arguments = argparse.Namespace
 
-_LAYOUTS = {"files": MonthlyFiles, "trips": FirstDeliveries, "updates": LaterDeliveries}
 _ROWS_SHOWN = 100
 
 
@@ -100,6 +102,22 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
     refresh_trusted(lake)
 
 
+def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show for each month whether landed files, raw layer and refined table agree."""
+    months = reconcile(_lake(spark, args), _landing(spark, args), args.services)
+    return months.orderBy("service", "month_start")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite the refined partitions that consist of many small files."""
+    return compact(_lake(spark, args).trips)
+
+
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Let a stream work off the files that have arrived since its last run on this lake."""
+    all_queries()[args.name](spark, args.data, _lake(spark, args))
+
+
 def _amounts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ask the refined table for one service's mean total in each month of a range."""
     refined = _lake(spark, args).trips.read()
@@ -129,56 +147,78 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
 
 
 def _landing(spark: SparkSession, args: Arguments) -> Landing:
-    return _LAYOUTS[args.layout](spark, args.landing)
+    return LAYOUTS[args.layout](spark, args.landing)
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, landing, dates, months, services, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    parser = argparse.ArgumentParser(
+        prog="tripstrata",
+        description=__doc__,
+        epilog="@FILE stands for the arguments in that file, one on each line.",
+        fromfile_prefix_chars="@",
     )
-    lake.add_argument("--lake", required=True, help="folder that holds the layers")
-    lake.add_argument("--raw-path", help="folder of the raw layer (default: LAKE/raw)")
-    lake.add_argument("--refined-db", default="refined", help="default: %(default)s")
-    lake.add_argument("--trusted-db", default="trusted", help="default: %(default)s")
-    lake.add_argument("--docs", help="Parquet table of descriptions (default: the built-in texts)")
-    landing.add_argument("--landing", required=True, help="folder in which files arrive")
-    landing.add_argument(
-        "--layout",
-        choices=_LAYOUTS,
-        default="files",
-        help="one file per service and month (default), or a data folder's trips or updates tables",
-    )
-    dates.add_argument("--start", required=True, help="any day of the first month, dd/MM/yyyy")
-    dates.add_argument("--end", required=True, help="any day of the last month, dd/MM/yyyy")
-    months.add_argument("--months", nargs="+", metavar="yyyy-MM", help="default: all")
-    services.add_argument("--services", nargs="+", choices=SERVICE_NAMES, required=True)
-    output.add_argument("--output", help="new folder for the result as Parquet (default: print it)")
-
-    parser = argparse.ArgumentParser(prog="tripstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    shared = _shared_options()
 
-    def command(name: str, run: Callable, *options: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
+        parents = [shared[option] for option in options]
+        added = commands.add_parser(name, parents=parents, help=run.__doc__)
+        added.description = run.__doc__
         added.set_defaults(run=run)
         return added
 
-    command("setup", _setup, lake)
-    command("extract", _extract, lake, landing, dates, services)
-    transform = command("transform", _transform, lake, services, months)
-    transform.add_argument("--extra-columns", nargs="+", default=(), help="raw fields to carry along")
-    command("quarantine", _quarantine, lake, services, months)
-    trusted = command("trusted", _trusted, lake)
+    command("setup", _setup, "lake")
+    command("extract", _extract, "lake", "landing", "dates", "services")
+    transform = command("transform", _transform, "lake", "services", "months")
+    transform.add_argument("--extra-columns", nargs="+", default=(), help="raw fields to keep too")
+    command("quarantine", _quarantine, "lake", "services", "months")
+    trusted = command("trusted", _trusted, "lake")
     trusted.add_argument("--incremental", action="store_true", help="read changed partitions only")
-    load = command("load", _load, lake, landing, dates, services)
+    load = command("load", _load, "lake", "landing", "dates", "services")
     load.add_argument("--run-id", help="a restart under the same id skips the finished tasks")
-    command("reload", _reload, lake, landing, services, months)
-    amounts = command("amounts", _amounts, lake, output)
+    command("reload", _reload, "lake", "landing", "services", "months")
+    command("reconcile", _reconcile, "lake", "landing", "services", "output")
+    command("compact", _compact, "lake", "output")
+
+    amounts = command("amounts", _amounts, "lake", "output")
     amounts.add_argument("--service", choices=SERVICE_NAMES, required=True)
     amounts.add_argument("--first-month", metavar="yyyy-MM", required=True)
     amounts.add_argument("--last-month", metavar="yyyy-MM", required=True)
-    passengers = command("passengers", _passengers, lake, output)
+    passengers = command("passengers", _passengers, "lake", "output")
     passengers.add_argument("--month", metavar="yyyy-MM", required=True)
-    query = command("query", _query, output)
+
+    streams = [name for name in all_queries() if name.startswith("stream_")]
+    follow = command("follow", _follow, "lake", "data")
+    follow.add_argument("name", choices=streams, metavar="NAME", help="one of %(choices)s")
+    query = command("query", _query, "data", "output")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--data", required=True, help="the data folder")
     return parser
+
+
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    """The groups of options that several commands take."""
+    groups = defaultdict(lambda: argparse.ArgumentParser(add_help=False))
+
+    def option(group: str, flag: str, text: str, **rules) -> None:
+        groups[group].add_argument(flag, help=text, **rules)
+
+    option("lake", "--lake", "folder that holds the layers", required=True)
+    option("lake", "--raw-path", "folder of the raw layer (default: LAKE/raw)")
+    option("lake", "--refined-db", "default: %(default)s", default="refined")
+    option("lake", "--trusted-db", "default: %(default)s", default="trusted")
+    option("lake", "--docs", "Parquet table of descriptions (default: the built-in texts)")
+    option("landing", "--landing", "folder in which files arrive", required=True)
+    option(
+        "landing",
+        "--layout",
+        "one file per service and month (default), or a data folder's tables",
+        choices=LAYOUTS,
+        default="files",
+    )
+    option("dates", "--start", "any day of the first month, dd/MM/yyyy", required=True)
+    option("dates", "--end", "any day of the last month, dd/MM/yyyy", required=True)
+    option("months", "--months", "default: all", nargs="+", metavar="yyyy-MM")
+    option("services", "--services", "one or more", nargs="+", choices=SERVICE_NAMES, required=True)
+    option("data", "--data", "the data folder", required=True)
+    option("output", "--output", "new folder for the result as Parquet (default: print it)")
+    return dict(groups)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tripstrata.months import first_day
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
+
 
 def month_of(time: str | Column) -> Column:
     """The first day of the month, as a date."""
@@ -33,9 +36,12 @@ def each_month(first: str, last: str) -> Column:
     return F.transform(steps, lambda step: F.add_months(first, step))
 
 
-def hour_of(time: str) -> Column:
-    """The time cut to the start of its clock hour."""
-    return F.expr(f"CAST(CAST({time} AS date) AS timestamp_ntz) + INTERVAL 1 HOUR * hour({time})")
+def period_start(time: str, length: str) -> Column:
+    """The time cut to the start of its clock period, such as "1 hour".
+
+    It is a tumbling window: a select can hold only one, and leaves out rows without a time.
+    """
+    return F.window(time, length)["start"]
 
 
 def iso_weekday(time: str) -> Column:
@@ -50,7 +56,17 @@ def is_weekend(time: str) -> Column:
 
 def seconds_between(start: str, end: str) -> Column:
     """Wall-clock seconds from `start` to `end`, with their fraction, as a double."""
-    return F.expr(f"CAST(CAST({end} - {start} AS decimal(18, 6)) AS double)")
+    return F.expr(f"(({end} - {start}) DIV {_MICROSECOND}) / 1e6")
+
+
+def to_micros(time: str) -> Column:
+    """The time as wall-clock microseconds since 1970, on which arithmetic is exact and cheap."""
+    return F.expr(f"({time} - {_EPOCH}) DIV {_MICROSECOND}")
+
+
+def from_micros(micros: Column) -> Column:
+    """The reverse of `to_micros`."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def within_months(time: str, first_month: str, last_month: str) -> Column:

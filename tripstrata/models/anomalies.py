@@ -90,7 +90,9 @@ def _with_signals(kept: DataFrame) -> DataFrame:
         for name, value in measures.items()
     }
     measured = kept.withColumns({**bounded, **peers})
-    usual = measured.groupBy(*peers).agg(*(F.avg(name).alias(f"usual_{name}") for name in _BY_ROUTE))
+    usual = measured.groupBy(*peers).agg(
+        *(F.avg(name).alias(f"usual_{name}") for name in _BY_ROUTE)
+    )
     return measured.join(as_lookup(usual), list(peers)).withColumns(
         {name: F.expr(f"{name} - usual_{name}") for name in _BY_ROUTE}
     )
@@ -101,4 +103,5 @@ def _measure(signals: DataFrame) -> _Cloud:
     sums = sums_of_products(signals, ["1D", *SIGNALS])
     means = sums / max(sums[0, 0], 1)
     covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
-    return _Cloud(means[0, 1:], np.linalg.inv(covariance + _LEAST_DEVIATION**2 * np.eye(len(SIGNALS))))
+    covariance += _LEAST_DEVIATION**2 * np.eye(len(SIGNALS))
+    return _Cloud(means[0, 1:], np.linalg.inv(covariance))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import hour_of
+from tripstrata.functions.clock import period_start
 from tripstrata.months import first_day
 from tripstrata.services import SERVICE_NAMES
 from tripstrata.session import checkpoint
@@ -32,7 +32,7 @@ def forecast_demand(
     start = first_day(month)
     is_known = f"month_start < DATE '{start}' AND pickup_ts < TIMESTAMP_NTZ '{start}'"
     hourly = checkpoint(
-        kept.groupBy("service", hour_of("pickup_ts").alias("hour_start")).agg(
+        kept.groupBy("service", period_start("pickup_ts", "1 hour").alias("hour_start")).agg(
             F.expr("count(*) AS actual_trips"), F.expr(f"count_if({is_known}) AS known_trips")
         )
     )
@@ -62,7 +62,8 @@ def _with_slot(hours: DataFrame) -> DataFrame:
 
 def _without_spikes(history: DataFrame) -> DataFrame:
     """Add `trips`: the known trips, but at most thrice what is usual at that hour of the week."""
-    usual = F.median("known_trips").over(Window.partitionBy("service", "hour", F.expr("weekday < 5")))
+    alike = Window.partitionBy("service", "hour", F.expr("weekday < 5"))
+    usual = F.median("known_trips").over(alike)
     return history.withColumn("trips", F.least("known_trips", 3 * (usual + 1)))
 
 

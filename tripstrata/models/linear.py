@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -40,9 +41,13 @@ def fit_linear(cells: DataFrame, terms: Sequence[str], ridge: float) -> LinearMo
 
 
 def daily_waves(hour: str, count: int) -> list[str]:
-    """Sine and cosine terms that together draw a smooth curve around the clock."""
-    return [
-        f"{wave}({hour} * ({cycles} * pi() / 12))"
+    """Sine and cosine terms that together draw a smooth curve around the clock.
+
+    Each is a table of its 24 values, so that no sine is computed per trip.
+    """
+    tables = (
+        ", ".join(f"{wave(cycles * math.tau * step / 24):.4f}D" for step in range(24))
         for cycles in range(1, count + 1)
-        for wave in ("sin", "cos")
-    ]
+        for wave in (math.sin, math.cos)
+    )
+    return [f"array({table})[{hour}]" for table in tables]

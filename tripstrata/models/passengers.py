@@ -32,12 +32,11 @@ def with_expected_passengers(trips: DataFrame, zones: DataFrame, before_month: s
     of such trips, learnt from the files before `before_month`: groups are larger at night, on
     weekends and at airports, and differ by service and meter vendor.
     """
+    recorded = F.expr("IF(passenger_count > 0, nanvl(passenger_count, NULL), NULL)")
     paid = (
         trips.where("total_amount > 0")
         .dropna(subset=["total_amount", "pickup_ts", "dropoff_ts"])
-        .selectExpr(
-            "*", "IF(passenger_count > 0, nanvl(passenger_count, NULL), NULL) AS recorded_passengers"
-        )
+        .withColumn("recorded_passengers", recorded)
     )
     described = with_both_zones(paid, zones).withColumns(
         {

@@ -35,7 +35,8 @@ def predict_trip_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long the trips of the later files take; impossible durations are left out."""
     seconds = seconds_between("pickup_ts", "dropoff_ts")
-    timed = read_kept_trips(spark, data_dir).where((seconds > 0) & (seconds <= LONGEST_TRIP_SECONDS))
+    is_possible = F.expr("dropoff_ts > pickup_ts") & (seconds <= LONGEST_TRIP_SECONDS)
+    timed = read_kept_trips(spark, data_dir).where(is_possible)
     estimator = fit_trip_estimator(timed, seconds, FIRST_HELD_OUT_MONTH)
     return estimator.estimate(_held_out(timed), "predicted_seconds").select(
         "service", "pickup_ts", "dropoff_ts", *ROUTE, "predicted_seconds"

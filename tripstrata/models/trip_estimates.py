@@ -15,7 +15,7 @@ from tripstrata.services import SERVICE_NAMES
 from tripstrata.session import checkpoint
 
 # A distance outside this range is a meter fault, and the route's usual distance takes its place.
-_LOG_MILES = "IF(trip_distance BETWEEN 0.05 AND 200, ln(trip_distance), NULL)"
+_HAS_DISTANCE = "trip_distance BETWEEN 0.05 AND 200"
 
 # The curve over the logarithm of the distance bends at about 1/2, 1, 2, 4, 8 and 16 miles.
 _DISTANCE = ["log_miles", *(f"greatest(log_miles - {0.7 * step:.1f}, 0)" for step in range(-1, 5))]
@@ -34,6 +34,8 @@ _TRIPS_OF_A_FULL_CELL = 500
 # A route needs about this many recent trips before half of its own deviation is believed.
 _ROUTE_DOUBT = 10
 
+_DAYS_PER_MONTH = 30.4
+
 
 @dataclass(frozen=True)
 class TripEstimator:
@@ -67,11 +69,12 @@ def fit_trip_estimator(
     A file weighs twice as much as the one before it, so the model soon follows a change of prices.
     With nothing to learn from, every estimate is 1.
     """
-    age = f"months_between(DATE '{first_day(before_month)}', month_start)"
+    cut_off = first_day(before_month)
+    months_old = F.least(F.date_diff(F.lit(cut_off), "month_start") / _DAYS_PER_MONTH, F.lit(60))
     examples = (
-        _with_features(trips.where(F.col("month_start") < first_day(before_month)), uses_rate_code)
-        .withColumns({"target": F.log(target), "recency": F.expr(f"pow(2, 1 - least({age}, 60))")})
-        .where("log_miles IS NOT NULL AND target < double('inf')")
+        _with_features(trips.where(F.col("month_start") < cut_off), uses_rate_code)
+        .withColumns({"target": F.log(target), "recency": F.pow(2, 1 - months_old)})
+        .where(f"{_HAS_DISTANCE} AND target < double('inf')")
     )
     cells = checkpoint(
         examples.groupBy(
@@ -85,13 +88,9 @@ def fit_trip_estimator(
     (usual_log_miles,) = cells.selectExpr("sum(weight * log_miles) / sum(weight)").first()
     curve = constant_model(0) if usual_log_miles is None else fit_linear(cells, _TERMS, 1e-3)
     deviation = F.greatest(F.least(F.col("target") - curve.prediction(), F.lit(1)), F.lit(-1))
-    routes = (
-        examples.withColumn("deviation", deviation)
-        .groupBy(*ROUTE)
-        .agg(
-            F.expr("avg(log_miles) AS route_log_miles"),
-            F.expr(f"sum(recency * deviation) / (sum(recency) + {_ROUTE_DOUBT}) AS route_deviation"),
-        )
+    believed = F.sum(F.col("recency") * deviation) / (F.sum("recency") + _ROUTE_DOUBT)
+    routes = examples.groupBy(*ROUTE).agg(
+        F.avg("log_miles").alias("route_log_miles"), believed.alias("route_deviation")
     )
     return TripEstimator(curve, as_lookup(routes), usual_log_miles or 0.0, uses_rate_code)
 
@@ -100,7 +99,7 @@ def _with_features(trips: DataFrame, uses_rate_code: bool) -> DataFrame:
     rate_code = "ratecodeid" if uses_rate_code else "NULL"
     return trips.selectExpr(
         "*",
-        f"{_LOG_MILES} AS log_miles",
+        f"IF({_HAS_DISTANCE}, ln(trip_distance), NULL) AS log_miles",
         "hour(pickup_ts) AS hour",
         "weekday(pickup_ts) >= 5 AS is_weekend",
         f"{rate_code} <=> 2 AS is_flat",

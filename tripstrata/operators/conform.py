@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import from_micros
 from tripstrata.functions.names import quoted
 from tripstrata.functions.parsing import read_number, read_time
 from tripstrata.services import Service
@@ -90,8 +91,7 @@ def _converted(given: Column, kind: str, declared: str) -> Column:
         return read_time(given)
     if declared == "timestamp_ntz" and kind == "timestamp":
         # Writers without a wall-clock type store the clock reading as if it were UTC.
-        since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(given)
-        return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+        return from_micros(F.unix_micros(given))
     value = read_number(given) if kind == "string" else given
     converted = value.try_cast(declared)
     return F.when(converted == value, converted) if declared in WHOLE_TYPES else converted

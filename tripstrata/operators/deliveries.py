@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import same_values
+from tripstrata.functions.clock import to_micros
+from tripstrata.operators.joins import with_group_max
 
 
 def latest_deliveries(deliveries: DataFrame, month: str = "file_month") -> DataFrame:
@@ -26,26 +27,9 @@ def merge_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
     Stored rows without a `delivered_at` are the oldest, and nulls in a key are equal. A delivery
     that comes again replaces its stored self, so merging twice, or in another order, gives the
     same rows.
-
-    The winner is found by an aggregate and applied by a join. A window would put all rows of a
-    key in one task, whereas adaptive execution splits a join's oversized partitions.
     """
-    rows = stored.withColumn("is_incoming", F.lit(False)).unionByName(
-        incoming.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True
-    )
-    latest = (
-        rows.where("delivered_at IS NOT NULL")
-        .groupBy(*key)
-        .agg(
-            F.expr("max(delivered_at) AS latest_at"),
-            F.expr("max(delivered_at) FILTER (WHERE is_incoming) AS latest_incoming_at"),
-        )
-    )
-    incoming_wins = "coalesce(latest_incoming_at = latest_at, false)"
-    return (
-        rows.alias("trip")
-        .join(latest.alias("latest"), same_values("trip", "latest", key), "left")
-        .where(f"delivered_at <=> latest_at AND is_incoming = {incoming_wins}")
-        .select("trip.*")
-        .drop("is_incoming")
+    rank = 2 * to_micros("delivered_at")
+    rows = stored.withColumn("rank", rank).unionByName(
+        incoming.withColumn("rank", rank + 1), allowMissingColumns=True
     )
+    return with_group_max(rows, key, "rank").where("rank <=> rank_max").drop("rank", "rank_max")

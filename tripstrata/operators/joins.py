@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.names import quoted
-from tripstrata.session import checkpoint, int_setting
-
-BROADCAST_ROWS_SETTING = "spark.tripstrata.maxBroadcastRows"
-
-# Lookups hold a few fixed-width columns, so this many rows stay near 100 MB in memory.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from tripstrata.limits import BROADCAST_ROWS, GROUP_ROWS
+from tripstrata.session import checkpoint
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -28,8 +24,7 @@ def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:
     A broadcast leaves the large side where it is, so hot keys don't matter. A merge join spills
     to disk, and adaptive execution splits the partitions of its hot keys.
     """
-    limit = int_setting(rows.sparkSession, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
-    return rows.hint("broadcast" if row_count <= limit else "merge")
+    return rows.hint("broadcast" if row_count <= BROADCAST_ROWS.of(rows.sparkSession) else "merge")
 
 
 def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
@@ -37,3 +32,26 @@ def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     return F.expr(
         " AND ".join(f"{left}.{name} <=> {right}.{name}" for name in map(quoted, columns))
     )
+
+
+def with_group_max(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """Add `<column>_max`: the highest `column` among the rows of the same key; null equals null.
+
+    A window does this in one shuffle, but gathers each key in one task. So the keys are counted
+    first, by their hash. The rows of crowded keys stay where they are and get their maximum by a
+    lookup.
+    """
+    highest = f"{column}_max"
+    by_window = F.max(column).over(Window.partitionBy(*key))
+    sizes = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    hashes = checkpoint(sizes.where(F.col("count") > GROUP_ROWS.of(rows.sparkSession)))
+    hash_count = hashes.count()
+    if not hash_count:
+        return rows.withColumn(highest, by_window)
+    crowded, others = (
+        rows.join(sized_for_join(hashes, hash_count), F.xxhash64(*key) == F.col("key_hash"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    maxima = as_lookup(crowded.groupBy(*key).agg(F.max(column).alias(highest)))
+    looked_up = crowded.alias("row").join(maxima.alias("max"), same_values("row", "max", key))
+    return others.withColumn(highest, by_window).unionByName(looked_up.select("row.*", highest))

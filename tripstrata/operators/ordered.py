@@ -15,11 +15,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import seconds_between
-from tripstrata.session import checkpoint, int_setting
-
-BUCKET_ROWS_SETTING = "spark.tripstrata.rowsPerBucket"
-DEFAULT_BUCKET_ROWS = 50_000
+from tripstrata.functions.clock import to_micros
+from tripstrata.limits import GROUP_ROWS
+from tripstrata.session import checkpoint
 
 # Beyond this many, buckets grow instead: each then holds a ten-thousandth of the rows.
 _MOST_BUCKETS = 10_000
@@ -51,7 +49,9 @@ def with_running_totals(
         stored.groupBy(*bucket)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            *bucket, *sums("before", group, "bucket", _BEFORE), *sums("total", group, "bucket", _ALL)
+            *bucket,
+            *sums("before", group, "bucket", _BEFORE),
+            *sums("total", group, "bucket", _ALL),
         )
     )
     return (
@@ -118,12 +118,12 @@ def _bucketed_if_large(rows: DataFrame, group: Sequence[str], order: str) -> Dat
     The borders are approximate quantiles. They decide how evenly work is spread, never the result.
     """
     stored = checkpoint(rows)
-    limit = int_setting(rows.sparkSession, BUCKET_ROWS_SETTING, DEFAULT_BUCKET_ROWS)
+    limit = GROUP_ROWS.of(rows.sparkSession)
     largest, total = stored.groupBy(*group).count().selectExpr("max(count)", "sum(count)").first()
     if (largest or 0) <= limit:
         return stored
     is_time = dict(rows.dtypes)[order] == "timestamp_ntz"
-    place = seconds_between("TIMESTAMP_NTZ '1970-01-01'", order) if is_time else F.col(order)
+    place = to_micros(order) if is_time else F.col(order)
     placed = stored.withColumn("place", place.cast("double"))
     buckets = min(math.ceil(total / limit), _MOST_BUCKETS)
     shares = [index / buckets for index in range(1, buckets)]

@@ -15,7 +15,7 @@ from tripstrata.operators.unify import union_all
 from tripstrata.services import Service, resolve_services
 from tripstrata.session import run_concurrently
 from tripstrata.sources.lake import Lake
-from tripstrata.sources.landing import Landing
+from tripstrata.sources.landing import Landing, months_with_rows
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +63,8 @@ def extract_months(
 def _extract_service(
     lake: Lake, landing: Landing, service: Service, months: Sequence[str] | None
 ) -> Extracted:
-    loaded = landing.months(service, months)
+    landed = landing.read(service, months)
+    loaded = months_with_rows(landed)
     missing = [month for month in months or () if month not in loaded]
     if missing:
         logger.warning("no %s file for %s", service.name, ", ".join(missing))
@@ -71,8 +72,7 @@ def _extract_service(
         return Extracted(service.name, loaded, missing, damaged_rows=0)
 
     conformed = union_all(
-        conform_with_bad_fields(delivered, service, keep=["file_month"])
-        for delivered in landing.read(service, loaded)
+        conform_with_bad_fields(delivered, service, keep=["file_month"]) for delivered in landed
     )
     damage = Observation()
     observed = conformed.observe(damage, F.expr("count_if(bad_fields != '') AS rows"))

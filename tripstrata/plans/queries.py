@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.audits.layers import reconcile
 from tripstrata.functions.clock import month_label
 from tripstrata.months import month_range
 from tripstrata.operators import indicators
@@ -19,7 +20,6 @@ from tripstrata.plans.load import run_load, run_reload
 from tripstrata.plans.setup import run_setup
 from tripstrata.plans.transform import (
     QUARANTINE_COLUMNS,
-    read_raw_trips,
     run_transform,
     write_quarantine,
     write_refined,
@@ -36,7 +36,8 @@ from tripstrata.sources.data_folder import (
     read_updates,
 )
 from tripstrata.sources.lake import Lake
-from tripstrata.sources.landing import FirstDeliveries, LaterDeliveries
+from tripstrata.sources.landing import FirstDeliveries, LaterDeliveries, NewestDeliveries
+from tripstrata.sources.raw import FOLDER_NAME
 
 # The range that the scheduled job loads: January through May 2023.
 SCHEDULED_RANGE = ("01/01/2023", "01/05/2023")
@@ -50,7 +51,7 @@ def setup_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     run_trusted(lake)
     run_setup(lake)
     layers = [
-        ("raw", "folder", read_raw_trips(lake, SERVICES)),
+        ("raw", "folder", lake.raw.read_trips(SERVICES)),
         ("refined", "database", lake.trips.read()),
         ("trusted", "database", lake.monthly_mean_amount.read()),
     ]
@@ -65,7 +66,8 @@ def extract_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     run_extract(lake, FirstDeliveries(spark, data_dir), *SCHEDULED_RANGE, SERVICES)
     return (
-        read_raw_trips(lake, SERVICES)
+        lake.raw.read_trips(SERVICES)
+        .withColumn("folder", F.expr(FOLDER_NAME))
         .groupBy("folder", *FILE)
         .agg(
             F.count("*").alias("row_count"),
@@ -135,6 +137,14 @@ def reload_updated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return _partition_totals(lake.trips.read(), F.sum("passenger_count").alias("passenger_sum"))
 
 
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the scheduled range, then find the months in which the lake lags behind the files."""
+    lake = Lake.scratch(spark)
+    run_extract(lake, FirstDeliveries(spark, data_dir), *SCHEDULED_RANGE, SERVICES)
+    run_transform(lake, SERVICES)
+    return reconcile(lake, NewestDeliveries(spark, data_dir), SERVICES)
+
+
 def refine_service_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform green, yellow and green again; the refined partitions after each run."""
     lake = Lake.scratch(spark)
@@ -157,7 +167,7 @@ def backfill_across_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
     ]:
         run_extract(lake, FirstDeliveries(spark, data_dir), date_start, date_end, services)
         run_transform(lake, services, month_range(date_start, date_end))
-    raw = read_raw_trips(lake, SERVICES).groupBy(*FILE).agg(F.count("*").alias("raw_rows"))
+    raw = lake.raw.read_trips(SERVICES).groupBy(*FILE).agg(F.count("*").alias("raw_rows"))
     refined = lake.trips.read().groupBy(*FILE).agg(F.count("*").alias("refined_rows"))
     return raw.join(refined, list(FILE), "left").fillna(0, "refined_rows")
 
@@ -225,6 +235,20 @@ def read_during_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roll_back_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the later yellow and then the later green deliveries, and take yellow's back.
+
+    No trip is rewritten for that, and green's reload stays in force.
+    """
+    table = VersionedTrips(Lake.scratch(spark))
+    table.publish(table.stage(read_trips(spark, data_dir)))
+    yellow_reload = table.stage(read_latest_updates(spark, data_dir, YELLOW))
+    table.publish(yellow_reload)
+    table.publish(table.stage(read_latest_updates(spark, data_dir, GREEN)))
+    table.withdraw(yellow_reload)
+    return _partition_totals(table.read())
+
+
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that the quality filter removes, each with every reason."""
     lake = Lake.scratch(spark)

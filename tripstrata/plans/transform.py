@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 
 from tripstrata.operators.quality import rejected
 from tripstrata.operators.refine import refine
-from tripstrata.operators.unify import FILE, unify, union_all
-from tripstrata.services import Service, resolve_services
-from tripstrata.session import run_concurrently
+from tripstrata.operators.unify import FILE
+from tripstrata.services import Service
 from tripstrata.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -38,27 +37,14 @@ def run_transform(
     Only the partitions written are replaced. `extra_columns` are raw fields to carry along; the
     table gains those that it lacks.
     """
-    write_refined(lake, read_raw_trips(lake, services, months), extra_columns)
+    write_refined(lake, lake.raw.read_trips(services, months), extra_columns)
 
 
 def run_quarantine(
     lake: Lake, services: Iterable[str | Service], months: Sequence[str] | None = None
 ) -> None:
     """Store the raw rows that the transform job leaves out, with their reasons."""
-    write_quarantine(lake, read_raw_trips(lake, services, months))
-
-
-def read_raw_trips(
-    lake: Lake, services: Iterable[str | Service], months: Sequence[str] | None = None
-) -> DataFrame:
-    """The stored raw rows of the services in the common shape. No other folder is opened."""
-    return union_all(
-        run_concurrently(
-            lake.spark,
-            lambda service: unify(lake.raw.read(service, months), service),
-            resolve_services(services),
-        )
-    )
+    write_quarantine(lake, lake.raw.read_trips(services, months))
 
 
 def write_refined(lake: Lake, trips: DataFrame, extra_columns: Sequence[str] = ()) -> None:

@@ -73,17 +73,9 @@ def _totals(refined: DataFrame) -> DataFrame:
 
 
 def _file_stamps(trips: Table) -> dict[str, int]:
-    """A hash of each partition's file names and sizes. Every write names its files anew.
-
-    Only the folders are listed; no file is opened. There is one entry per service and month.
-    """
-    if not trips.folder.exists():
-        return {}
-    files = trips.spark.read.format("binaryFile").load(trips.folder.path)
-    if "month_start" not in files.columns:
-        return {}
+    """A hash of each partition's file names and sizes. Every write names its files anew."""
     stamp = F.expr("bit_xor(xxhash64(path, length))")
-    return dict(files.groupBy(F.expr(_PARTITION)).agg(stamp).collect())
+    return dict(trips.files().groupBy(F.expr(_PARTITION)).agg(stamp).collect())
 
 
 def _publish(lake: Lake, monthly: DataFrame, hourly: DataFrame) -> None:

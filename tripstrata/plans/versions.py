@@ -35,20 +35,29 @@ class VersionedTrips:
 
     def stage(self, trips: DataFrame) -> int:
         """Refine `trips` into a new version that no reader sees yet, and return its number."""
-        folders = (name.partition("version=") for name in self._table.folder.names())
-        version = 1 + max((int(number) for _, found, number in folders if found), default=0)
-        version = max([version, *(number + 1 for number in self.published())])
+        version = 1 + max(self._versions("staged"), default=0)
+        self._log("staged").mark(str(version))
         self._table.append(refine(trips).withColumn("version", F.lit(version)))
+        self._log("written").mark(str(version))
         return version
 
     def publish(self, version: int) -> None:
         """Let all months of a staged version appear at once."""
-        self._publications.mark(str(version))
+        if version not in self._versions("written"):
+            raise ValueError(f"version {version} was not staged, or its load failed")
+        self._log("published").mark(str(version))
+        self._point_view()
+
+    def withdraw(self, version: int) -> None:
+        """Take a published version back for good. Its months return to what they were, at once."""
+        if version not in self.published()[1:]:
+            raise ValueError(f"version {version} is not published on top of an earlier one")
+        self._log("withdrawn").mark(str(version))
         self._point_view()
 
     def published(self) -> list[int]:
-        """The published versions, oldest first. One whose load failed is never among them."""
-        return sorted(map(int, self._publications.names()))
+        """The versions in force, oldest first."""
+        return sorted(self._versions("published") - self._versions("withdrawn"))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of `version`, or as of now. Later loads don't change the result."""
@@ -62,9 +71,12 @@ class VersionedTrips:
     def _table(self) -> Table:
         return Table(self.lake.refined, "trip_versions", ("version", *FILE), ["pickup_ts"])
 
-    @property
-    def _publications(self) -> Folder:
-        return self.lake.progress / "published_versions"
+    def _log(self, step: str) -> Folder:
+        """One marker for each version that has reached this step."""
+        return self.lake.progress / "versions" / step
+
+    def _versions(self, step: str) -> set[int]:
+        return set(map(int, self._log(step).names()))
 
     def _point_view(self) -> None:
         # CREATE OR REPLACE would drop the view first, and a reader could find it missing.

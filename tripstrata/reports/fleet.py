@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import hour_of, seconds_between
-from tripstrata.operators.ordered import percentile, rank_values, with_running_totals
+from tripstrata.functions.clock import from_micros, period_start, seconds_between, to_micros
+from tripstrata.operators.ordered import percentile, rank_values
 
 _TAKES_TIME = "dropoff_ts > pickup_ts"
+_MICROS_PER_HOUR = 3600 * 10**6
 
 
 def duration_percentiles(kept: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -34,24 +35,25 @@ def duration_percentiles(kept: DataFrame, percentiles: Sequence[int] = (50, 90,
 def daily_peaks(kept: DataFrame) -> DataFrame:
     """Per service and day, the most trips under way at any of its pickups, and when that first was.
 
-    A pickup adds one and a drop-off takes one away, so the number under way is a running total
-    over time, and no trip is compared with another.
+    A pickup adds one and a drop-off takes one away, so the number under way is a running total. A
+    period is summed up by its net `change` and by its `peak` above the level at which it began.
+    Moments are merged into minutes and minutes into days, so the clock bounds every window,
+    however many trips there are.
     """
-    changes = (
+    moments = (
         kept.where(_TAKES_TIME)
-        .selectExpr("service", "stack(2, pickup_ts, 1, dropoff_ts, -1) AS (moment, change)")
-        .groupBy("service", "moment")
-        .agg(F.expr("sum(change) AS change"), F.expr("bool_or(change > 0) AS is_pickup"))
-    )
-    under_way = with_running_totals(changes, ["service"], "moment", ["change"])
-    return (
-        under_way.where("is_pickup")
-        .groupBy("service", F.to_date("moment").alias("pickup_date"))
-        .agg(
-            F.expr("max(change_so_far) AS peak_trips"),
-            F.expr("min_by(moment, struct(-change_so_far, moment)) AS peak_at"),
-        )
+        .selectExpr("service", "stack(2, pickup_ts, 1, dropoff_ts, -1) AS (start, step)")
+        .groupBy("service", "start")
+        .agg(F.expr("sum(step) AS change"), F.expr("IF(max(step) > 0, sum(step), NULL) AS peak"))
+        .withColumn("peak_at", F.col("start"))
     )
+    days = _merge_periods(_merge_periods(moments, "1 minute"), "1 day")
+    return days.select(
+        "service",
+        F.to_date("start").alias("pickup_date"),
+        _peak_within("service").alias("peak_trips"),
+        "peak_at",
+    ).where("peak_trips IS NOT NULL")
 
 
 def occupied_time(kept: DataFrame) -> DataFrame:
@@ -60,22 +62,39 @@ def occupied_time(kept: DataFrame) -> DataFrame:
     A trip's amount is divided among the hours it spans in proportion to its time in each. Trips of
     more than a day are meter faults and left out, so none spans more than 25 hours.
     """
-    usable = kept.where(f"{_TAKES_TIME} AND dropoff_ts - pickup_ts <= INTERVAL 24 HOURS")
-    pieces = (
-        usable.withColumn("first_hour", hour_of("pickup_ts"))
-        .selectExpr("*", "explode(sequence(0, (dropoff_ts - first_hour) DIV INTERVAL 1 HOUR)) AS n")
-        .selectExpr(
-            "*",
-            "first_hour + INTERVAL 1 HOUR * n AS hour_start",
-            "greatest(pickup_ts, hour_start) AS piece_start",
-            "least(dropoff_ts, hour_start + INTERVAL 1 HOUR) AS piece_end",
+    start, end, hour = F.col("start"), F.col("end"), F.col("hour")
+    spanned = F.sequence(start - F.pmod(start, _MICROS_PER_HOUR), end - 1, F.lit(_MICROS_PER_HOUR))
+    overlap = F.least(end, hour + _MICROS_PER_HOUR) - F.greatest(start, hour)
+    return (
+        kept.where(_TAKES_TIME)
+        .withColumns({"start": to_micros("pickup_ts"), "end": to_micros("dropoff_ts")})
+        .withColumn("hour", F.explode(F.when(end - start <= 24 * _MICROS_PER_HOUR, spanned)))
+        .groupBy("service", hour.alias("hour_start"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(overlap / 1e6).alias("occupied_seconds"),
+            F.sum(F.col("total_amount") * (overlap / (end - start))).alias("earned_amount"),
         )
-        .where("hour_start < dropoff_ts")
+        .withColumn("hour_start", from_micros(F.col("hour_start")))
     )
-    overlap = seconds_between("piece_start", "piece_end")
-    part_of_trip = overlap / seconds_between("pickup_ts", "dropoff_ts")
-    return pieces.groupBy("service", "hour_start").agg(
-        F.count("*").alias("trips"),
-        F.sum(overlap).alias("occupied_seconds"),
-        F.sum(F.col("total_amount") * part_of_trip).alias("earned_amount"),
+
+
+def _merge_periods(periods: DataFrame, length: str) -> DataFrame:
+    """Sum up short periods as longer ones. The peak of a period without pickups is null."""
+    first_highest = "min_by(peak_at, struct(-peak, peak_at)) FILTER (WHERE peak IS NOT NULL)"
+    return (
+        periods.withColumn("period", period_start("start", length))
+        .withColumn("peak", _peak_within("service", "period"))
+        .groupBy("service", F.col("period").alias("start"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.max("peak").alias("peak"),
+            F.expr(first_highest).alias("peak_at"),
+        )
     )
+
+
+def _peak_within(*group: str) -> Column:
+    """A period's peak above the level at which the first period of its group began."""
+    earlier = Window.partitionBy(*group).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return F.col("peak") + F.zeroifnull(F.sum("change").over(earlier))

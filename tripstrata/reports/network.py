@@ -123,7 +123,9 @@ def travel_times(kept: DataFrame, min_trips: int = 3) -> DataFrame:
             best.where("is_new")
             .join(links, "to_zone")
             .where("from_zone != next_zone")
-            .selectExpr("from_zone", "next_zone AS to_zone", "travel_seconds + link_seconds AS offer")
+            .selectExpr(
+                "from_zone", "next_zone AS to_zone", "travel_seconds + link_seconds AS offer"
+            )
         )
         best = checkpoint(
             union_all([best, extended])

@@ -14,6 +14,11 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_trend(read_kept_trips(spark, data_dir))
 
 
+def mean_amount_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each monthly change in the mean amount is due to prices, and to distances."""
+    return revenue.mean_change_causes(read_kept_trips(spark, data_dir))
+
+
 def daily_trips_moving_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless daily series with a seven-day mean, in which outages show as zeros."""
     return revenue.daily_series(read_trips(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_label, month_number, month_of
@@ -12,24 +12,60 @@ from tripstrata.functions.numbers import share_within, sum_where
 from tripstrata.operators.quality import keep_valid
 from tripstrata.services import SERVICE_NAMES
 
+# Each band of distances is about a fifth longer than the one below it.
+_BANDS_PER_DOUBLING = 4
+
 
 def revenue_trend(kept: DataFrame) -> DataFrame:
     """Revenue per service and pickup month, against the month before and summed over the year."""
     monthly = kept.groupBy("service", month_of("pickup_ts").alias("month")).agg(
         F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
     )
-    month_before = Window.partitionBy("service").orderBy(month_number("month")).rangeBetween(-1, -1)
     year_so_far = Window.partitionBy("service", F.year("month")).orderBy("month")
     return monthly.select(
         "service",
         month_label("month").alias("pickup_month"),
         "trips",
         "revenue",
-        (F.col("revenue") / F.sum("revenue").over(month_before)).alias("ratio_to_previous"),
+        (F.col("revenue") / _month_before("revenue")).alias("ratio_to_previous"),
         F.sum("revenue").over(year_so_far).alias("year_to_date"),
     )
 
 
+def mean_change_causes(kept: DataFrame) -> DataFrame:
+    """Split each `change` of a service's mean amount from the pickup month before into two parts.
+
+    Trips are compared within bands of distance. `price_effect` is due to trips of the same length
+    costing more or less, `mix_effect` to trips becoming longer or shorter; the two add up to the
+    change (Kitagawa's decomposition). A band that occurs in only one of the months counts as mix.
+    """
+    band = F.ceil(_BANDS_PER_DOUBLING * F.log2("trip_distance")).alias("band")
+    bands = kept.groupBy("service", month_of("pickup_ts").alias("month"), band).agg(
+        F.count("*").alias("trips"), F.avg("total_amount").alias("mean_amount")
+    )
+    both_shares = F.col("share") + _month_before("share", "band")
+    price_change = F.col("mean_amount") - _month_before("mean_amount", "band")
+    return (
+        bands.withColumn("share", share_within("trips", "service", "month"))
+        .withColumn("price_effect", both_shares / 2 * price_change)
+        .groupBy("service", "month")
+        .agg(
+            F.expr("sum(share * mean_amount) AS mean_amount"),
+            F.expr("coalesce(sum(price_effect), 0) AS price_effect"),
+        )
+        .withColumn("change", F.col("mean_amount") - _month_before("mean_amount"))
+        .where("change IS NOT NULL")
+        .select(
+            "service",
+            month_label("month").alias("pickup_month"),
+            "mean_amount",
+            "change",
+            "price_effect",
+            F.expr("change - price_effect AS mix_effect"),
+        )
+    )
+
+
 def daily_series(trips: DataFrame, services: Sequence[str] = SERVICE_NAMES) -> DataFrame:
     """Kept trips, revenue and a seven-day mean for every service and day; 0 on days without any.
 
@@ -61,7 +97,8 @@ def payment_mix(kept: DataFrame) -> DataFrame:
     """Trips, mean amount and tips per service, pickup month and 'card', 'cash' or 'other'."""
     payment = F.expr("CASE payment_type WHEN 1 THEN 'card' WHEN 2 THEN 'cash' ELSE 'other' END")
     is_tipped = F.col("tip_amount") > 0
-    mix = kept.groupBy("service", month_of("pickup_ts").alias("month"), payment.alias("payment")).agg(
+    group = "service", month_of("pickup_ts").alias("month"), payment.alias("payment")
+    mix = kept.groupBy(*group).agg(
         F.count("*").alias("trips"),
         F.avg("total_amount").alias("mean_amount"),
         F.count_if(is_tipped).alias("tipped_trips"),
@@ -77,3 +114,9 @@ def payment_mix(kept: DataFrame) -> DataFrame:
         "tipped_trips",
         "tip_share",
     )
+
+
+def _month_before(column: str, *within: str) -> Column:
+    """The service's value in the calendar month before `month`; null if that month has no row."""
+    months = Window.partitionBy("service", *within).orderBy(month_number("month"))
+    return F.sum(column).over(months.rangeBetween(-1, -1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import hour_of, iso_weekday, month_of, seconds_between
+from tripstrata.functions.clock import iso_weekday, month_of, period_start, seconds_between
 from tripstrata.functions.numbers import share_within
 from tripstrata.operators.ordered import percentile, rank_counts, with_next
 
@@ -34,8 +34,10 @@ def hourly_balance(kept: DataFrame) -> DataFrame:
     return (
         kept.selectExpr(both_ends)
         .where("location_id IS NOT NULL")
-        .groupBy("location_id", hour_of("moment").alias("hour_start"))
-        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
+        .groupBy("location_id", period_start("moment", "1 hour").alias("hour_start"))
+        .agg(
+            F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs")
+        )
         .withColumn("day_balance", F.sum(F.expr("dropoffs - pickups")).over(day_so_far))
     )
 

@@ -28,11 +28,6 @@ def session_builder(app_name: str = "tripstrata") -> SparkSession.Builder:
     )
 
 
-def int_setting(spark: SparkSession, name: str, default: int) -> int:
-    """A whole-number setting of the session, such as one of this library's size limits."""
-    return int(spark.conf.get(name, str(default)))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 

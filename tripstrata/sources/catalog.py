@@ -10,7 +10,6 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,9 @@ from tripstrata.sources.files import Folder
 
 CATALOG = "spark_catalog"
 
+# A note in the table's folder, so that a new catalog needn't read every file's footer.
+_COLUMNS_NOTE = "_COLUMNS"
+
 # Column names and types, as `DataFrame.dtypes` gives them.
 Columns = Sequence[tuple[str, str]]
 
@@ -85,8 +87,7 @@ class Table:
             return True
         columns = self._stored_columns()
         if columns:
-            self._register(columns, self._wanted_comments(columns))
-            self._find_partitions()
+            self.register(columns)
         return bool(columns)
 
     def read(self) -> DataFrame:
@@ -120,16 +121,41 @@ class Table:
 
         `overwrite` can't do so, because a partition without rows doesn't occur in its input.
         """
-        no_rows = self.read().drop(*self.partition_by).limit(0)
+        clause = ", ".join(f"{quoted(name)} = ?" for name in self.partition_by)
+        nulls = ", ".join("NULL" for _ in self.read().drop(*self.partition_by).columns)
+        statement = f"INSERT OVERWRITE {self.full_name} PARTITION ({clause}) SELECT {nulls} LIMIT 0"
         for values in {tuple(map(str, values)) for values in partitions} & set(self.partitions()):
-            subfolder = "/".join(map("=".join, zip(self.partition_by, values)))
-            no_rows.write.parquet((self.folder / subfolder).path, mode="overwrite")
-        self.spark.catalog.refreshTable(self.full_name)
+            self.spark.sql(statement, args=list(values))
 
     def create(self, columns: Columns) -> None:
         """Create the table with these columns, unless it exists in the catalog or in storage."""
         if not self.attach():
-            self._register(columns, self._wanted_comments(columns))
+            self.register(columns)
+            self._note_columns()
+
+    def register(self, columns: Columns) -> None:
+        """Enter the table in the catalog with these columns, and with the partitions in its folder.
+
+        Texts are bound as parameters, so quotes, backslashes and `${...}` arrive literally. The
+        overwrite mode is an option of the table. As a session setting, another thread could switch
+        it off in the middle of a job, and the job would then wipe the whole table.
+        """
+        self.database.create()
+        comments = self._wanted_comments(columns)
+        fields, texts = [], {"table": comments.get(None, ""), "path": self.folder.path}
+        for index, (name, kind) in enumerate(columns):
+            fields.append(f"{quoted(name)} {kind} COMMENT :column{index}")
+            texts[f"column{index}"] = comments.get(name.lower(), "")
+        layout = ", ".join(map(quoted, self.partition_by))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({', '.join(fields)}) USING parquet"
+            " OPTIONS (partitionOverwriteMode 'dynamic')"
+            + (f" PARTITIONED BY ({layout})" if layout else "")
+            + " COMMENT :table LOCATION :path",
+            args=texts,
+        )
+        if self.partition_by and self._has_data() and not self.is_stream_sink():
+            self.spark.catalog.recoverPartitions(self.full_name)
 
     def place_partitions(self, folders: Mapping[str, Folder]) -> None:
         """Give new values of the single partition column folders of the caller's choice."""
@@ -145,6 +171,18 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
         return [tuple(part.partition("=")[2] for part in row[0].split("/")) for row in listed]
 
+    def files(self) -> DataFrame:
+        """The partition columns, `path` and `length` of each data file. No file is opened."""
+        if self.attach() and self._has_data():
+            listed = self.spark.read.load(self.folder.path, "binaryFile")
+        else:
+            listed = self.read().limit(0).selectExpr("*", "'' AS path", "0L AS length")
+        return listed.select(*self.partition_by, "path", "length")
+
+    def is_stream_sink(self) -> bool:
+        """Whether a stream's file sink fills the table. Spark then reads only the files it logs."""
+        return (self.folder / "_spark_metadata").exists()
+
     def comments(self) -> Texts:
         """The catalog's comment for the table (under None) and for each column; '' for none."""
         return _comments_in(self._definition())
@@ -175,7 +213,7 @@ class Table:
         if absent:
             raise ValueError(f"rows for {self.full_name} lack {', '.join(sorted(absent))}")
         if not self.attach():
-            self._register(columns, self._wanted_comments(columns))
+            self.create(columns)
             return
         definition = self._definition()
         self._require_own(definition)
@@ -183,29 +221,10 @@ class Table:
         added = [f"{quoted(name)} {kind}" for name, kind in columns if name.lower() not in known]
         if added:
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({', '.join(added)})")
+            self._note_columns()
         if self.descriptions is not None:
             self._update_comments(_comments_in(definition))
 
-    def _register(self, columns: Columns, comments: Texts) -> None:
-        """Texts are bound as parameters, so quotes, backslashes and `${...}` arrive literally.
-
-        The overwrite mode is an option of the table. As a session setting, another thread could
-        switch it off in the middle of a job, and the job would then wipe the whole table.
-        """
-        self.database.create()
-        fields, texts = [], {"table": comments.get(None, ""), "path": self.folder.path}
-        for index, (name, kind) in enumerate(columns):
-            fields.append(f"{quoted(name)} {kind} COMMENT :column{index}")
-            texts[f"column{index}"] = comments.get(name.lower(), "")
-        layout = ", ".join(map(quoted, self.partition_by))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({', '.join(fields)}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
-            + (f" PARTITIONED BY ({layout})" if layout else "")
-            + " COMMENT :table LOCATION :path",
-            args=texts,
-        )
-
     def _require_own(self, definition: dict) -> None:
         """Refuse to write to a table of the same name that was defined in another way."""
         mode = definition.get("storage_properties", {}).get("partitionOverwriteMode")
@@ -227,8 +246,7 @@ class Table:
         if changed.keys() & set(self.partition_by):
             # Spark can't alter a partition column, so the same files are registered anew.
             self.detach()
-            self._register(columns, wanted)
-            self._find_partitions()
+            self.register(columns)
             return
         for name, text in changed.items():
             statement = (
@@ -244,23 +262,22 @@ class Table:
         return comments_for(self.descriptions, self.name, [name for name, _ in columns])
 
     def _definition(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON").collect()[0][0])
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON")
+        return json.loads(described.collect()[0][0])
+
+    def _note_columns(self) -> None:
+        self.folder.mark(_COLUMNS_NOTE, json.dumps(self.spark.table(self.full_name).dtypes))
 
     def _stored_columns(self) -> Columns:
-        if not self.folder.exists():
-            return []
-        try:
+        """The noted columns, or else the files'. Overwriting a whole table removes its note."""
+        if note := self.folder.note(_COLUMNS_NOTE):
+            return json.loads(note)
+        if self._has_data():
             return self.spark.read.option("mergeSchema", True).parquet(self.folder.path).dtypes
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return []
-            raise
-
-    def _find_partitions(self) -> None:
-        """A stream's file sink keeps a list of files of its own, and Spark reads that instead."""
-        entries = self.folder.names() if self.partition_by else []
-        if entries and "_spark_metadata" not in entries:
-            self.spark.catalog.recoverPartitions(self.full_name)
+        return []
+
+    def _has_data(self) -> bool:
+        return any(not name.startswith(("_", ".")) for name in self.folder.names())
 
 
 def _comments_in(definition: dict) -> Texts:

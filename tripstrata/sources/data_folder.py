@@ -69,6 +69,12 @@ def read_latest_updates(spark: SparkSession, data_dir: str, service: Service) ->
     return latest_deliveries(read_updates(spark, data_dir, service), "month_start")
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all deliveries of all services; `delivered_at` is null for the first ones."""
+    later = (read_updates(spark, data_dir, service) for service in SERVICES)
+    return union_all([read_trips(spark, data_dir), *later])
+
+
 def as_trips(declared: DataFrame, service: Service) -> DataFrame:
     """The common shape of rows that already have `file_month` and the declared fields."""
     return unify(declared.selectExpr("* EXCEPT (file_month)", *origin_tags(service)), service)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripstrata.months import MONTH
 from tripstrata.session import run_concurrently, shared_folder
@@ -47,10 +49,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
-    def mark(self, name: str) -> None:
-        """Leave an empty file of this name in the folder."""
+    def mark(self, name: str, note: str = "") -> None:
+        """Leave a small file of this name in the folder."""
         system, path = (self / name)._hadoop()
-        system.createNewFile(path)
+        with closing(system.create(path)) as stream:
+            stream.write(note.encode())
+
+    def note(self, name: str) -> str | None:
+        """The text of a file that `mark` left, or None if there is no such file."""
+        system, path = (self / name)._hadoop()
+        if not system.exists(path):
+            return None
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -73,14 +84,22 @@ def monthly_entries(
     }
 
 
-def read_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """Read Parquet paths as one DataFrame per distinct schema among them.
+def footer_schema(entry: Folder) -> StructType:
+    """The schema of a Parquet file, or of one of the files in a folder."""
+    return entry.spark.read.parquet(entry.path).schema
+
+
+def read_by_layout(
+    spark: SparkSession,
+    entries: Sequence[Folder],
+    schema_of: Callable[[Folder], StructType] = footer_schema,
+) -> list[DataFrame]:
+    """Read Parquet files or folders as one DataFrame per distinct schema among them.
 
     A single scan can't read files whose types disagree, and reads a column that one file lacks as
-    null without a word. Looking at one footer per path avoids both.
+    null without a word.
     """
-    schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
     layouts = defaultdict(list)
-    for path, schema in zip(paths, schemas):
-        layouts[schema].append(path)
+    for entry, schema in zip(entries, run_concurrently(spark, schema_of, entries)):
+        layouts[schema].append(entry.path)
     return [spark.read.schema(schema).parquet(*alike) for schema, alike in layouts.items()]

@@ -24,50 +24,63 @@ class Landing(ABC):
     path: str
 
     @abstractmethod
-    def landed(self, service: Service, months: Sequence[str] | None) -> list[DataFrame]:
-        """Everything that came for `months` (for all if None), with a `file_month` column.
+    def read(self, service: Service, months: Sequence[str] | None = None) -> list[DataFrame]:
+        """The current files of `months`, or of all, as they came and with a `file_month` column.
 
-        There is one DataFrame for each layout in which files came.
+        There is one DataFrame for each schema among them.
         """
 
-    def read(self, service: Service, months: Sequence[str] | None) -> list[DataFrame]:
-        """The landed rows that make up the current file of each month."""
-        return self.landed(service, months)
-
-    def months(self, service: Service, among: Sequence[str] | None = None) -> list[str]:
-        """The sorted months that have rows. Only this one column is read to find them."""
-        found = (rows.select("file_month").distinct() for rows in self.landed(service, among))
-        return sorted({row.file_month for months in found for row in months.collect()})
-
 
 class MonthlyFiles(Landing):
     """One Parquet file, or folder of files, per month: `<service>_tripdata_<month>.parquet`."""
 
-    def landed(self, service: Service, months: Sequence[str] | None) -> list[DataFrame]:
+    def read(self, service: Service, months: Sequence[str] | None = None) -> list[DataFrame]:
         folder = Folder(self.spark, str(self.path))
         if not folder.exists():
             raise FileNotFoundError(f"there is no landing folder {self.path}")
         files = monthly_entries(folder, f"{service.name}_tripdata_", ".parquet", months)
         file_month = F.regexp_extract("_metadata.file_path", rf".*_tripdata_({MONTH})\.parquet", 1)
-        layouts = read_by_layout(self.spark, [file.path for file in files.values()])
+        layouts = read_by_layout(self.spark, list(files.values()))
         return [rows.withColumn("file_month", file_month) for rows in layouts]
 
 
 class FirstDeliveries(Landing):
     """The `<service>_trips` tables of a data folder, in which each `file_month` is one file."""
 
-    def landed(self, service: Service, months: Sequence[str] | None) -> list[DataFrame]:
-        return [_of_months(read_table(self.spark, self.path, f"{service.name}_trips"), months)]
+    def read(self, service: Service, months: Sequence[str] | None = None) -> list[DataFrame]:
+        rows = read_table(self.spark, self.path, f"{service.name}_trips", as_declared=False)
+        return [_of_months(rows, months)]
 
 
 class LaterDeliveries(Landing):
     """The `<service>_updates` tables of a data folder. A month's file is its latest delivery."""
 
-    def landed(self, service: Service, months: Sequence[str] | None) -> list[DataFrame]:
-        return [_of_months(read_table(self.spark, self.path, f"{service.name}_updates"), months)]
+    def read(self, service: Service, months: Sequence[str] | None = None) -> list[DataFrame]:
+        rows = read_table(self.spark, self.path, f"{service.name}_updates")
+        return [latest_deliveries(_of_months(rows, months))]
+
+
+class NewestDeliveries(Landing):
+    """Both tables of a data folder. A month's first delivery counts unless there is a later one."""
+
+    def read(self, service: Service, months: Sequence[str] | None = None) -> list[DataFrame]:
+        (first,) = FirstDeliveries(self.spark, self.path).read(service, months)
+        later = LaterDeliveries(self.spark, self.path).read(service, months)
+        return [first.where(~F.col("file_month").isin(months_with_rows(later))), *later]
+
+
+LAYOUTS = {
+    "files": MonthlyFiles,
+    "trips": FirstDeliveries,
+    "updates": LaterDeliveries,
+    "newest": NewestDeliveries,
+}
+
 
-    def read(self, service: Service, months: Sequence[str] | None) -> list[DataFrame]:
-        return [latest_deliveries(rows) for rows in self.landed(service, months)]
+def months_with_rows(landed: Sequence[DataFrame]) -> list[str]:
+    """The sorted months among landed rows. Only that one column is read to find them."""
+    found = (rows.select("file_month").distinct().collect() for rows in landed)
+    return sorted({row.file_month for months in found for row in months})
 
 
 def _of_months(rows: DataFrame, months: Sequence[str] | None) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripstrata.operators.conform import require_times
-from tripstrata.operators.unify import union_all
-from tripstrata.services import Service
+from tripstrata.operators.unify import unify, union_all
+from tripstrata.services import Service, resolve_services
 from tripstrata.sources.catalog import Database, Table
-from tripstrata.sources.files import Folder, monthly_entries, read_by_layout
+from tripstrata.sources.files import Folder, footer_schema, monthly_entries, read_by_layout
 
 _COMPLETE = "_SUCCESS"
-_FOLDER_NAME = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+
+# SQL for the name of the raw folder from which a row is being read.
+FOLDER_NAME = "substring_index(substring_index(input_file_name(), '/', -2), '/', 1)"
 
 
 @dataclass(frozen=True)
@@ -45,29 +49,43 @@ class RawLayer:
         name = f"raw_write_{uuid.uuid4().hex}"
         table = Table(self.work_database, name, ["file_month"], location=self.folder / "_staging")
         try:
-            table.create(rows.dtypes)
+            table.register(rows.dtypes)
             table.place_partitions(folders)
             table.overwrite(rows)
         finally:
             table.detach()
+        note = json.dumps({"schema": rows.drop("file_month").schema.jsonValue()})
         for folder in folders.values():
-            folder.mark(_COMPLETE)
+            folder.mark(_COMPLETE, note)
 
     def read(self, service: Service, months: Sequence[str] | None = None) -> DataFrame:
-        """The service's stored rows of `months`, or of all, with the name of their `folder`.
+        """The service's stored rows of `months`, or of all.
 
         A folder whose write never finished is an error, and so is one without the time columns.
         """
         spark = self.folder.spark
-        folders = self.month_folders(service, months).values()
-        unfinished = [folder.path for folder in folders if not (folder / _COMPLETE).exists()]
-        if unfinished:
-            raise RuntimeError(f"extract these half-written folders again: {', '.join(unfinished)}")
-        layouts = read_by_layout(spark, [folder.path for folder in folders])
+        folders = list(self.month_folders(service, months).values())
+        layouts = read_by_layout(spark, folders, _written_schema)
         if not layouts:
-            tags = {"service": "string", "month_start": "date", "folder": "string"}
+            tags = {"service": "string", "month_start": "date"}
             fields = {**service.fields, **tags}.items()
             return spark.range(0).select(*(F.lit(None).cast(t).alias(name) for name, t in fields))
         for rows in layouts:
             require_times(rows, service)
-        return union_all(rows.selectExpr("*", f"{_FOLDER_NAME} AS folder") for rows in layouts)
+        return union_all(layouts)
+
+    def read_trips(
+        self, services: Iterable[str | Service], months: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The stored rows of the services in the common shape. No other folder is opened."""
+        fleets = resolve_services(services)
+        return union_all(unify(self.read(service, months), service) for service in fleets)
+
+
+def _written_schema(folder: Folder) -> StructType:
+    """The schema that the extract noted, which saves a Spark job per month, or else the files'."""
+    note = folder.note(_COMPLETE)
+    if note is None:
+        raise RuntimeError(f"extract this half-written folder again: {folder.path}")
+    noted = json.loads(note or "{}").get("schema")
+    return StructType.fromJson(noted) if noted else footer_schema(folder)

@@ -42,6 +42,29 @@ reloaded AS (
     UNION ALL BY NAME
     SELECT * FROM latest_kept
 ),
+-- The later green deliveries, with null for each text cell that can't be read.
+later_green AS (
+    SELECT 'green' AS service, CAST(file_month || '-01' AS DATE) AS month_start, delivered_at,
+           vendorid AS vendor_id, times[1] AS pickup_ts, times[2] AS dropoff_ts,
+           numbers[1] AS passenger_count, numbers[2] AS total_amount
+    FROM (
+        SELECT *,
+               [CASE WHEN regexp_full_match(cell, ' *[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2} *')
+                          AND cell NOT LIKE '%0000-%' THEN TRY_CAST(trim(cell) AS TIMESTAMP) END
+                FOR cell IN [lpep_pickup_datetime, lpep_dropoff_datetime]] AS times,
+               [CASE WHEN regexp_full_match(cell, ' *-?[0-9]+([.][0-9]+)? *') THEN TRY_CAST(cell AS DOUBLE) END
+                FOR cell IN [passenger_count, total_amount]] AS numbers
+        FROM green_updates
+    )
+),
+-- The rows of all deliveries of both services. A first delivery has no delivered_at.
+deliveries AS (
+    SELECT service, month_start, delivered_at, vendor_id, pickup_ts, dropoff_ts, passenger_count, total_amount,
+           coalesce(passenger_count > 0 AND total_amount > 0 AND pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL,
+                    false) AS is_kept,
+           delivered_at IS NOT DISTINCT FROM max(delivered_at) OVER (PARTITION BY service, month_start) AS is_newest
+    FROM (FROM trips UNION ALL BY NAME FROM later UNION ALL BY NAME FROM later_green)
+),
 -- Load requests with the first and last month of their range, null for an invalid date.
 ranges AS (
     SELECT request_id, services, months[1] AS first_month, months[2] AS last_month

@@ -23,22 +23,23 @@ def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that appear in the folder `path`, or of that single file."""
-    parent, slash, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", str(path).rstrip("/")).rpartition("/")
+    escaped = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", str(path).rstrip("/"))
+    parent, slash, name = escaped.rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # Spark streams a single file only if a pattern names it.
-    pattern = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def arriving_trips(
     spark: SparkSession, paths: Mapping[Service, str], batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """One stream of trips from each service's files, which hold `file_month` and its fields."""
-    return union_all(
-        as_trips(
-            arriving_files(spark, path, f"file_month string, {service.schema}", batch_bytes), service
-        )
-        for service, path in paths.items()
-    )
+
+    def of_service(service: Service) -> DataFrame:
+        schema = f"file_month string, {service.schema}"
+        return as_trips(arriving_files(spark, paths[service], schema, batch_bytes), service)
+
+    return union_all(map(of_service, paths))
 
 
 def catch_up(lake: Lake, table: Table, writer: DataStreamWriter) -> Table:

@@ -50,7 +50,9 @@ def apply_batch(table: Table, batch: DataFrame, batch_id: int) -> None:
 
 def _plan(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
     """For each month of the batch: its latest `delivered_at` there, and the `action` to take."""
-    arrived = checkpoint(batch.groupBy("month_start").agg(F.max("delivered_at").alias("delivered_at")))
+    arrived = checkpoint(
+        batch.groupBy("month_start").agg(F.max("delivered_at").alias("delivered_at"))
+    )
     stored = (
         table.read_partitions_of(arrived)
         .groupBy("month_start")

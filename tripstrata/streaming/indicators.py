@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import hour_of, month_of
+from tripstrata.functions.clock import month_of, period_start
 from tripstrata.operators.indicators import published
 from tripstrata.operators.quality import keep_valid
 from tripstrata.operators.zones import with_zone
@@ -35,7 +35,7 @@ def follow_hourly_passengers(lake: Lake, trips: DataFrame) -> Table:
     """Keep trips and mean passengers per clock hour in `live_hourly_passengers`."""
     hours = (
         keep_valid(trips)
-        .groupBy(hour_of("pickup_ts").alias("hour_start"))
+        .groupBy(period_start("pickup_ts", "1 hour").alias("hour_start"))
         .agg(F.count("*").alias("trips"), F.avg("passenger_count").alias("mean_passengers"))
     )
     return _follow(lake, "live_hourly_passengers", hours, "hour_start")

@@ -1,4 +1,8 @@
-"""The streams, run over the tables of a data folder into a scratch lake and read back from it."""
+"""The streams, run over the tables of a data folder. Each returns its table as read back.
+
+Given a `lake`, a stream goes on from the progress stored there. Without one it starts from nothing
+in a scratch lake.
+"""
 
 from __future__ import annotations
 
@@ -12,41 +16,50 @@ from tripstrata.streaming import deliveries, indicators, trips
 from tripstrata.streaming.arrivals import arriving_files, arriving_trips
 
 
-def stream_refine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refine_trips(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Refine trips as their files arrive, each exactly once."""
-    return trips.refine_arrivals(Lake.scratch(spark), _trip_stream(spark, data_dir)).read()
+    lake, arrivals = lake or Lake.scratch(spark), _trip_stream(spark, data_dir)
+    return trips.refine_arrivals(lake, arrivals).read()
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Pass each trip on once, however long after it a copy arrives."""
-    table = trips.pass_each_trip_once(Lake.scratch(spark), _trip_stream(spark, data_dir))
-    return table.read().select(*trips.TRIP_IDENTITY)
+    lake, arrivals = lake or Lake.scratch(spark), _trip_stream(spark, data_dir)
+    return trips.pass_each_trip_once(lake, arrivals).read().select(*trips.TRIP_IDENTITY)
 
 
-def stream_monthly_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_mean_amount(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Keep the monthly mean amount current as trips arrive."""
-    lake, arrivals = Lake.scratch(spark), _trip_stream(spark, data_dir)
+    lake, arrivals = lake or Lake.scratch(spark), _trip_stream(spark, data_dir)
     return indicators.follow_monthly_mean_amount(lake, arrivals).read().drop("year")
 
 
-def stream_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_passengers(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Follow trips and mean passengers for every clock hour as trips arrive."""
-    lake, arrivals = Lake.scratch(spark), _trip_stream(spark, data_dir)
+    lake, arrivals = lake or Lake.scratch(spark), _trip_stream(spark, data_dir)
     return indicators.follow_hourly_passengers(lake, arrivals).read().drop("year")
 
 
-def stream_district_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_district_demand(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Follow each district's pickups and revenue over the last hour, every quarter hour."""
-    lake, arrivals = Lake.scratch(spark), _trip_stream(spark, data_dir)
+    lake, arrivals = lake or Lake.scratch(spark), _trip_stream(spark, data_dir)
     zones = read_table(spark, data_dir, "taxi_zones")
     return indicators.follow_district_demand(lake, arrivals, zones).read().drop("year")
 
 
-def stream_apply_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_deliveries(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Keep each yellow month at its newest delivery, and summarise what is stored."""
     schema = read_table(spark, data_dir, "yellow_updates").schema
     arrivals = arriving_files(spark, table_path(data_dir, "yellow_updates"), schema)
-    table = deliveries.apply_deliveries(Lake.scratch(spark), arrivals, YELLOW)
+    table = deliveries.apply_deliveries(lake or Lake.scratch(spark), arrivals, YELLOW)
     return (
         table.read()
         .groupBy("month_start", "delivered_at")

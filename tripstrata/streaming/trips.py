@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_of
 from tripstrata.operators.joins import same_values, sized_for_join
@@ -41,14 +42,16 @@ def pass_each_trip_once(lake: Lake, trips: DataFrame) -> Table:
     table = Table(lake.refined, "distinct_trips", ["pickup_month"])
     kept = keep_valid(trips).select(*TRIP_IDENTITY, month_of("pickup_ts").alias("pickup_month"))
     table.create(kept.dtypes)
-    return catch_up(lake, table, kept.writeStream.foreachBatch(lambda b, _: append_unseen(table, b)))
+    sink = kept.writeStream.foreachBatch(lambda batch, _: append_unseen(table, batch))
+    return catch_up(lake, table, sink)
 
 
 def append_unseen(table: Table, batch: DataFrame) -> None:
     """Append each distinct row of `batch` that the table lacks; null equals null.
 
     The stored rows are first narrowed to those in the batch. For a small batch that is a broadcast
-    filter on the scan, and the far larger table isn't shuffled.
+    filter on the scan, and the far larger table isn't shuffled. The new rows are cut into equal
+    stretches of time, so a task writes to few months and a large month is shared by many tasks.
     """
     unseen = batch.distinct()
     if table.partitions():
@@ -57,4 +60,4 @@ def append_unseen(table: Table, batch: DataFrame) -> None:
         stored = table.read_partitions_of(arrived).alias("stored")
         seen = stored.join(sized_for_join(arrived, arrived.count()), is_same, "left_semi")
         unseen = arrived.join(seen, is_same, "left_anti")
-    table.append(unseen.hint("rebalance", *table.partition_by))
+    table.append(unseen.repartitionByRange("pickup_ts", F.xxhash64(*batch.columns)))
