@@ -12,7 +12,6 @@ from tripstrata.models.demand import forecast_demand
 from tripstrata.models.passengers import with_expected_passengers
 from tripstrata.models.rhythms import cluster_zones
 from tripstrata.models.trip_estimates import fit_trip_estimator
-from tripstrata.months import first_day
 from tripstrata.operators.unify import FILE, ROUTE, TRIP_KEY
 from tripstrata.sources.data_folder import read_kept_trips, read_table, read_trips
 
@@ -23,11 +22,11 @@ FORECAST_MONTH = "2023-06"
 
 def predict_trip_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the trips of the later files by what was learnt from the earlier ones."""
-    kept = read_kept_trips(spark, data_dir)
+    earlier, later = _earlier_and_later(spark, data_dir)
     estimator = fit_trip_estimator(
-        kept, F.col("total_amount"), FIRST_HELD_OUT_MONTH, uses_rate_code=True
+        earlier, F.col("total_amount"), FIRST_HELD_OUT_MONTH, uses_rate_code=True
     )
-    return estimator.estimate(_held_out(kept), "predicted_amount").select(
+    return estimator.estimate(later, "predicted_amount").select(
         "service", "pickup_ts", *ROUTE, "total_amount", "predicted_amount"
     )
 
@@ -36,9 +35,9 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long the trips of the later files take; impossible durations are left out."""
     seconds = seconds_between("pickup_ts", "dropoff_ts")
     is_possible = F.expr("dropoff_ts > pickup_ts") & (seconds <= LONGEST_TRIP_SECONDS)
-    timed = read_kept_trips(spark, data_dir).where(is_possible)
-    estimator = fit_trip_estimator(timed, seconds, FIRST_HELD_OUT_MONTH)
-    return estimator.estimate(_held_out(timed), "predicted_seconds").select(
+    earlier, later = (trips.where(is_possible) for trips in _earlier_and_later(spark, data_dir))
+    estimator = fit_trip_estimator(earlier, seconds, FIRST_HELD_OUT_MONTH)
+    return estimator.estimate(later, "predicted_seconds").select(
         "service", "pickup_ts", "dropoff_ts", *ROUTE, "predicted_seconds"
     )
 
@@ -73,5 +72,8 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _held_out(trips: DataFrame) -> DataFrame:
-    return trips.where(F.col("month_start") >= first_day(FIRST_HELD_OUT_MONTH))
+def _earlier_and_later(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        read_kept_trips(spark, data_dir, f"file_month < '{FIRST_HELD_OUT_MONTH}'"),
+        read_kept_trips(spark, data_dir, f"file_month >= '{FIRST_HELD_OUT_MONTH}'"),
+    )

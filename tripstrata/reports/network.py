@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import weighted_sum
-from tripstrata.operators.joins import sized_for_join
+from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.moments import sums_of_products
 from tripstrata.operators.ordered import lower_median, rank_values
-from tripstrata.operators.unify import ROUTE, union_all
+from tripstrata.operators.unify import ROUTE
 from tripstrata.session import checkpoint
 
-# Steps of the ranking between two checkpoints.
+# Steps of the ranking, and links added to the chains, between two checkpoints.
 _STEPS = 10
+_LINKS_AT_ONCE = 5
 
 
 def flow_rank(kept: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -101,8 +102,8 @@ def travel_times(kept: DataFrame, min_trips: int = 3) -> DataFrame:
     """The least `travel_seconds` between any two zones that a chain of links joins.
 
     A link is a route with at least `min_trips` trips of positive duration, and takes their exact
-    median in whole seconds (`direct_seconds`). Each iteration extends by one link only the chains
-    that the iteration before has found or shortened.
+    median in whole seconds (`direct_seconds`). The chains are partitioned by the zone they start
+    from. As long as the links are few enough to broadcast, extending them needs no shuffle.
     """
     pair = ["from_zone", "to_zone"]
     durations = kept.selectExpr(
@@ -116,24 +117,35 @@ def travel_times(kept: DataFrame, min_trips: int = 3) -> DataFrame:
         .groupBy(*pair)
         .agg(lower_median("seconds").alias("direct_seconds"))
     )
-    links = sized_for_join(direct.toDF("to_zone", "next_zone", "link_seconds"), direct.count())
-    best = direct.selectExpr("*", "direct_seconds AS travel_seconds", "true AS is_new")
-    while not best.where("is_new").isEmpty():
-        extended = (
-            best.where("is_new")
-            .join(links, "to_zone")
-            .where("from_zone != next_zone")
-            .selectExpr(
-                "from_zone", "next_zone AS to_zone", "travel_seconds + link_seconds AS offer"
-            )
+    # A link of no length from every zone to itself carries a chain into the next step's result.
+    with_loops = """
+        stack(2, from_zone, to_zone, direct_seconds,
+                 to_zone, to_zone, 0L) AS (via, next_zone, link_seconds)
+    """
+    links = as_lookup(direct.selectExpr(with_loops).distinct())
+    chains = direct.selectExpr(*pair, "direct_seconds AS travel_seconds", "true AS is_new")
+    while not chains.where("is_new").isEmpty():
+        chains = chains.repartition(kept.sparkSession.sparkContext.defaultParallelism, "from_zone")
+        for _ in range(_LINKS_AT_ONCE):
+            chains = _extend(chains, links)
+        chains = checkpoint(chains)
+    return chains.where("from_zone != to_zone").drop("is_new").join(direct, pair, "left")
+
+
+def _extend(chains: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a link to each chain that `is_new`, and keep the quickest chain between any two zones."""
+    known = "min(seconds) FILTER (WHERE is_known)"
+    return (
+        chains.join(links, F.expr("IF(is_new, to_zone, NULL) = via"), "left")
+        .selectExpr(
+            "from_zone",
+            "coalesce(next_zone, to_zone) AS to_zone",
+            "travel_seconds + zeroifnull(link_seconds) AS seconds",
+            "zeroifnull(link_seconds) = 0 AS is_known",
         )
-        best = checkpoint(
-            union_all([best, extended])
-            .groupBy(*pair)
-            .agg(
-                F.expr("least(min(travel_seconds), min(offer)) AS travel_seconds"),
-                F.expr("min(direct_seconds) AS direct_seconds"),
-                F.expr("min(travel_seconds) IS NULL OR min(offer) < min(travel_seconds) AS is_new"),
-            )
+        .groupBy("from_zone", "to_zone")
+        .agg(
+            F.expr("min(seconds) AS travel_seconds"),
+            F.expr(f"min(seconds) IS DISTINCT FROM {known} AS is_new"),
         )
-    return best.select(*pair, "travel_seconds", "direct_seconds")
+    )

@@ -53,9 +53,12 @@ def read_trips(
     return nan_as_null(_first_deliveries(spark, data_dir, services))
 
 
-def read_kept_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that pass the quality filter. It comes first here, so that it reaches the scan."""
-    return nan_as_null(keep_valid(_first_deliveries(spark, data_dir, SERVICES)))
+def read_kept_trips(spark: SparkSession, data_dir: str, files: str = "true") -> DataFrame:
+    """The trips that pass the quality filter, of the files that meet a condition on `file_month`.
+
+    Both filters come before any conversion, so that they reach the scan.
+    """
+    return nan_as_null(keep_valid(_first_deliveries(spark, data_dir, SERVICES, files)))
 
 
 def read_updates(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
@@ -80,8 +83,10 @@ def as_trips(declared: DataFrame, service: Service) -> DataFrame:
     return unify(declared.selectExpr("* EXCEPT (file_month)", *origin_tags(service)), service)
 
 
-def _first_deliveries(spark: SparkSession, data_dir: str, services: Sequence[Service]) -> DataFrame:
+def _first_deliveries(
+    spark: SparkSession, data_dir: str, services: Sequence[Service], files: str = "true"
+) -> DataFrame:
     return union_all(
-        as_trips(read_table(spark, data_dir, f"{service.name}_trips"), service)
+        as_trips(read_table(spark, data_dir, f"{service.name}_trips").where(files), service)
         for service in services
     )
