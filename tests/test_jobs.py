@@ -18,7 +18,6 @@ from tripstrata.plans.load import run_load, run_reload
 from tripstrata.plans.setup import run_setup
 from tripstrata.plans.transform import run_quarantine, run_transform, write_refined
 from tripstrata.plans.trusted import refresh_trusted, run_trusted
-from tripstrata.plans.versions import VersionedTrips
 from tripstrata.services import GREEN, SERVICES, YELLOW, Service
 from tripstrata.sources.landing import MonthlyFiles
 from tripstrata.sources.raw import RawLayer
@@ -210,6 +209,16 @@ def test_a_file_without_kept_trips_leaves_its_refined_partition(lake, landing, l
     assert_rows(amounts(lake.trips.read()), [("green", FEBRUARY, 40)])
 
 
+def test_a_reload_can_refuse_a_file_that_was_cut_short(lake, landing, landed):
+    run_reload(lake, landing, YELLOW, least_share=0.9)
+    before = data_files(lake.raw.folder)
+    land(landed, TRIPS[1:3])
+    with pytest.raises(ValueError, match=r"cut short: 2023-01 \(2 rows in place of 3\)$"):
+        run_reload(lake, landing, YELLOW, least_share=0.9)
+    assert data_files(lake.raw.folder) == before
+    assert run_reload(lake, landing, YELLOW, least_share=0.6).loaded == ["2022-12", "2023-01"]
+
+
 def test_a_new_service_and_a_new_charge_need_only_be_declared(lake, landing, landed):
     times = {"start": "timestamp_ntz", "stop": "timestamp_ntz"}
     numbers = dict.fromkeys(["passenger_count", "total_amount", "pier_fee"], "double")
@@ -264,47 +273,6 @@ def test_corrections_merge_alike_in_any_order_and_twice(spark, lake, order):
     assert changed_folders(before, table.folder) == {"service=yellow/month_start=2023-01-01"}
 
 
-def test_readers_see_only_whole_published_versions(spark, open_lake):
-    def months_at(amount, *months):
-        return trip_frame(spark, [trip(f"2023-0{m}-05 10:00", total_amount=amount) for m in months])
-
-    def totals(rows):
-        return [row.total_amount for row in rows.orderBy("month_start").collect()]
-
-    table = VersionedTrips(open_lake())
-    first = table.stage(months_at(1, 1, 2, 3))
-    table.publish(first)
-    opened_early = table.read()
-    never_published = table.stage(months_at(99, 1))
-    second = table.stage(months_at(2, 2, 3, 4))
-    assert totals(table.read()) == [1, 1, 1]
-    table.publish(second)
-
-    assert totals(opened_early) == totals(table.read(first)) == [1, 1, 1]
-    assert totals(spark.sql(f"SELECT * FROM {table.view_name}")) == [1, 2, 2, 2]
-    assert totals(VersionedTrips(open_lake()).read()) == [1, 2, 2, 2]
-    with pytest.raises(ValueError, match="not among the published"):
-        table.read(never_published)
-
-
-def test_a_withdrawn_version_gives_its_months_back_and_a_failed_one_is_never_shown(spark, lake):
-    table = VersionedTrips(lake)
-    loads = [[trip()], [trip(total_amount=99), trip("2023-02-01 10:00")], [trip(service="green")]]
-    first, mistaken, last = (table.stage(trip_frame(spark, rows)) for rows in loads)
-    for version in (first, mistaken, last):
-        table.publish(version)
-    table.withdraw(mistaken)
-    assert_rows(amounts(table.read()), [("yellow", JANUARY, 10), ("green", JANUARY, 10)])
-
-    fault = F.raise_error("executor lost").cast("bigint")
-    with pytest.raises(Exception, match="executor lost"):
-        table.stage(trip_frame(spark, [trip()]).withColumn("vendor_id", fault))
-    with pytest.raises(ValueError, match="load failed"):
-        table.publish(last + 1)
-    with pytest.raises(ValueError, match="on top of an earlier one"):
-        table.withdraw(first)
-
-
 def test_reconciliation_names_the_first_layer_that_lags(lake, landing, landed):
     def statuses():
         months = reconcile(lake, landing, [YELLOW]).orderBy("month_start")

@@ -14,8 +14,9 @@ from tripstrata.models.anomalies import with_anomaly_scores
 from tripstrata.models.demand import forecast_demand
 from tripstrata.models.passengers import with_expected_passengers
 from tripstrata.models.rhythms import cluster_zones
-from tripstrata.models.trip_estimates import fit_trip_estimator
+from tripstrata.models.trip_estimates import TripEstimator, fit_trip_estimator
 from tripstrata.sources.data_folder import read_kept_trips, read_trips
+from tripstrata.sources.files import Folder
 
 
 @pytest.fixture(scope="module", params=["small_data", "medium_data"])
@@ -168,6 +169,14 @@ def test_a_trip_without_a_usable_distance_is_priced_by_its_route(spark):
         assert row.fare == pytest.approx(3 + 2.5 * 7, rel=0.1)
 
 
+def test_a_stored_estimator_gives_the_same_estimates(spark, tmp_path):
+    trips, folder = trip_frame(spark, ordinary_trips(300)), Folder(spark, str(tmp_path / "model"))
+    fitted = fit_trip_estimator(trips, F.col("total_amount"), "2023-05", uses_rate_code=True)
+    fitted.save(folder)
+    loaded = TripEstimator.load(folder)
+    assert_rows(loaded.estimate(trips, "amount"), fitted.estimate(trips, "amount").collect())
+
+
 def test_estimates_exist_even_with_nothing_to_learn_from(spark):
     trips = trip_frame(spark, [trip("2023-06-01 10:00")])
     estimator = fit_trip_estimator(trips, F.col("total_amount"), "2023-05")

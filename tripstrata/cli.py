@@ -98,7 +98,7 @@ def _reload(spark: SparkSession, args: Arguments) -> None:
     """Replace months that were delivered again, and refresh the indicators."""
     lake = _lake(spark, args)
     for service in args.services:
-        run_reload(lake, _landing(spark, args), service, args.months)
+        run_reload(lake, _landing(spark, args), service, args.months, args.least_share)
     refresh_trusted(lake)
 
 
@@ -176,7 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     trusted.add_argument("--incremental", action="store_true", help="read changed partitions only")
     load = command("load", _load, "lake", "landing", "dates", "services")
     load.add_argument("--run-id", help="a restart under the same id skips the finished tasks")
-    command("reload", _reload, "lake", "landing", "services", "months")
+    reload = command("reload", _reload, "lake", "landing", "services", "months")
+    reload.add_argument(
+        "--least-share", type=float, default=0, help="of the stored rows that a new file must reach"
+    )
     command("reconcile", _reconcile, "lake", "landing", "services", "output")
     command("compact", _compact, "lake", "output")
 

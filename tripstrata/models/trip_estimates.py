@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tripstrata.models.linear import LinearModel, constant_model, daily_waves, fit_linear
 from tripstrata.months import first_day
-from tripstrata.operators.joins import as_lookup
+from tripstrata.operators.joins import as_lookup, sized_for_join
 from tripstrata.operators.unify import ROUTE
 from tripstrata.services import SERVICE_NAMES
 from tripstrata.session import checkpoint
+from tripstrata.sources.files import Folder
 
 # A distance outside this range is a meter fault, and the route's usual distance takes its place.
 _HAS_DISTANCE = "trip_distance BETWEEN 0.05 AND 200"
@@ -35,6 +37,7 @@ _TRIPS_OF_A_FULL_CELL = 500
 _ROUTE_DOUBT = 10
 
 _DAYS_PER_MONTH = 30.4
+_NUMBERS_FILE = "estimator.json"
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,27 @@ class TripEstimator:
             )
         )
 
+    def save(self, folder: Folder) -> None:
+        """Store the estimator in a new folder, so that later jobs can use it without learning."""
+        self.routes.write.parquet((folder / "routes").path)
+        numbers = {
+            "curve": self.curve.coefficients,
+            "usual_log_miles": self.usual_log_miles,
+            "uses_rate_code": self.uses_rate_code,
+        }
+        folder.mark(_NUMBERS_FILE, json.dumps(numbers, indent=2))
+
+    @classmethod
+    def load(cls, folder: Folder) -> TripEstimator:
+        """The estimator that `save` stored in the folder."""
+        note = folder.note(_NUMBERS_FILE)
+        if note is None:
+            raise FileNotFoundError(f"no estimator is stored at {folder.path}")
+        numbers = json.loads(note)
+        routes = folder.spark.read.parquet((folder / "routes").path)
+        curve = LinearModel(numbers.pop("curve"))
+        return cls(curve, sized_for_join(routes, routes.count()), **numbers)
+
 
 def fit_trip_estimator(
     trips: DataFrame, target: Column, before_month: str, uses_rate_code: bool = False

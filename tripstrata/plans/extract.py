@@ -15,7 +15,7 @@ from tripstrata.operators.unify import union_all
 from tripstrata.services import Service, resolve_services
 from tripstrata.session import run_concurrently
 from tripstrata.sources.lake import Lake
-from tripstrata.sources.landing import Landing, months_with_rows
+from tripstrata.sources.landing import Landing, rows_by_month
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def _extract_service(
     lake: Lake, landing: Landing, service: Service, months: Sequence[str] | None
 ) -> Extracted:
     landed = landing.read(service, months)
-    loaded = months_with_rows(landed)
+    loaded = list(rows_by_month(landed))
     missing = [month for month in months or () if month not in loaded]
     if missing:
         logger.warning("no %s file for %s", service.name, ", ".join(missing))

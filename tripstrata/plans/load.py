@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from urllib.parse import quote
 
+from tripstrata.functions.clock import month_label
 from tripstrata.months import month_range
 from tripstrata.plans.extract import Extracted, extract_months
 from tripstrata.plans.setup import run_setup
@@ -14,7 +15,7 @@ from tripstrata.plans.transform import run_transform
 from tripstrata.plans.trusted import refresh_trusted
 from tripstrata.services import Service, resolve_services
 from tripstrata.sources.lake import Lake
-from tripstrata.sources.landing import Landing
+from tripstrata.sources.landing import Landing, rows_by_month
 
 logger = logging.getLogger(__name__)
 
@@ -59,14 +60,36 @@ def run_load(
 
 
 def run_reload(
-    lake: Lake, landing: Landing, service: str | Service, months: Sequence[str] | None = None
+    lake: Lake,
+    landing: Landing,
+    service: str | Service,
+    months: Sequence[str] | None = None,
+    least_share: float = 0,
 ) -> Extracted:
     """Replace the raw folders and refined partitions of months that came again or late.
 
     Without `months`, every month in `landing` is taken. No file of another month or service is
-    read or written. Follow it with `refresh_trusted` to bring the indicators up to date.
+    read or written. If a file has less than `least_share` of the rows that it would replace, it is
+    taken to be cut short and nothing is written. Follow the reload with `refresh_trusted`.
     """
-    (extracted,) = extract_months(lake, landing, [service], months)
+    (fleet,) = resolve_services([service])
+    if least_share:
+        _refuse_short_files(lake, landing, fleet, months, least_share)
+    (extracted,) = extract_months(lake, landing, [fleet], months)
     if extracted.loaded:
-        run_transform(lake, [service], extracted.loaded)
+        run_transform(lake, [fleet], extracted.loaded)
     return extracted
+
+
+def _refuse_short_files(
+    lake: Lake, landing: Landing, service: Service, months: Sequence[str] | None, least_share: float
+) -> None:
+    arrived = rows_by_month(landing.read(service, months))
+    stored = lake.raw.read(service, list(arrived)).groupBy(month_label("month_start")).count()
+    short = [
+        f"{month} ({arrived[month]} rows in place of {rows})"
+        for month, rows in sorted(stored.collect())
+        if arrived[month] < least_share * rows
+    ]
+    if short:
+        raise ValueError(f"{service.name} files seem to be cut short: {', '.join(short)}")

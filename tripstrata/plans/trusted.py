@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import month_of
 from tripstrata.operators import indicators
 from tripstrata.operators.unify import FILE
-from tripstrata.session import run_concurrently
+from tripstrata.session import checkpoint, run_concurrently
 from tripstrata.sources.catalog import Table
 from tripstrata.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
-_PARTITION = "concat_ws('/', service, month_start)"
+_STAMPED = [*FILE, "stamp"]
 
 
 def run_trusted(lake: Lake) -> None:
@@ -37,23 +37,17 @@ def refresh_trusted(lake: Lake) -> list[str]:
     stamp of the files they were taken from. A partition is read again if its stamp differs,
     whichever job changed it. Returns the partitions read, as `<service>/<month_start>`.
     """
-    refined = lake.trips.read()
     totals = Table(lake.trusted, "partition_totals", FILE)
-    stamps = _file_stamps(lake.trips)
-    if not stamps:
-        run_trusted(lake)
-        return []
-    counted = {}
+    stamps = checkpoint(_file_stamps(lake.trips))
+    changed = stamps
     if totals.attach():
-        counted = dict(totals.read().selectExpr(_PARTITION, "stamp").distinct().collect())
-    changed = sorted(name for name, stamp in stamps.items() if counted.get(name) != stamp)
-    entries = ", ".join(f"'{name}', {stamp}L" for name, stamp in stamps.items())
-    current_stamp = F.expr(f"try_element_at(map({entries}), {_PARTITION})")
-
-    if changed:
-        recounted = _totals(refined.where(F.expr(_PARTITION).isin(changed)))
-        totals.overwrite(recounted.withColumn("stamp", current_stamp).hint("rebalance", *FILE))
-    current = totals.read().where(F.col("stamp") == current_stamp)
+        changed = checkpoint(stamps.join(totals.read(), _STAMPED, "left_anti"))
+    lake.spark.catalog.refreshTable(lake.trips.full_name)
+    partitions = lake.trips.partitions_of(changed)
+    recounted = _totals(lake.trips.read_partitions(partitions))
+    totals.overwrite(recounted.join(F.broadcast(changed), list(FILE)).hint("rebalance", *FILE))
+
+    current = totals.read().join(F.broadcast(stamps), _STAMPED, "left_semi")
     monthly = current.groupBy(F.col("pickup_month").alias("month_start"), "service").agg(
         indicators.published(F.expr("sum(amount) / sum(trips)")).alias("mean_amount")
     )
@@ -61,7 +55,7 @@ def refresh_trusted(lake: Lake) -> list[str]:
         indicators.published(F.expr("sum(passengers) / sum(trips)")).alias("mean_passengers")
     )
     _publish(lake, monthly, hourly)
-    return changed
+    return partitions
 
 
 def _totals(refined: DataFrame) -> DataFrame:
@@ -72,10 +66,9 @@ def _totals(refined: DataFrame) -> DataFrame:
     )
 
 
-def _file_stamps(trips: Table) -> dict[str, int]:
-    """A hash of each partition's file names and sizes. Every write names its files anew."""
-    stamp = F.expr("bit_xor(xxhash64(path, length))")
-    return dict(trips.files().groupBy(F.expr(_PARTITION)).agg(stamp).collect())
+def _file_stamps(trips: Table) -> DataFrame:
+    """One row per service and month, with a hash of its files. Every write names its files anew."""
+    return trips.files().groupBy(*FILE).agg(F.expr("bit_xor(xxhash64(path, length)) AS stamp"))
 
 
 def _publish(lake: Lake, monthly: DataFrame, hourly: DataFrame) -> None:

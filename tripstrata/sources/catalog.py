@@ -92,17 +92,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, read through the catalog by its three-part name."""
-        self.attach()
+        if not self.attach():
+            raise FileNotFoundError(f"no job has written a table at {self.folder.path} yet")
         return self.spark.table(self.full_name)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions into which `rows` would be written.
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which `rows` would be written, each as its values joined by "/"."""
+        names = rows.select(F.concat_ws("/", *self.partition_by)).distinct()
+        return sorted(name for (name,) in names.collect())
 
-        One name per partition is collected, so that the others are pruned before the scan starts.
-        """
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = [row[0] for row in rows.select(partition).distinct().collect()]
-        return self.read().where(partition.isin(touched))
+    def read_partitions(self, names: Sequence[str]) -> DataFrame:
+        """The rows of these partitions. The others are pruned before the scan starts."""
+        return self.read().where(F.concat_ws("/", *self.partition_by).isin(*names))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions into which `rows` would be written."""
+        return self.read_partitions(self.partitions_of(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, or everything if there are no partitions.
@@ -141,6 +146,7 @@ class Table:
         it off in the middle of a job, and the job would then wipe the whole table.
         """
         self.database.create()
+        self.folder.create()
         comments = self._wanted_comments(columns)
         fields, texts = [], {"table": comments.get(None, ""), "path": self.folder.path}
         for index, (name, kind) in enumerate(columns):

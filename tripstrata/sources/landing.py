@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ class NewestDeliveries(Landing):
     def read(self, service: Service, months: Sequence[str] | None = None) -> list[DataFrame]:
         (first,) = FirstDeliveries(self.spark, self.path).read(service, months)
         later = LaterDeliveries(self.spark, self.path).read(service, months)
-        return [first.where(~F.col("file_month").isin(months_with_rows(later))), *later]
+        return [first.where(~F.col("file_month").isin(*rows_by_month(later))), *later]
 
 
 LAYOUTS = {
@@ -77,10 +78,10 @@ LAYOUTS = {
 }
 
 
-def months_with_rows(landed: Sequence[DataFrame]) -> list[str]:
-    """The sorted months among landed rows. Only that one column is read to find them."""
-    found = (rows.select("file_month").distinct().collect() for rows in landed)
-    return sorted({row.file_month for months in found for row in months})
+def rows_by_month(landed: Sequence[DataFrame]) -> dict[str, int]:
+    """How many landed rows each month has, in order of months. Only that one column is read."""
+    counts = (rows.groupBy("file_month").count().collect() for rows in landed)
+    return dict(sorted(chain.from_iterable(counts)))
 
 
 def _of_months(rows: DataFrame, months: Sequence[str] | None) -> DataFrame:
