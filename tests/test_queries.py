@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what DuckDB finds."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -9,18 +11,30 @@ from tripstrata.plain_sql import plain_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
+KINDS_OF_DATA = ["small_data", "awkward_data", "empty_data"]
+
+
+@pytest.fixture(scope="module", params=STATED)
+def comparisons(request, spark):
+    """One query compared on every kind of data, side by side because no run keeps Spark busy."""
+    query = QUERIES[request.param]
+
+    def compare(data_dir):
+        assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        return {kind: pool.submit(compare, request.getfixturevalue(kind)) for kind in KINDS_OF_DATA}
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+@pytest.mark.parametrize("data", KINDS_OF_DATA)
+def test_query_matches_its_sql(comparisons, data):
+    comparisons[data].result()
 
 
 @pytest.mark.parametrize(
     "name",
     [
+        "clipped_mean_amount",
         "diff_updated_files",
         "distribution_drift_by_month",
         "district_flows",
@@ -29,6 +43,7 @@ def test_query_matches_its_sql(spark, request, name, data):
         "route_amount_outliers",
         "upsert_corrected_trips",
         "zone_pickup_gaps",
+        "zone_travel_times",
     ],
 )
 def test_the_way_taken_for_large_data_gives_the_same_rows(spark, configure, awkward_data, name):

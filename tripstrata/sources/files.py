@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from tripstrata.months import MONTH
-from tripstrata.session import run_concurrently, shared_folder
+from tripstrata.session import shared_folder
 
 
 @dataclass(frozen=True)
@@ -82,24 +80,3 @@ def monthly_entries(
     return {
         match[1]: folder / match[0] for match in matches if months is None or match[1] in months
     }
-
-
-def footer_schema(entry: Folder) -> StructType:
-    """The schema of a Parquet file, or of one of the files in a folder."""
-    return entry.spark.read.parquet(entry.path).schema
-
-
-def read_by_layout(
-    spark: SparkSession,
-    entries: Sequence[Folder],
-    schema_of: Callable[[Folder], StructType] = footer_schema,
-) -> list[DataFrame]:
-    """Read Parquet files or folders as one DataFrame per distinct schema among them.
-
-    A single scan can't read files whose types disagree, and reads a column that one file lacks as
-    null without a word.
-    """
-    layouts = defaultdict(list)
-    for entry, schema in zip(entries, run_concurrently(spark, schema_of, entries)):
-        layouts[schema].append(entry.path)
-    return [spark.read.schema(schema).parquet(*alike) for schema, alike in layouts.items()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -10,11 +11,12 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.months import MONTH
 from tripstrata.operators.deliveries import latest_deliveries
+from tripstrata.operators.unify import union_all
 from tripstrata.services import Service
+from tripstrata.session import run_concurrently
 from tripstrata.sources.data_folder import read_table
-from tripstrata.sources.files import Folder, monthly_entries, read_by_layout
+from tripstrata.sources.files import Folder, monthly_entries
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,14 @@ class MonthlyFiles(Landing):
         if not folder.exists():
             raise FileNotFoundError(f"there is no landing folder {self.path}")
         files = monthly_entries(folder, f"{service.name}_tripdata_", ".parquet", months)
-        file_month = F.regexp_extract("_metadata.file_path", rf".*_tripdata_({MONTH})\.parquet", 1)
-        layouts = read_by_layout(self.spark, list(files.values()))
-        return [rows.withColumn("file_month", file_month) for rows in layouts]
+
+        def read_month(month: str) -> DataFrame:
+            return self.spark.read.parquet(files[month].path).withColumn("file_month", F.lit(month))
+
+        by_schema = defaultdict(list)
+        for rows in run_concurrently(self.spark, read_month, files):
+            by_schema[rows.schema].append(rows)
+        return [union_all(alike) for alike in by_schema.values()]
 
 
 class FirstDeliveries(Landing):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,9 @@ from pyspark.sql.types import StructType
 from tripstrata.operators.conform import require_times
 from tripstrata.operators.unify import unify, union_all
 from tripstrata.services import Service, resolve_services
+from tripstrata.session import run_concurrently
 from tripstrata.sources.catalog import Database, Table
-from tripstrata.sources.files import Folder, footer_schema, monthly_entries, read_by_layout
+from tripstrata.sources.files import Folder, monthly_entries
 
 _COMPLETE = "_SUCCESS"
 
@@ -62,17 +64,21 @@ class RawLayer:
         """The service's stored rows of `months`, or of all.
 
         A folder whose write never finished is an error, and so is one without the time columns.
+        There is one scan per distinct schema: a single one couldn't read types that disagree, and
+        would read a column that one folder lacks as null without a word.
         """
         spark = self.folder.spark
         folders = list(self.month_folders(service, months).values())
-        layouts = read_by_layout(spark, folders, _written_schema)
-        if not layouts:
-            tags = {"service": "string", "month_start": "date"}
-            fields = {**service.fields, **tags}.items()
+        if not folders:
+            fields = {**service.fields, "service": "string", "month_start": "date"}.items()
             return spark.range(0).select(*(F.lit(None).cast(t).alias(name) for name, t in fields))
-        for rows in layouts:
+        by_schema = defaultdict(list)
+        for folder, schema in zip(folders, run_concurrently(spark, _written_schema, folders)):
+            by_schema[schema].append(folder.path)
+        scans = [spark.read.schema(schema).parquet(*paths) for schema, paths in by_schema.items()]
+        for rows in scans:
             require_times(rows, service)
-        return union_all(layouts)
+        return union_all(scans)
 
     def read_trips(
         self, services: Iterable[str | Service], months: Sequence[str] | None = None
@@ -87,5 +93,6 @@ def _written_schema(folder: Folder) -> StructType:
     note = folder.note(_COMPLETE)
     if note is None:
         raise RuntimeError(f"extract this half-written folder again: {folder.path}")
-    noted = json.loads(note or "{}").get("schema")
-    return StructType.fromJson(noted) if noted else footer_schema(folder)
+    if noted := json.loads(note or "{}").get("schema"):
+        return StructType.fromJson(noted)
+    return folder.spark.read.parquet(folder.path).schema
