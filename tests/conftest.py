@@ -14,10 +14,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Its time zone has summer time, so any result that depends on the zone fails a test."""
+    """Its time zone has summer time, so any result that depends on the zone fails a test.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = (
         session_builder("tripstrata-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -50,7 +53,7 @@ def open_lake(spark, tmp_path):
     def opened(**options):
         suffix = uuid.uuid4().hex
         names = {"refined_db": f"refined_{suffix}", "trusted_db": f"trusted_{suffix}"}
-        return Lake.at(spark, tmp_path / "lake", **{**names, **options})
+        return Lake.at(spark, tmp_path / "the lake", **{**names, **options})
 
     return opened
 

@@ -78,6 +78,14 @@ def test_a_new_catalog_finds_the_stored_table_with_all_its_columns(spark, table,
     assert_rows(again.read(), [(1, None, "a"), (5, None, "b"), (3, 0.75, "c")])
 
 
+def test_a_cleared_table_has_no_rows_and_an_unwritten_one_is_an_error(lake, table):
+    table.clear([("a",), ("b",), ("absent",)])
+    assert table.read().collect() == []
+    assert table.files().columns == ["part", "path", "length"]
+    with pytest.raises(FileNotFoundError, match="no job has written"):
+        lake.trips.read()
+
+
 def test_rows_without_the_partition_column_are_refused(spark, table):
     with pytest.raises(ValueError, match="lack part"):
         table.overwrite(frame(spark, {"amount": "double"}, [(1,)]))

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from itertools import permutations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, changed_folders, data_files, local_path
@@ -150,6 +151,31 @@ def test_each_job_works_from_storage_alone(open_lake, landing):
     assert all(lake.monthly_mean_amount.comments().values())
 
 
+@pytest.mark.parametrize("publish", [run_trusted, refresh_trusted])
+def test_a_long_lived_session_publishes_what_other_sessions_loaded(open_lake, landing, publish):
+    long_lived = open_lake()
+    run_load(long_lived, landing, *RANGE, [YELLOW])
+    run_load(open_lake(), landing, *RANGE, SERVICES)
+    publish(long_lived)
+    assert_rows(long_lived.monthly_mean_amount.read(), MONTHLY)
+
+
+def test_tasks_that_die_and_are_retried_neither_lose_nor_double_rows(spark, lake, landed):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    class Flaky(MonthlyFiles):
+        def read(self, service, months):
+            files = super().read(service, months)
+            return [rows.mapInArrow(die_once, rows.schema) for rows in files]
+
+    run_load(lake, Flaky(spark, str(landed)), *RANGE, SERVICES)
+    assert lake.raw.read_trips(SERVICES).count() == len(TRIPS)
+    assert_rows(lake.monthly_mean_amount.read(), MONTHLY)
+
+
 def test_loading_twice_changes_nothing(lake, landing):
     for _ in range(2):
         run_load(lake, landing, *RANGE, SERVICES)

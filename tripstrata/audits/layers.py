@@ -39,6 +39,7 @@ def reconcile(lake: Lake, landing: Landing, services: Iterable[str | Service]) -
         conformed = (conform(rows, service) for rows in landing.read(service))
         layers += [("landed", unify(rows, service)) for rows in conformed]
     if lake.trips.attach():
+        lake.trips.refresh()
         is_asked_for = F.col("service").isin([service.name for service in fleets])
         layers.append(("refined", lake.trips.read().where(is_asked_for)))
     summed = F.expr(_CHECKSUM).alias("checksum"), (~fails()).alias("is_kept")

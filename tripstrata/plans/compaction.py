@@ -20,6 +20,7 @@ def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame
     """
     if not table.partition_by or table.is_stream_sink():
         raise ValueError(f"{table.full_name} has no partitions that can be replaced")
+    table.refresh()
     scattered = checkpoint(
         table.files()
         .groupBy(*table.partition_by)

@@ -32,5 +32,6 @@ def merge_deliveries(lake: Lake, deliveries: DataFrame) -> None:
     Only the months that occur in `deliveries` are read and rewritten.
     """
     table = corrected_trips(lake)
+    table.refresh()
     stored = table.read_partitions_of(deliveries)
     table.overwrite(merge_by_key(stored, deliveries, [*FILE, *TRIP_KEY]))

@@ -24,6 +24,7 @@ def run_trusted(lake: Lake) -> None:
 
     The two indicators need different columns, so two scans side by side read no more than one.
     """
+    lake.trips.refresh()
     refined = lake.trips.read()
     _publish(
         lake, indicators.monthly_mean_amount(refined), indicators.hourly_mean_passengers(refined)
@@ -38,11 +39,12 @@ def refresh_trusted(lake: Lake) -> list[str]:
     whichever job changed it. Returns the partitions read, as `<service>/<month_start>`.
     """
     totals = Table(lake.trusted, "partition_totals", FILE)
+    for table in (lake.trips, totals):
+        table.refresh()
     stamps = checkpoint(_file_stamps(lake.trips))
     changed = stamps
     if totals.attach():
         changed = checkpoint(stamps.join(totals.read(), _STAMPED, "left_anti"))
-    lake.spark.catalog.refreshTable(lake.trips.full_name)
     partitions = lake.trips.partitions_of(changed)
     recounted = _totals(lake.trips.read_partitions(partitions))
     totals.overwrite(recounted.join(F.broadcast(changed), list(FILE)).hint("rebalance", *FILE))

@@ -72,8 +72,8 @@ class VersionedTrips:
         return Table(self.lake.refined, "trip_versions", ("version", *FILE), ["pickup_ts"])
 
     def _log(self, step: str) -> Folder:
-        """One marker for each version that has reached this step."""
-        return self.lake.progress / "versions" / step
+        """One marker for each version that has reached this step, stored beside its files."""
+        return self._table.folder / "_versions" / step
 
     def _versions(self, step: str) -> set[int]:
         return set(map(int, self._log(step).names()))
@@ -90,7 +90,7 @@ class VersionedTrips:
         published = self.published()
         if version not in published:
             raise ValueError(f"version {version} is not among the published ones: {published}")
-        self._table.attach()
+        self._table.refresh()
         stored = sorted((int(number), *file) for number, *file in self._table.partitions())
         newest = {
             (service, month): number

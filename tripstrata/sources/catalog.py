@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.names import quoted
+from tripstrata.operators.unify import union_all
 from tripstrata.sources.comments import Descriptions, Texts, comments_for
 from tripstrata.sources.files import Folder
 
@@ -90,6 +91,13 @@ class Table:
             self.register(columns)
         return bool(columns)
 
+    def refresh(self) -> None:
+        """Take in the partitions and files that other sessions have written in the meantime."""
+        if self.attach():
+            if self.partition_by and self._has_data() and not self.is_stream_sink():
+                self.spark.catalog.recoverPartitions(self.full_name)
+            self.spark.catalog.refreshTable(self.full_name)
+
     def read(self) -> DataFrame:
         """The table's rows, read through the catalog by its three-part name."""
         if not self.attach():
@@ -160,8 +168,7 @@ class Table:
             + " COMMENT :table LOCATION :path",
             args=texts,
         )
-        if self.partition_by and self._has_data() and not self.is_stream_sink():
-            self.spark.catalog.recoverPartitions(self.full_name)
+        self.refresh()
 
     def place_partitions(self, folders: Mapping[str, Folder]) -> None:
         """Give new values of the single partition column folders of the caller's choice."""
@@ -179,11 +186,10 @@ class Table:
 
     def files(self) -> DataFrame:
         """The partition columns, `path` and `length` of each data file. No file is opened."""
-        if self.attach() and self._has_data():
-            listed = self.spark.read.load(self.folder.path, "binaryFile")
-        else:
-            listed = self.read().limit(0).selectExpr("*", "'' AS path", "0L AS length")
-        return listed.select(*self.partition_by, "path", "length")
+        # Where there is no file, the listing has no partition columns either.
+        no_files = self.read().select(*self.partition_by).limit(0)
+        listed = self.spark.read.load(self.folder.path, "binaryFile")
+        return union_all([listed, no_files]).select(*self.partition_by, "path", "length")
 
     def is_stream_sink(self) -> bool:
         """Whether a stream's file sink fills the table. Spark then reads only the files it logs."""

@@ -44,6 +44,7 @@ def arriving_trips(
 
 def catch_up(lake: Lake, table: Table, writer: DataStreamWriter) -> Table:
     """Run the stream that fills `table` over all files that its stored progress doesn't cover."""
+    table.refresh()
     progress = lake.progress / "streams" / table.name
     query = writer.option("checkpointLocation", progress.path).trigger(availableNow=True).start()
     try:
