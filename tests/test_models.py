@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.made_up import ZONE_FIELDS, frame, trip, trip_frame
+from tripstrata.audits.records import implausible, unexplained_amount
 from tripstrata.models import queries
 from tripstrata.models.anomalies import with_anomaly_scores
 from tripstrata.models.demand import forecast_demand
@@ -228,3 +229,20 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     scored = with_anomaly_scores(trip_frame(spark, ordinary_trips(3000) + planted))
     highest = scored.orderBy(F.desc("anomaly_score")).take(len(faults))
     assert {row.store_and_fwd_flag: row.main_signal for row in highest} == {n: n for n in faults}
+
+
+def test_a_fault_on_a_route_of_its_own_does_not_hide_itself(spark):
+    alone = trip(pulocationid=77, trip_distance=4000, fare_amount=10)
+    scored = with_anomaly_scores(trip_frame(spark, [*ordinary_trips(500), alone]))
+    highest = scored.orderBy(F.desc("anomaly_score")).first()
+    assert (highest.pulocationid, highest.main_signal) == (77, "distance")
+
+
+def test_most_impossible_trips_stand_out_and_few_sound_ones_do(spark, medium_data):
+    scored = with_anomaly_scores(read_kept_trips(spark, medium_data))
+    sound = scored.exceptAll(implausible(scored).drop("reason")).where(
+        (F.abs(unexplained_amount()) < 0.01) & F.expr("trunc(pickup_ts, 'month') = month_start")
+    )
+    share_flagged = F.expr("avg(int(anomaly_score > 4))")
+    assert implausible(scored).select(share_flagged).first()[0] > 0.9
+    assert sound.select(share_flagged).first()[0] < 0.01

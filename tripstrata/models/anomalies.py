@@ -11,14 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.audits.records import unexplained_amount
 from tripstrata.functions.clock import month_number, seconds_between
 from tripstrata.functions.numbers import signed_log, weighted_sum
-from tripstrata.operators.joins import as_lookup
+from tripstrata.operators.joins import sized_for_join
 from tripstrata.operators.moments import sums_of_products
+from tripstrata.session import checkpoint
 
 _BY_ROUTE = ("distance", "duration", "amount")
 SIGNALS = (*_BY_ROUTE, "tip", "charges", "date")
@@ -26,8 +27,22 @@ SIGNALS = (*_BY_ROUTE, "tip", "charges", "date")
 # No signal is taken to vary less than this. Some are constant among normal trips.
 _LEAST_DEVIATION = 0.1
 
-# Trips beyond this score are left out when the cloud is measured again.
-_NORMAL_SCORE = 4.0
+# Faulty trips would widen the cloud and so hide each other. It is measured without the trips that
+# have a signal beyond this, a factor of about three.
+_NORMAL_SIGNAL = 1.1
+
+# Only trips of up to 200 miles and 6 hours say what is usual on their route.
+_IS_TYPICAL = "distance > 0 AND distance <= log1p(2000) AND duration > 0 AND duration <= log1p(360)"
+
+# On every route, the mean of all routes counts as this many trips.
+_OVERALL_WEIGHT = 0.15
+
+# Trips are compared with those on the same route, apart for day and night traffic.
+_PEERS = {
+    "from_zone": "coalesce(pulocationid, -1)",
+    "to_zone": "coalesce(dolocationid, -1)",
+    "is_daytime": "hour(pickup_ts) BETWEEN 7 AND 19",
+}
 
 
 @dataclass(frozen=True)
@@ -55,23 +70,14 @@ class _Cloud:
 
 
 def with_anomaly_scores(kept: DataFrame) -> DataFrame:
-    """Every trip with its `anomaly_score` (mostly below 4) and the `main_signal` behind it.
-
-    Faulty trips would widen the cloud and so hide each other. It is therefore measured twice, the
-    second time without the trips that the first measurement found far out.
-    """
-    signals = _with_signals(kept)
-    rough = _measure(signals)
-    normal = _measure(rough.scored(signals).where(F.col("anomaly_score") <= _NORMAL_SCORE))
+    """Every trip with its `anomaly_score` (mostly below 4) and the `main_signal` behind it."""
+    signals = _relative_to_peers(_with_signals(kept))
+    normal = _measure(signals.where(F.greatest(*map(F.abs, SIGNALS)) <= _NORMAL_SIGNAL))
     return normal.scored(signals).select(*kept.columns, "anomaly_score", "main_signal")
 
 
 def _with_signals(kept: DataFrame) -> DataFrame:
-    """Add the signals, on logarithmic scales and all finite.
-
-    What is usual on a route is learnt apart for day and night traffic. A trip that has its route
-    to itself is its own measure, and can stand out only by its other signals.
-    """
+    """Add the signals, on logarithmic scales and all finite."""
     measures = {
         "distance": F.col("trip_distance") * 10,
         "duration": seconds_between("pickup_ts", "dropoff_ts") / 60,
@@ -80,21 +86,41 @@ def _with_signals(kept: DataFrame) -> DataFrame:
         "charges": unexplained_amount(),
         "date": month_number("month_start") - month_number("pickup_ts"),
     }
-    peers = {
-        "from_zone": F.expr("coalesce(pulocationid, -1)"),
-        "to_zone": F.expr("coalesce(dolocationid, -1)"),
-        "is_daytime": F.expr("hour(pickup_ts) BETWEEN 7 AND 19"),
-    }
-    bounded = {
-        name: F.greatest(F.least(F.zeroifnull(signed_log(value)), F.lit(30)), F.lit(-30))
-        for name, value in measures.items()
-    }
-    measured = kept.withColumns({**bounded, **peers})
-    usual = measured.groupBy(*peers).agg(
-        *(F.avg(name).alias(f"usual_{name}") for name in _BY_ROUTE)
+    return kept.withColumns(
+        {
+            name: F.greatest(F.least(F.zeroifnull(signed_log(value)), F.lit(30)), F.lit(-30))
+            for name, value in measures.items()
+        }
+    )
+
+
+def _relative_to_peers(signals: DataFrame) -> DataFrame:
+    """Turn the signals that depend on the route into deviations from the trip's peers.
+
+    A trip is not its own peer, or a fault on a rare route would hide itself. The fewer peers there
+    are, the more it is compared with all trips instead, and the less its deviation counts.
+    """
+    trips = signals.withColumns(
+        {name: F.expr(sql) for name, sql in {**_PEERS, "is_typical": _IS_TYPICAL}.items()}
+    )
+    sums = checkpoint(
+        trips.groupBy(*_PEERS).agg(
+            F.count_if("is_typical").alias("peers"),
+            *(F.expr(f"sum(IF(is_typical, {name}, 0)) AS {name}_sum") for name in _BY_ROUTE),
+        )
     )
-    return measured.join(as_lookup(usual), list(peers)).withColumns(
-        {name: F.expr(f"{name} - usual_{name}") for name in _BY_ROUTE}
+    overall = sums.selectExpr(
+        "count(*) AS routes",
+        *(f"zeroifnull(try_divide(sum({name}_sum), sum(peers))) AS {name}" for name in _BY_ROUTE),
+    ).first()
+    weight = F.expr("peers - int(is_typical)") + _OVERALL_WEIGHT
+
+    def deviation(name: str) -> Column:
+        others = F.expr(f"{name}_sum - IF(is_typical, {name}, 0)") + _OVERALL_WEIGHT * overall[name]
+        return (F.col(name) - others / weight) / F.sqrt(1 + 1 / weight)
+
+    return trips.join(sized_for_join(sums, overall.routes), list(_PEERS)).withColumns(
+        {name: deviation(name) for name in _BY_ROUTE}
     )
 
 
