@@ -1,5 +1,6 @@
 """Writing, extending and documenting catalog tables."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, changed_folders, data_files
 from tests.made_up import frame
 from tripstrata.sources.catalog import Table
-from tripstrata.sources.comments import DescriptionMap
+from tripstrata.sources.comments import DescriptionMap, DescriptionTable
 
 FIELDS = {"amount": "double", "part": "string"}
 
@@ -116,3 +117,13 @@ def test_a_changed_description_reaches_an_existing_table(spark, table, column):
     described(table, {column: HOSTILE}).overwrite(with_fee)
     assert table.comments() == {None: "", "amount": "", "fee": "", "part": "", column: HOSTILE}
     assert_rows(table.read(), [(1, None, "a"), (3, 0.75, "b")])
+
+
+def test_descriptions_can_be_kept_in_a_json_file(spark, tmp_path):
+    entries = [
+        {"table_name": "bills", "description": "All bills."},
+        {"table_name": "Bills", "column_name": "AMOUNT", "description": HOSTILE},
+    ]
+    (tmp_path / "docs.json").write_text(json.dumps(entries, indent=2))
+    descriptions = DescriptionTable.read(spark, f"{tmp_path}/docs.json")
+    assert descriptions.of("bills", list(FIELDS)) == {None: "All bills.", "amount": HOSTILE}

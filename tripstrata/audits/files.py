@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_label, month_number, month_of
 from tripstrata.functions.numbers import share_within, sum_where
-from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.ordered import with_running_totals
 from tripstrata.operators.quality import fails
 from tripstrata.operators.unify import FILE
@@ -51,7 +50,8 @@ def distribution_drift(kept: DataFrame, measures: Sequence[str] = DRIFT_MEASURES
     """The exact Kolmogorov-Smirnov distance (`max_gap`) of each file from the one before it.
 
     That is the largest difference, over all x, between the two files' shares of values at or
-    below x. The trips are read once, into counts per value; all else works on those counts.
+    below x. The trips are read once, into counts per value; all else works on those counts. The
+    months before and after each file are broadcast: one row per file and measure.
     """
     series = ["service", "measure"]
     counts = checkpoint(
@@ -73,7 +73,7 @@ def distribution_drift(kept: DataFrame, measures: Sequence[str] = DRIFT_MEASURES
     """
     comparison = [*series, "old_month", "new_month"]
     paired = (
-        counts.join(as_lookup(neighbours), [*series, "month_start"])
+        counts.join(F.broadcast(neighbours), [*series, "month_start"])
         .selectExpr(*series, "value", in_both_comparisons)
         .where("old_month IS NOT NULL AND new_month IS NOT NULL")
         .groupBy(*comparison, "value")

@@ -123,3 +123,8 @@ def route_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.overpriced(read_kept_trips(spark, data_dir)).select(
         "service", *ROUTE, "pickup_ts", "total_amount", "median_amount", "route_trips"
     )
+
+
+def cleaning_effect_on_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each monthly mean amount would move if the quality filter were stricter or milder."""
+    return records.cleaning_effects(read_trips(spark, data_dir))

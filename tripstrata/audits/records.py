@@ -9,6 +9,7 @@ from tripstrata.functions.clock import month_label, month_of, seconds_between
 from tripstrata.functions.numbers import sum_where
 from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.ordered import lower_median, rank_values
+from tripstrata.operators.quality import fails, keep_paid
 from tripstrata.operators.unify import FILE, ROUTE, TRIP_KEY
 
 # The charges that together make up a trip's total.
@@ -90,16 +91,46 @@ def charge_gaps(kept: DataFrame) -> DataFrame:
     )
 
 
-def implausible(kept: DataFrame) -> DataFrame:
-    """The trips that can't have happened as recorded, each with the first `reason` that applies."""
+def implausibility() -> Column:
+    """The first reason why a trip can't have happened as recorded; null if it can."""
     seconds, miles = seconds_between("pickup_ts", "dropoff_ts"), F.col("trip_distance")
-    reason = (
-        F.when(seconds <= 0, "no_duration")
+    return (
+        F.when(F.col("dropoff_ts") <= F.col("pickup_ts"), "no_duration")
         .when(seconds > LONGEST_TRIP_SECONDS, "too_long")
         .when(miles.isNull() | (miles <= 0), "no_distance")
         .when(miles - seconds * TOP_MILES_PER_HOUR / 3600 > _DISTANCE_TOLERANCE, "too_fast")
     )
-    return kept.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
+def implausible(kept: DataFrame) -> DataFrame:
+    """The trips that can't have happened as recorded, each with its `reason`."""
+    return kept.withColumn("reason", implausibility()).where("reason IS NOT NULL")
+
+
+def cleaning_effects(trips: DataFrame) -> DataFrame:
+    """The monthly mean amount as published, and as it would be under other quality rules.
+
+    `without_repeats` counts each record once, `without_implausible` leaves out impossible trips,
+    and `with_unknown_passengers` takes in the paid trips that lack only a passenger count. A rule
+    is worth changing if its mean lies far from the published one.
+    """
+    is_kept, copies = ~fails(), F.col("copies")
+    weights = {
+        "published_mean": F.when(is_kept, copies),
+        "without_repeats": F.when(is_kept, 1),
+        "without_implausible": F.when(is_kept & implausibility().isNull(), copies),
+        "with_unknown_passengers": copies,
+    }
+    means = (
+        (F.sum(weight * F.col("total_amount")) / F.sum(weight)).alias(name)
+        for name, weight in weights.items()
+    )
+    return (
+        distinct_records(keep_paid(trips))
+        .groupBy("service", month_of("pickup_ts").alias("pickup_month"))
+        .agg(*means)
+        .withColumn("pickup_month", month_label("pickup_month"))
+    )
 
 
 def overpriced(kept: DataFrame, factor: float = 2, min_trips: int = 5) -> DataFrame:

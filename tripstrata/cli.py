@@ -135,7 +135,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    texts = DescriptionTable(spark.read.parquet(args.docs)) if args.docs else DEFAULT_DESCRIPTIONS
+    texts = DescriptionTable.read(spark, args.docs) if args.docs else DEFAULT_DESCRIPTIONS
     return Lake.at(
         spark,
         args.lake,
@@ -209,7 +209,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     option("lake", "--raw-path", "folder of the raw layer (default: LAKE/raw)")
     option("lake", "--refined-db", "default: %(default)s", default="refined")
     option("lake", "--trusted-db", "default: %(default)s", default="trusted")
-    option("lake", "--docs", "Parquet table of descriptions (default: the built-in texts)")
+    option("lake", "--docs", "descriptions as Parquet or JSON (default: the built-in texts)")
     option("landing", "--landing", "folder in which files arrive", required=True)
     option(
         "landing",

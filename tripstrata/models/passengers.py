@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import is_weekend
 from tripstrata.models.linear import LinearModel, constant_model, daily_waves, fit_linear
 from tripstrata.months import first_day
+from tripstrata.operators.quality import keep_paid, recorded_passengers
 from tripstrata.operators.zones import with_both_zones
 from tripstrata.services import SERVICE_NAMES
 from tripstrata.session import checkpoint
@@ -32,12 +33,7 @@ def with_expected_passengers(trips: DataFrame, zones: DataFrame, before_month: s
     of such trips, learnt from the files before `before_month`: groups are larger at night, on
     weekends and at airports, and differ by service and meter vendor.
     """
-    recorded = F.expr("IF(passenger_count > 0, nanvl(passenger_count, NULL), NULL)")
-    paid = (
-        trips.where("total_amount > 0")
-        .dropna(subset=["total_amount", "pickup_ts", "dropoff_ts"])
-        .withColumn("recorded_passengers", recorded)
-    )
+    paid = keep_paid(trips).withColumn("recorded_passengers", recorded_passengers())
     described = with_both_zones(paid, zones).withColumns(
         {
             "is_weekend": is_weekend("pickup_ts"),

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark orders NaN above every number, so `> 0` alone would let it through.
-_IS_KEPT = """
-    passenger_count > 0 AND NOT isnan(passenger_count)
-    AND total_amount > 0 AND NOT isnan(total_amount)
+_HAS_PASSENGERS = "passenger_count > 0 AND NOT isnan(passenger_count)"
+_IS_PAID = """
+    total_amount > 0 AND NOT isnan(total_amount)
     AND pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL
 """
 
@@ -25,7 +25,17 @@ _FAULTS = {
 
 def keep_valid(trips: DataFrame) -> DataFrame:
     """The kept trips. The conditions are on bare columns and reach the Parquet scan."""
-    return trips.where(_IS_KEPT)
+    return trips.where(f"{_HAS_PASSENGERS} AND {_IS_PAID}")
+
+
+def keep_paid(trips: DataFrame) -> DataFrame:
+    """The kept trips, and those that would be kept if they had a passenger count."""
+    return trips.where(_IS_PAID)
+
+
+def recorded_passengers() -> Column:
+    """The passenger count if the filter accepts it, and null if not."""
+    return F.expr(f"IF({_HAS_PASSENGERS}, passenger_count, NULL)")
 
 
 def fails(*reasons: str) -> Column:

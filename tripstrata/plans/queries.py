@@ -34,6 +34,7 @@ from tripstrata.sources.data_folder import (
     read_table,
     read_trips,
     read_updates,
+    table_path,
 )
 from tripstrata.sources.lake import Lake
 from tripstrata.sources.landing import FirstDeliveries, LaterDeliveries, NewestDeliveries
@@ -286,7 +287,7 @@ def unify_service_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documented_lake(spark: SparkSession, data_dir: str) -> Lake:
-    return Lake.scratch(spark, DescriptionTable(read_table(spark, data_dir, "table_docs")))
+    return Lake.scratch(spark, DescriptionTable.read(spark, table_path(data_dir, "table_docs")))
 
 
 def _published_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -8,9 +8,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SCHEMA = "table_name string, column_name string, description string"
+
 # Unicode white space. Python's `\s` also takes in four control characters, which are not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -27,7 +29,7 @@ class Descriptions(Protocol):
 
 @dataclass(frozen=True)
 class DescriptionMap:
-    """Descriptions written in code or loaded from a settings file, by table name."""
+    """Descriptions written in code, by table name."""
 
     tables: Mapping[str, Texts]
 
@@ -46,6 +48,14 @@ class DescriptionTable:
 
     entries: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> DescriptionTable:
+        """The entries of a Parquet table, or of a `.json` file that holds a list of them."""
+        reader = spark.read.schema(_SCHEMA)
+        if path.endswith(".json"):
+            return cls(reader.json(path, multiLine=True, mode="FAILFAST"))
+        return cls(reader.parquet(path))
+
     def of(self, table: str, columns: Sequence[str]) -> Texts:
         column = _ascii_lower("column_name")
         wanted = (_ascii_lower("table_name") == table) & (column.isNull() | column.isin(*columns))

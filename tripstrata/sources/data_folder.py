@@ -24,7 +24,6 @@ DECLARED_SCHEMAS = {
     "load_requests": "request_id bigint, requested_at timestamp_ntz, date_start string,"
     " date_end string, services array<string>",
     "taxi_zones": "location_id bigint, district string, zone_name string, zone_kind string",
-    "table_docs": "table_name string, column_name string, description string",
 }
 
 
