@@ -11,6 +11,7 @@ from tests.compare import assert_rows
 from tests.made_up import trip, trip_frame
 from tripstrata.limits import BROADCAST_ROWS
 from tripstrata.reports.network import flow_rank, travel_times
+from tripstrata.sources.data_folder import read_kept_trips
 
 DRAW = random.Random(5)
 GRAPHS = {
@@ -30,8 +31,7 @@ def rides(routes):
     return [trip(minutes=draw.choice(minutes), pulocationid=a, dolocationid=b) for a, b in routes]
 
 
-@pytest.mark.parametrize("routes", GRAPHS.values(), ids=GRAPHS)
-def test_rank_is_the_long_run_share_of_a_random_walk(spark, routes):
+def long_run_shares(routes):
     located = [route for route in routes if None not in route]
     zones = sorted({zone for route in located for zone in route})
     size = len(zones)
@@ -42,8 +42,18 @@ def test_rank_is_the_long_run_share_of_a_random_walk(spark, routes):
         0.85 * row / row.sum() + 0.15 / size if row.any() else row + 1 / size for row in counts
     ]
     shares = np.linalg.matrix_power(np.array(steps), 1000)[0]
-    expected = zip(zones, map(int, counts.sum(axis=0)), map(float, shares))
-    assert_rows(flow_rank(trip_frame(spark, rides(routes))), expected)
+    return zip(zones, map(int, counts.sum(axis=0)), map(float, shares))
+
+
+@pytest.mark.parametrize("routes", GRAPHS.values(), ids=GRAPHS)
+def test_rank_is_the_long_run_share_of_a_random_walk(spark, routes):
+    assert_rows(flow_rank(trip_frame(spark, rides(routes))), long_run_shares(routes))
+
+
+def test_rank_converges_on_a_whole_city(spark, small_data):
+    kept = read_kept_trips(spark, small_data)
+    routes = kept.select("pulocationid", "dolocationid").collect()
+    assert_rows(flow_rank(kept), long_run_shares(list(map(tuple, routes))))
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
