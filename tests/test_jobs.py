@@ -332,3 +332,11 @@ def test_compaction_rewrites_only_scattered_partitions_and_keeps_their_rows(spar
     assert len(data_files(lake.trips.folder)) == 2
     assert_rows(lake.trips.read(), stored)
     assert compact(lake.trips).collect() == []
+
+
+def test_compaction_shares_a_month_of_copies_between_tasks(spark, lake):
+    write_refined(lake, trip_frame(spark, [trip()] * 6000).repartition(12))
+    (total_bytes,) = lake.trips.files().agg(F.sum("length")).first()
+    compact(lake.trips, small_file_bytes=total_bytes // 4 + 1)
+    per_file = lake.trips.read().groupBy("_metadata.file_name").count().collect()
+    assert [row["count"] for row in per_file] == pytest.approx([3000, 3000], rel=0.3)

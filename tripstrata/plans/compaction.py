@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,15 @@ from tripstrata.session import checkpoint
 from tripstrata.sources.catalog import Table
 
 SMALL_FILE_BYTES = 8 * 2**20
+LARGE_FILE_BYTES = 128 * 2**20
 
 
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have several files of less than `small_file_bytes` on average.
 
-    Rebalancing gives a small partition one file and a large one as many as it needs. Returns the
-    partitions that were rewritten, with the `files` and `bytes` they had. As for any overwrite, no
-    other job may write to them meanwhile.
+    Their rows are cut into ranges of equal size, so a large partition is shared by many tasks.
+    Returns the partitions that were rewritten, with the `files` and `bytes` they had. As for any
+    overwrite, no other job may write to them meanwhile.
     """
     if not table.partition_by or table.is_stream_sink():
         raise ValueError(f"{table.full_name} has no partitions that can be replaced")
@@ -27,5 +30,14 @@ def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         .where(F.col("files") > F.ceil(F.col("bytes") / small_file_bytes))
     )
-    table.overwrite(table.read_partitions_of(scattered).hint("rebalance", *table.partition_by))
+    (total_bytes,) = scattered.agg(F.sum("bytes")).first()
+    if total_bytes:
+        bytes_per_core = total_bytes / table.spark.sparkContext.defaultParallelism
+        file_bytes = max(min(bytes_per_core, LARGE_FILE_BYTES), 2 * small_file_bytes)
+        # A row's place in its old file tells copies apart, so that a range can end among them.
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        ranges = table.read_partitions_of(scattered).repartitionByRange(
+            math.ceil(total_bytes / file_bytes), *table.partition_by, *table.sort_by, place
+        )
+        table.overwrite(ranges)
     return scattered

@@ -19,6 +19,7 @@ from tripstrata.sources.comments import Descriptions, Texts, comments_for
 from tripstrata.sources.files import Folder
 
 CATALOG = "spark_catalog"
+_OVERWRITE_MODE = "partitionOverwriteMode"
 
 # A note in the table's folder, so that a new catalog needn't read every file's footer.
 _COLUMNS_NOTE = "_COLUMNS"
@@ -163,7 +164,7 @@ class Table:
         layout = ", ".join(map(quoted, self.partition_by))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({', '.join(fields)}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
+            f" OPTIONS ({_OVERWRITE_MODE} 'dynamic')"
             + (f" PARTITIONED BY ({layout})" if layout else "")
             + " COMMENT :table LOCATION :path",
             args=texts,
@@ -239,7 +240,8 @@ class Table:
 
     def _require_own(self, definition: dict) -> None:
         """Refuse to write to a table of the same name that was defined in another way."""
-        mode = definition.get("storage_properties", {}).get("partitionOverwriteMode")
+        options = definition.get("storage_properties", {})
+        mode = {name.lower(): value for name, value in options.items()}.get(_OVERWRITE_MODE.lower())
         found = (mode, tuple(definition.get("partition_columns", ())), definition.get("location"))
         if found != ("dynamic", tuple(self.partition_by), self.folder.path):
             raise ValueError(
