@@ -129,6 +129,11 @@ def test_transform_refuses_a_raw_folder_without_the_time_columns(spark, lake, la
         run_transform(lake, [YELLOW])
 
 
+def test_transform_says_so_when_it_finds_no_raw_month(lake, caplog):
+    run_transform(lake, [GREEN])
+    assert f"found no green month to read in {lake.raw.folder.path}" in caplog.text
+
+
 def test_transform_neither_reads_nor_writes_the_other_service(lake, landing):
     run_extract(lake, landing, *RANGE, SERVICES)
     run_transform(lake, SERVICES)

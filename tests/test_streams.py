@@ -9,6 +9,7 @@ from tests.awkward import ZONES, awkward_trips
 from tests.compare import assert_matches_sql, assert_rows, changed_folders, data_files, local_path
 from tests.made_up import DRIFTED_YELLOW, ZONE_FIELDS, frame, trip, write_data_folder, write_file
 from tripstrata.plain_sql import plain_sql
+from tripstrata.plans.compaction import compact
 from tripstrata.services import SERVICES, YELLOW
 from tripstrata.streaming import deliveries, indicators, queries, trips
 from tripstrata.streaming.arrivals import arriving_files, arriving_trips
@@ -82,6 +83,13 @@ def test_a_late_trip_rewrites_only_its_own_year(spark, lake, tmp_path):
     )
 
 
+def test_a_table_whose_files_a_stream_logs_is_not_compacted(spark, lake, tmp_path):
+    write_file(tmp_path / "in" / "a.parquet", YELLOW, [trip()])
+    table = trips.refine_arrivals(lake, arriving_trips(spark, {YELLOW: tmp_path / "in"}))
+    with pytest.raises(ValueError, match="no partitions that can be replaced"):
+        compact(table)
+
+
 def test_the_newest_delivery_wins_piece_by_piece(spark, open_lake, tmp_path):
     schema = ", ".join(f"{name} {kind}" for name, kind in DRIFTED_YELLOW.items())
 

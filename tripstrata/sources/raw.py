@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -19,6 +20,8 @@ from tripstrata.session import run_concurrently
 from tripstrata.sources.catalog import Database, Table
 from tripstrata.sources.files import Folder, monthly_entries
 
+logger = logging.getLogger(__name__)
+
 _COMPLETE = "_SUCCESS"
 
 # SQL for the name of the raw folder from which a row is being read.
@@ -70,6 +73,7 @@ class RawLayer:
         spark = self.folder.spark
         folders = list(self.month_folders(service, months).values())
         if not folders:
+            logger.warning("found no %s month to read in %s", service.name, self.folder.path)
             fields = {**service.fields, "service": "string", "month_start": "date"}.items()
             return spark.range(0).select(*(F.lit(None).cast(t).alias(name) for name, t in fields))
         by_schema = defaultdict(list)
