@@ -1,11 +1,11 @@
-"""Folders and marker files on whichever Hadoop file system a path names. Nothing is deleted."""
+"""Folders and marker files on whichever Hadoop file system a path names."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -61,6 +61,12 @@ class Folder:
         with closing(system.open(path)) as stream:
             return stream.readAllBytes().decode()
 
+    def rename_to(self, target: Folder) -> None:
+        """Give a finished file or folder its final name, which must still be free."""
+        system, path = self._hadoop()
+        if target.exists() or not system.rename(path, target._hadoop()[1]):
+            raise FileExistsError(f"cannot rename {self.path} to {target.path}")
+
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -71,6 +77,18 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, shared_folder(spark)) / f"tripstrata-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new scratch folder that is removed, with what was written into it, when the block ends."""
+    folder = scratch_folder(spark)
+    folder.create()
+    try:
+        yield folder
+    finally:
+        system, path = folder._hadoop()
+        system.delete(path, True)
+
+
 def monthly_entries(
     folder: Folder, prefix: str, suffix: str, months: Sequence[str] | None
 ) -> dict[str, Folder]:
