@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from pathlib import Path
@@ -45,6 +45,7 @@ class Vocabulary:
     name: str
     ranks: Mapping[bytes, int]
     merges: Mapping[tuple[int, int], int]
+    tokens: pa.BinaryArray
 
     @classmethod
     def of(cls, name: str, ranks: Mapping[bytes, int]) -> Vocabulary:
@@ -57,7 +58,9 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        return cls(name, ranks, merges)
+        by_id = {rank: token for token, rank in ranks.items()}
+        tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+        return cls(name, ranks, merges, tokens)
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> Vocabulary:
@@ -66,6 +69,15 @@ class Vocabulary:
         entries = (line.split() for line in path.read_bytes().splitlines() if line)
         return cls.of(name, {base64.b64decode(token): int(rank) for token, rank in entries})
 
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids spells."""
+        ids = Ragged.of_lists(lists)
+        tokens = self.tokens.take(ids.values)
+        if tokens.null_count:
+            raise ValueError("a token id is not in the vocabulary")
+        spelt = Ragged.of_texts(tokens)
+        return Ragged(spelt.values, spelt.offsets[ids.offsets]).to_binary()
+
 
 def with_token_ids(
     documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS
@@ -75,6 +87,46 @@ def with_token_ids(
     Null and empty texts have no tokens. Of merges with equal rank, the leftmost comes first.
     Repeated rows are all returned.
     """
+    encode = _encoder(documents, vocabulary, lexicon_words)
+    token_ids = batch_udf(documents.sparkSession, encode, "array<int>")("text")
+    return documents.withColumn("token_ids", token_ids)
+
+
+def with_decoded_bytes(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row with the bytes that its `token_ids` spell, as `decoded`; none for a null list.
+
+    They are bytes because a list may end inside a character. An unknown id is an error.
+    """
+    decoded = batch_udf(rows.sparkSession, vocabulary.decode, "binary")("token_ids")
+    return rows.withColumn("decoded", decoded)
+
+
+def with_round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS
+) -> DataFrame:
+    """`with_token_ids` and `with_decoded_bytes` in one step, and so in one Python worker per task.
+
+    The struct `encoding` holds `token_ids`, `decoded`, and `packed_ids`: the ids as little-endian
+    unsigned 32-bit integers.
+    """
+    encode = _encoder(documents, vocabulary, lexicon_words)
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        lists = encode(texts)
+        ids = Ragged.of_lists(lists)
+        packed = ids.holding(ids.values.astype("<u4")).to_binary()
+        columns = {"token_ids": lists, "decoded": vocabulary.decode(lists), "packed_ids": packed}
+        return pa.record_batch(columns).to_struct_array()
+
+    returns = "token_ids array<int>, decoded binary, packed_ids binary"
+    encoding = batch_udf(documents.sparkSession, round_trip, returns)("text")
+    return documents.withColumn("encoding", encoding)
+
+
+def _encoder(
+    documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int
+) -> Callable[[pa.Array], pa.ListArray]:
+    """Have tasks encode the corpus's frequent words, and return a function that builds on them."""
     spark = documents.sparkSession
     replay = batch_udf(spark, lambda words: encode_words(words, vocabulary), "array<int>")
     frequent = frequent_words(documents, lexicon_words)
@@ -94,38 +146,7 @@ def with_token_ids(
         ids = Ragged.of_lists(all_ids.take(entries).take(numbered.indices))
         return Ragged(ids.values, ids.offsets[text_offsets]).to_lists()
 
-    # Without this mark, Spark encodes a text again for each Python function that uses its ids.
-    encode_once = batch_udf(spark, encode, "array<int>").asNondeterministic()
-    return documents.withColumn("token_ids", encode_once("text"))
-
-
-def with_decoded_bytes(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row with the bytes that its `token_ids` spell, as `decoded`; none for a null list.
-
-    They are bytes because a list may end inside a character. An unknown id is an error.
-    """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    spellings = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-
-    def decode(lists: pa.ListArray) -> pa.BinaryArray:
-        ids = Ragged.of_lists(lists)
-        tokens = spellings.take(ids.values)
-        if tokens.null_count:
-            raise ValueError("a token id is not in the vocabulary")
-        spelt = Ragged.of_texts(tokens)
-        return Ragged(spelt.values, spelt.offsets[ids.offsets]).to_binary()
-
-    return rows.withColumn("decoded", batch_udf(rows.sparkSession, decode, "binary")("token_ids"))
-
-
-def with_packed_ids(rows: DataFrame) -> DataFrame:
-    """Every row with its `token_ids` as `packed_ids`: little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.ListArray) -> pa.BinaryArray:
-        ids = Ragged.of_lists(lists)
-        return ids.holding(ids.values.astype("<u4")).to_binary()
-
-    return rows.withColumn("packed_ids", batch_udf(rows.sparkSession, pack, "binary")("token_ids"))
+    return encode
 
 
 def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

@@ -126,10 +126,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each text and decode it again; the number of tokens, and checksums of both forms."""
     vocabulary = bpe.Vocabulary.read(VOCABULARY)
-    encoded = bpe.with_token_ids(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.with_packed_ids(bpe.with_decoded_bytes(encoded, vocabulary)).select(
+    return bpe.with_round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("encoding.token_ids").cast("long").alias("n_tokens"),
+        F.sha2("encoding.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("encoding.decoded", 256).alias("decoded_sha256"),
     )
