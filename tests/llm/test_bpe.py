@@ -30,7 +30,7 @@ def library_encoder(vocabulary):
     return tiktoken.Encoding(
         vocabulary.name,
         pat_str=bpe.SPLIT_PATTERN,
-        mergeable_ranks=vocabulary.ranks,
+        mergeable_ranks={token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())},
         special_tokens={},
     ).encode_ordinary
 
@@ -46,7 +46,7 @@ def test_ids_equal_the_library_on_tricky_characters(vocabulary, expected_ids, te
     assert encode(text, vocabulary) == expected_ids(text)
 
 
-@settings(deadline=None, max_examples=200)
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.text("ab ", max_size=40))
 def test_merges_that_make_pairs_of_an_earlier_rank(tokens, text):
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}

@@ -8,13 +8,7 @@ or token is shuffled.
 
 from __future__ import annotations
 
-import base64
-import os
-from array import array
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from heapq import heappop, heappush
-from pathlib import Path
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,60 +17,15 @@ import regex
 from pyspark.sql import DataFrame
 
 from tripstrata.llm.batches import Ragged, batch_udf
+from tripstrata.llm.vocabulary import Vocabulary
 from tripstrata.llm.word_counts import cut_into_words, frequent_words
 
 # The split pattern of the GPT-2 family. No merge crosses the end of a match, and no match crosses
 # the beginning of a word as `cut_into_words` finds it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The most words whose ids are sent to every task: about 20 MB. No result depends on it.
-LEXICON_WORDS = 500_000
-
-_NO_TOKEN = -1
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """`ranks` gives each token's id, which is also its place in the order of merging.
-
-    `merges` gives the token that two tokens spell together.
-    """
-
-    name: str
-    ranks: Mapping[bytes, int]
-    merges: Mapping[tuple[int, int], int]
-    tokens: pa.BinaryArray
-
-    @classmethod
-    def of(cls, name: str, ranks: Mapping[bytes, int]) -> Vocabulary:
-        """The vocabulary of these ranks, among which every single byte must be."""
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError(f"{name} lacks a token for some byte")
-        merges = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        by_id = {rank: token for token, rank in ranks.items()}
-        tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-        return cls(name, ranks, merges, tokens)
-
-    @classmethod
-    def read(cls, name: str, folder: str | None = None) -> Vocabulary:
-        """Read `<name>.tiktoken` from a local `folder`, by default the one in `TOKENIZER_DIR`."""
-        path = Path(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
-        entries = (line.split() for line in path.read_bytes().splitlines() if line)
-        return cls.of(name, {base64.b64decode(token): int(rank) for token, rank in entries})
-
-    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
-        """The bytes that each list of ids spells."""
-        ids = Ragged.of_lists(lists)
-        tokens = self.tokens.take(ids.values)
-        if tokens.null_count:
-            raise ValueError("a token id is not in the vocabulary")
-        spelt = Ragged.of_texts(tokens)
-        return Ragged(spelt.values, spelt.offsets[ids.offsets]).to_binary()
+# The most words whose ids are sent to every task: about 10 MB. No result depends on them.
+LEXICON_WORDS = 250_000
 
 
 def with_token_ids(
@@ -123,13 +72,26 @@ def with_round_trip(
     return documents.withColumn("encoding", encoding)
 
 
+def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The token ids of each word. The different pieces of all of them are replayed together."""
+    split = regex.compile(SPLIT_PATTERN).findall
+    pieces, offsets = [], [0]
+    for word in words.to_numpy(zero_copy_only=False):
+        pieces += split(word.decode("utf-8", "surrogateescape"))
+        offsets.append(len(pieces))
+    as_bytes = [piece.encode("utf-8", "surrogateescape") for piece in pieces]
+    numbered = pa.array(as_bytes, pa.binary()).dictionary_encode()
+    ids = vocabulary.encode(numbered.dictionary).take(numbered.indices.to_numpy())
+    return Ragged(ids.values, ids.offsets[offsets]).to_lists()
+
+
 def _encoder(
     documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int
 ) -> Callable[[pa.Array], pa.ListArray]:
     """Have tasks encode the corpus's frequent words, and return a function that builds on them."""
     spark = documents.sparkSession
     replay = batch_udf(spark, lambda words: encode_words(words, vocabulary), "array<int>")
-    frequent = frequent_words(documents, lexicon_words)
+    frequent = frequent_words(documents, lexicon_words, least_per_batch=2)
     spread = frequent.repartition(spark.sparkContext.defaultParallelism)
     lexicon = spread.select("word", replay("word").alias("ids")).toArrow()
     known_words = lexicon["word"].combine_chunks().cast(pa.binary())
@@ -147,60 +109,3 @@ def _encoder(
         return Ragged(ids.values, ids.offsets[text_offsets]).to_lists()
 
     return encode
-
-
-def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """The token ids of each word. The different pieces of all of them are replayed together."""
-    split = regex.compile(SPLIT_PATTERN).findall
-    matches = [split(word.decode(errors="surrogateescape")) for word in words.to_pylist()]
-    numbers: dict[str, int] = {}
-    order = [numbers.setdefault(piece, len(numbers)) for pieces in matches for piece in pieces]
-    different = [piece.encode(errors="surrogateescape") for piece in numbers]
-    pieces = Ragged.of_lengths(np.array(order, np.int64), np.fromiter(map(len, matches), np.int64))
-    ids = replay_merges(different, vocabulary).take(pieces.values)
-    return Ragged(ids.values, ids.offsets[pieces.offsets]).to_lists()
-
-
-def replay_merges(pieces: Sequence[bytes], vocabulary: Vocabulary) -> Ragged:
-    """The token ids of each piece, found by applying the merges in rank order to all at once.
-
-    The tokens form a linked list, with a gap around each piece. An inverted index holds the
-    positions of every mergeable pair, filed under the token that the pair spells. A merge looks
-    only at its two neighbours; entries that it has made stale are skipped when their turn comes.
-    A piece that is a token as a whole is taken as that.
-    """
-    ranks, merged = vocabulary.ranks, vocabulary.merges.get
-    byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-    tokens, offsets = array("i", [_NO_TOKEN]), [0]
-    for piece in pieces:
-        tokens.extend([ranks[piece]] if piece in ranks else map(byte_ids.__getitem__, piece))
-        tokens.append(_NO_TOKEN)
-        offsets.append(len(tokens))
-    before, after = array("i", range(-1, len(tokens))), array("i", range(1, len(tokens) + 1))
-    index: dict[int, list[int]] = {}
-    due: list[int] = []
-
-    def file_pair(position: int) -> None:
-        rank = merged((tokens[position], tokens[after[position]]))
-        if rank in index:
-            heappush(index[rank], position)
-        elif rank is not None:
-            index[rank] = [position]
-            heappush(due, rank)
-
-    for position in range(len(tokens) - 1):
-        file_pair(position)
-    while due:
-        rank = due[0]
-        left = heappop(index[rank])
-        if not index[rank]:
-            del index[heappop(due)]
-        right = after[left]
-        if merged((tokens[left], tokens[right])) == rank:
-            tokens[left], tokens[right] = rank, _NO_TOKEN
-            after[left], before[after[right]] = after[right], left
-            file_pair(before[left])
-            file_pair(left)
-
-    result = Ragged(np.array(tokens, np.int32), np.array(offsets))
-    return result.where(result.values != _NO_TOKEN)

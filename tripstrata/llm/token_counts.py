@@ -14,7 +14,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm.bpe import Vocabulary, with_token_ids
+from tripstrata.llm.bpe import with_token_ids
+from tripstrata.llm.vocabulary import Vocabulary
 from tripstrata.sources.files import Folder
 
 GROUP = ("source", "lang", "tokenizer")

@@ -32,17 +32,21 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return Ragged(data.values, borders).to_binary(), borders.searchsorted(data.offsets)
 
 
-def frequent_words(documents: DataFrame, most_words: int, most_bytes: int = 48) -> DataFrame:
+def frequent_words(
+    documents: DataFrame, most_words: int, most_bytes: int = 48, least_per_batch: int = 1
+) -> DataFrame:
     """No more than `most_words` of the commonest words, as binary `word`; none over `most_bytes`.
 
     All texts are counted, batch by batch before anything is shuffled. The words are not sorted:
-    a histogram of their counts, of a few hundred rows at most, tells where to draw the line.
+    a histogram of their counts, of a few hundred rows at most, tells where to draw the line. If
+    a rough choice will do, as for a cache, `least_per_batch` keeps rare words out of the shuffle.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, _ = cut_into_words(batch["text"])
-            yield pa.record_batch(words.value_counts().flatten(), ["word", "times"])
+            counts = pa.record_batch(words.value_counts().flatten(), ["word", "times"])
+            yield counts.filter(counts["times"].to_numpy() >= least_per_batch)
 
     limit_batches(documents.sparkSession)
     counted = checkpoint(
