@@ -137,7 +137,7 @@ def test_no_awkward_trip_is_lost_or_doubled(spark, awkward_data):
     for query, rows in [
         (queries.predict_trip_amount, kept.where("month_start >= '2023-05-01'")),
         (queries.impute_passenger_count, paid.where("total_amount > 0")),
-        (queries.trip_anomaly_scores, kept),
+        (queries.trip_anomaly_scores, read_trips(spark, awkward_data)),
     ]:
         shown = ["service", "pickup_ts", "pulocationid"]
         assert_rows(query(spark, awkward_data).select(shown), rows.select(shown).collect())
@@ -199,6 +199,49 @@ def test_the_forecast_ignores_an_outage_a_flood_of_copies_and_late_files(spark):
         assert row.predicted_trips == pytest.approx(expected, rel=0.2, abs=0.1)
 
 
+def test_wrong_clocks_in_more_hours_than_the_files_cover_leave_the_forecast_alone(spark):
+    hours = [datetime(2023, 4, 1) + timedelta(hours=step) for step in range(91 * 24)]
+    stray = [
+        trip(hour - timedelta(weeks=52 * years), file_month="2023-05", tip_amount=1)
+        for hour in hours
+        for years in (1, 2)
+    ]
+    # The tip says how often each trip is repeated.
+    busy = [trip(hour, tip_amount=20 + 10 * hour.hour) for hour in hours]
+    copies = F.explode(F.sequence(F.lit(1), F.col("tip_amount").cast("int")))
+    trips = trip_frame(spark, busy + stray).withColumn("copy", copies)
+    for row in forecast_demand(trips, "2023-06", ["yellow"]).collect():
+        assert row.predicted_trips == pytest.approx(row.actual_trips, rel=0.01)
+
+
+def test_the_forecast_follows_a_service_that_has_lately_grown_tenfold(spark):
+    days = [datetime(2023, 1, 1, 8) + timedelta(days=day) for day in range(151)]
+    rows = [trip(day) for day in days for _ in range(100 if day.month == 5 else 10)]
+    forecast = forecast_demand(trip_frame(spark, rows), "2023-06", ["yellow"])
+    assert forecast.agg(F.sum("predicted_trips")).first()[0] == pytest.approx(30 * 100)
+
+
+def test_every_vendor_gets_its_own_passenger_estimate(spark):
+    riders = {vendor: 1 + place / 2 for place, vendor in enumerate([None, *range(11)])}
+    rows = [trip(vendor_id=vendor, passenger_count=count) for vendor, count in riders.items()] * 400
+    unseen = trip("2023-06-01 08:00", vendor_id=99)
+    trips, zones = trip_frame(spark, [*rows, unseen]), frame(spark, ZONE_FIELDS, [])
+    found = with_expected_passengers(trips, zones, "2023-05")
+    estimates = dict(found.select("vendor_id", "expected_passengers").distinct().collect())
+    assert estimates == pytest.approx({**riders, 99: 3.75}, abs=0.15)
+
+
+def test_rows_that_the_filter_removes_are_scored_by_what_they_lack(spark):
+    sound = {"pickup": "2023-04-03 12:00", "minutes": 18, "trip_distance": 3}
+    sound |= {"fare_amount": 10.5, "tip_amount": 0, "total_amount": 10.5}
+    lacking = ("passenger_count", "total_amount", "pickup_ts", "dropoff_ts")
+    rows = [trip(**sound | {name: None}, store_and_fwd_flag=name) for name in lacking] * 200
+    scored = with_anomaly_scores(trip_frame(spark, ordinary_trips(1000) + rows))
+    signal = F.when(F.col("anomaly_score") > 4, F.col("main_signal"))
+    found = scored.select("store_and_fwd_flag", signal).dropna(subset="store_and_fwd_flag")
+    assert_rows(found, [*zip(lacking, (None, "amount", "duration", "duration"))] * 200)
+
+
 @pytest.mark.parametrize("rhythms", [1, 3, 4])
 def test_zones_of_one_rhythm_share_a_cluster_whatever_their_size(spark, rhythms):
     rows = [

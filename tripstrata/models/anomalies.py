@@ -19,6 +19,7 @@ from tripstrata.functions.clock import month_number, seconds_between
 from tripstrata.functions.numbers import signed_log, weighted_sum
 from tripstrata.operators.joins import sized_for_join
 from tripstrata.operators.moments import sums_of_products
+from tripstrata.operators.quality import fails
 from tripstrata.session import checkpoint
 
 _BY_ROUTE = ("distance", "duration", "amount")
@@ -41,7 +42,7 @@ _OVERALL_WEIGHT = 0.15
 _PEERS = {
     "from_zone": "coalesce(pulocationid, -1)",
     "to_zone": "coalesce(dolocationid, -1)",
-    "is_daytime": "hour(pickup_ts) BETWEEN 7 AND 19",
+    "is_daytime": "(hour(pickup_ts) BETWEEN 7 AND 19) IS NOT FALSE",
 }
 
 
@@ -69,14 +70,19 @@ class _Cloud:
         )
 
 
-def with_anomaly_scores(kept: DataFrame) -> DataFrame:
-    """Every trip with its `anomaly_score` (mostly below 4) and the `main_signal` behind it."""
-    signals = _relative_to_peers(_with_signals(kept))
-    normal = _measure(signals.where(F.greatest(*map(F.abs, SIGNALS)) <= _NORMAL_SIGNAL))
-    return normal.scored(signals).select(*kept.columns, "anomaly_score", "main_signal")
+def with_anomaly_scores(trips: DataFrame) -> DataFrame:
+    """Every row with its `anomaly_score` (mostly below 4) and the `main_signal` behind it.
+
+    What is normal is learnt from the kept trips alone. A missing distance, time or total counts
+    as 0, and so stands out under the name of its signal.
+    """
+    signals = _relative_to_peers(_with_signals(trips))
+    is_normal = ~fails() & (F.greatest(*map(F.abs, SIGNALS)) <= _NORMAL_SIGNAL)
+    normal = _measure(signals.where(is_normal))
+    return normal.scored(signals).select(*trips.columns, "anomaly_score", "main_signal")
 
 
-def _with_signals(kept: DataFrame) -> DataFrame:
+def _with_signals(trips: DataFrame) -> DataFrame:
     """Add the signals, on logarithmic scales and all finite."""
     measures = {
         "distance": F.col("trip_distance") * 10,
@@ -86,7 +92,7 @@ def _with_signals(kept: DataFrame) -> DataFrame:
         "charges": unexplained_amount(),
         "date": month_number("month_start") - month_number("pickup_ts"),
     }
-    return kept.withColumns(
+    return trips.withColumns(
         {
             name: F.greatest(F.least(F.zeroifnull(signed_log(value)), F.lit(30)), F.lit(-30))
             for name, value in measures.items()
@@ -100,9 +106,8 @@ def _relative_to_peers(signals: DataFrame) -> DataFrame:
     A trip is not its own peer, or a fault on a rare route would hide itself. The fewer peers there
     are, the more it is compared with all trips instead, and the less its deviation counts.
     """
-    trips = signals.withColumns(
-        {name: F.expr(sql) for name, sql in {**_PEERS, "is_typical": _IS_TYPICAL}.items()}
-    )
+    peers = {name: F.expr(sql) for name, sql in _PEERS.items()}
+    trips = signals.withColumns({**peers, "is_typical": ~fails() & F.expr(_IS_TYPICAL)})
     sums = checkpoint(
         trips.groupBy(*_PEERS).agg(
             F.count_if("is_typical").alias("peers"),

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.clock import period_start
+from tripstrata.functions.clock import month_of, period_start
 from tripstrata.months import first_day
 from tripstrata.services import SERVICE_NAMES
 from tripstrata.session import checkpoint
@@ -31,9 +31,12 @@ def forecast_demand(
     """
     start = first_day(month)
     is_known = f"month_start < DATE '{start}' AND pickup_ts < TIMESTAMP_NTZ '{start}'"
+    in_own_file = F.expr(is_known) & (month_of("pickup_ts") == F.col("month_start"))
     hourly = checkpoint(
         kept.groupBy("service", period_start("pickup_ts", "1 hour").alias("hour_start")).agg(
-            F.expr("count(*) AS actual_trips"), F.expr(f"count_if({is_known}) AS known_trips")
+            F.expr("count(*) AS actual_trips"),
+            F.expr(f"count_if({is_known}) AS known_trips"),
+            F.bool_or(in_own_file).alias("has_file"),
         )
     )
     hours = _with_slot(
@@ -42,7 +45,7 @@ def forecast_demand(
             F.expr(f"TIMESTAMP_NTZ '{start}' + INTERVAL 1 HOUR * id AS hour_start"),
         )
     )
-    history = _without_spikes(_with_slot(hourly.where("known_trips > 0")))
+    history = _with_ordinary_trips(_with_slot(_hours_of_loaded_files(hourly)))
     return (
         hours.join(hourly, ["service", "hour_start"], "left")
         .join(_hour_shares(history, hours), _SLOT, "left")
@@ -60,11 +63,32 @@ def _with_slot(hours: DataFrame) -> DataFrame:
     return hours.selectExpr("*", "weekday(hour_start) AS weekday", "hour(hour_start) AS hour")
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Add `trips`: the known trips, but at most thrice what is usual at that hour of the week."""
-    alike = Window.partitionBy("service", "hour", F.expr("weekday < 5"))
-    usual = F.median("known_trips").over(alike)
-    return history.withColumn("trips", F.least("known_trips", 3 * (usual + 1)))
+def _hours_of_loaded_files(hourly: DataFrame) -> DataFrame:
+    """The `known_trips` in every hour of the months whose file is there; 0 in an empty hour.
+
+    Other months have only the trips of wrong clocks, which say nothing about demand.
+    """
+    hours = F.sequence(F.lit(0), 24 * F.day(F.last_day("month")) - 1)
+    return (
+        hourly.where("has_file")
+        .select("service", month_of("hour_start").alias("month"))
+        .distinct()
+        .withColumn("step", F.explode(hours))
+        .selectExpr("service", "to_timestamp_ntz(month) + INTERVAL 1 HOUR * step AS hour_start")
+        .join(hourly, ["service", "hour_start"], "left")
+        .fillna(0, "known_trips")
+    )
+
+
+def _with_ordinary_trips(history: DataFrame) -> DataFrame:
+    """Add `trips`: the known trips, or in an outage or a flood the median at that hour of the week.
+
+    Medians alone would be 0 where trips are few, so counts within chance of them stand as they are.
+    """
+    known = F.col("known_trips")
+    median = F.median(known).over(Window.partitionBy(*_SLOT))
+    is_ordinary = F.abs(known - median) <= median / 2 + 4 * F.sqrt(median + 1)
+    return history.withColumn("trips", F.when(is_ordinary, known).otherwise(median))
 
 
 def _hour_shares(history: DataFrame, hours: DataFrame) -> DataFrame:
@@ -89,11 +113,11 @@ def _trips_per_day(history: DataFrame) -> DataFrame:
     service = Window.partitionBy("service")
     days = (
         history.groupBy("service", "weekday", F.to_date("hour_start").alias("day"))
-        .agg(F.sum("trips").alias("trips"))
+        .agg(F.sum("trips").alias("trips"), F.sum("known_trips").alias("known_trips"))
         .withColumn("age", F.row_number().over(service.orderBy(F.desc("day"))))
         .withColumn("usual", F.avg("trips").over(Window.partitionBy("service", "weekday")))
     )
-    recent_ratio = F.when(F.col("age") <= _DAYS_FOR_THE_LEVEL, F.col("trips") / F.col("usual"))
+    recent_ratio = F.when(F.col("age") <= _DAYS_FOR_THE_LEVEL, F.try_divide("known_trips", "usual"))
     return (
         days.withColumn("level", F.median(recent_ratio).over(service))
         .groupBy("service", "weekday")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.clock import is_weekend
 from tripstrata.models.linear import LinearModel, constant_model, daily_waves, fit_linear
 from tripstrata.months import first_day
+from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.quality import keep_paid, recorded_passengers
 from tripstrata.operators.zones import with_both_zones
 from tripstrata.services import SERVICE_NAMES
@@ -21,8 +22,8 @@ _TERMS = [
     "serves_airport",
 ]
 
-# The most frequent meter vendors get a term each; all others share the intercept.
-_VENDORS_WITH_A_TERM = 8
+# A meter vendor needs this many trips before half of its deviation is believed.
+_VENDOR_DOUBT = 20
 _LOWEST_ESTIMATE = 0.1
 
 
@@ -41,26 +42,24 @@ def with_expected_passengers(trips: DataFrame, zones: DataFrame, before_month: s
             "serves_airport": F.expr("from_airport OR to_airport"),
         }
     )
-    model = _fit(described.where(F.col("month_start") < first_day(before_month)))
-    expected = F.greatest(model.prediction(), F.lit(_LOWEST_ESTIMATE))
-    return described.select(*paid.columns, expected.alias("expected_passengers"))
+    model, vendors = _fit(described.where(F.col("month_start") < first_day(before_month)))
+    joined = described.join(vendors, F.expr("vendor_id <=> known_vendor"), "left")
+    expected = F.greatest(model.prediction() + F.zeroifnull("deviation"), F.lit(_LOWEST_ESTIMATE))
+    return joined.select(*paid.columns, expected.alias("expected_passengers"))
 
 
-def _fit(examples: DataFrame) -> LinearModel:
+def _fit(examples: DataFrame) -> tuple[LinearModel, DataFrame]:
+    """The model for all vendors together, and each `known_vendor` with its `deviation` from it."""
     cells = checkpoint(
         examples.where("recorded_passengers < double('inf')")
         .groupBy(*_FEATURES)
         .agg(F.avg("recorded_passengers").alias("target"), F.count("*").alias("weight"))
     )
-    vendors = (
-        cells.groupBy("vendor_id")
-        .agg(F.sum("weight").alias("trips"))
-        .orderBy(F.desc("trips"), "vendor_id")
-        .take(_VENDORS_WITH_A_TERM)
-    )
-    if not vendors:
-        return constant_model(1)
-    by_vendor = [f"vendor_id <=> {row.vendor_id}" for row in vendors if row.vendor_id is not None]
+    (trips,) = cells.agg(F.sum("weight")).first()
     # The fewer trips there are, the closer the estimates stay to the overall mean.
-    ridge = 1e-4 + 100 / sum(row.trips for row in vendors)
-    return fit_linear(cells, _TERMS + by_vendor, ridge)
+    model = fit_linear(cells, _TERMS, ridge=1e-4 + 100 / trips) if trips else constant_model(1)
+    excess = F.sum(F.col("weight") * (F.col("target") - model.prediction()))
+    vendors = cells.groupBy(F.col("vendor_id").alias("known_vendor")).agg(
+        (excess / (F.sum("weight") + _VENDOR_DOUBT)).alias("deviation")
+    )
+    return model, as_lookup(vendors)

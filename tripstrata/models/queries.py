@@ -66,8 +66,8 @@ def cluster_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kept trip with a score of how unusual it is, and the signal that makes it so."""
-    return with_anomaly_scores(read_kept_trips(spark, data_dir)).select(
+    """Every trip with a score of how unusual it is, and the signal that makes it so."""
+    return with_anomaly_scores(read_trips(spark, data_dir)).select(
         *FILE, *TRIP_KEY, "trip_distance", "total_amount", "anomaly_score", "main_signal"
     )
 
