@@ -10,6 +10,8 @@ from tests.compare import assert_rows, changed_folders, data_files
 from tests.made_up import frame
 from tripstrata.sources.catalog import Table
 from tripstrata.sources.comments import DescriptionMap, DescriptionTable
+from tripstrata.sources.lake import Lake
+from tripstrata.sources.managed import ManagedTable
 
 FIELDS = {"amount": "double", "part": "string"}
 
@@ -98,7 +100,70 @@ def test_someone_elses_table_of_the_same_name_is_not_overwritten(spark, lake):
     frame(spark, FIELDS, [(1, "a")]).write.partitionBy("part").saveAsTable(table.full_name)
     with pytest.raises(ValueError, match="another overwrite mode"):
         table.overwrite(frame(spark, FIELDS, [(2, "b")]))
-    assert_rows(table.read(), [(1, "a")])
+    assert_rows(spark.table(table.full_name), [(1, "a")])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_another_lakes_table_of_the_same_name_is_not_read(spark, lake, tmp_path, partition_by):
+    Table(lake.refined, "bills", partition_by).overwrite(frame(spark, FIELDS, [(1, "a")]))
+    other = Lake.at(spark, tmp_path / "other", refined_db=lake.refined.name)
+    with pytest.raises(ValueError, match="or location"):
+        Table(other.refined, "bills", partition_by).read()
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_reader_follows_what_another_catalog_writes(spark, open_lake, partition_by):
+    writer, reader = (Table(open_lake().refined, "bills", partition_by) for _ in range(2))
+    writer.overwrite(frame(spark, FIELDS, [(1, "a")]))
+    assert_rows(reader.read(), [(1, "a")])
+    writer.overwrite(frame(spark, {**FIELDS, "fee": "double"}, [(2, "a", 0.5), (3, "b", None)]))
+    assert_rows(reader.read().select(*FIELDS, "fee"), [(2, "a", 0.5), (3, "b", None)])
+
+
+def test_a_failure_in_the_last_stage_keeps_rows_and_comments_for_every_catalog(spark, open_lake):
+    texts = {None: "Totals.", "amount": "Money.", "part": ""}
+    table, afresh = (described(Table(open_lake().trusted, "totals"), texts) for _ in range(2))
+    totals = frame(spark, FIELDS, [(2, "b")]).groupBy("part").agg(F.sum("amount").alias("amount"))
+    failing = totals.withColumn("amount", F.expr("IF(amount > 0, raise_error('lost'), amount)"))
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(failing)
+    assert not table.attach()
+
+    table.overwrite(frame(spark, FIELDS, [(1, "a")]))
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(failing)
+    for reader in (table, afresh):
+        assert_rows(reader.read(), [(1, "a")])
+        assert reader.comments() == texts
+
+    opened_early = afresh.read()
+    table.overwrite(totals)
+    assert_rows(opened_early, [(1, "a")])
+    assert_rows(spark.table(table.full_name), [(2, "b")])
+
+
+def test_a_catalog_must_be_known_and_then_names_and_manages_the_tables(configure, open_lake):
+    with pytest.raises(ValueError, match="unknown catalog 'prod'"):
+        open_lake(catalog="prod")
+    configure("spark.sql.catalog.prod", "org.example.Catalog")
+    trips = open_lake(catalog="prod", refined_db="clean").trips
+    assert isinstance(trips, ManagedTable) and trips.full_name == "`prod`.`clean`.`trips`"
+
+
+def test_a_managed_table_is_declared_extended_and_owned_by_plain_sql(
+    spark, monkeypatch, lake, tmp_path
+):
+    # Spark's own catalog takes the same statements, but not the writer that other catalogs use.
+    monkeypatch.setattr(ManagedTable, "_write", Table._write)
+    table = described(ManagedTable(lake.refined, "bills", ["part"]), {None: HOSTILE, "fee": "New."})
+    table.append(frame(spark, FIELDS, [(1, "a")]))
+    table.append(frame(spark, {**FIELDS, "fee": "double"}, [(3, "c", 0.75)]))
+    assert_rows(table.read(), [(1, None, "a"), (3, 0.75, "c")])
+    assert table.comments() == {None: HOSTILE, "amount": "", "fee": "New.", "part": ""}
+    assert table.partitions() == [("a",), ("c",)] and table.files().count() == 2
+    other = Lake.at(spark, tmp_path / "other", refined_db=lake.refined.name)
+    with pytest.raises(ValueError, match="another location"):
+        ManagedTable(other.refined, "bills", ["part"]).read()
 
 
 def test_comments_arrive_literally_and_outlast_overwrites(spark, lake):

@@ -7,6 +7,8 @@ import pytest
 from tests.compare import assert_rows
 from tests.made_up import land, trip, write_data_folder
 from tripstrata.cli import main
+from tripstrata.services import YELLOW
+from tripstrata.sources.lake import Lake
 
 
 @pytest.fixture
@@ -52,6 +54,39 @@ def test_load_and_reload_from_a_data_folder(spark, command, tmp_path, capsys):
     assert spark.catalog.getTable(monthly).description == "Our own text."
 
 
+def test_a_roll_back_restores_the_trips_and_both_indicators(spark, command, tmp_path, capsys):
+    def published():
+        lake = Lake.scratch(spark, f"{tmp_path}/lake")
+        tables = (lake.trips, lake.monthly_mean_amount, lake.hourly_mean_passengers)
+        return [sorted(table.read().collect()) for table in tables]
+
+    shared = f"--landing {tmp_path}/in --services green yellow"
+    land(tmp_path / "in", [trip(), trip(service="green")])
+    command(f"load {shared} --start 1/1/2023 --end 1/1/2023 --versioned")
+    before = published()
+    land(tmp_path / "in", [trip(total_amount=99), trip("2023-02-01 09:00", service="green")])
+    command(f"reload {shared}")
+    assert all(old != new for old, new in zip(before, published()))
+    command("versions")
+    assert "2023-02-01" in capsys.readouterr().out
+    command("roll-back")
+    command("expire --keep 1")
+    assert published() == before
+
+
+def test_a_declared_field_survives_a_reload_that_does_not_name_it(spark, command, tmp_path):
+    shared = f"--landing {tmp_path}/in --services yellow"
+    with_fee = YELLOW.with_fields(district_fee="double").fields
+    land(tmp_path / "in", [trip(district_fee=0.5)], with_fee)
+    command("setup --tables")
+    command(f"load {shared} --start 1/1/2023 --end 1/1/2023 --fields district_fee:double")
+    table = Lake.scratch(spark, f"{tmp_path}/lake").trips
+    assert table.read().first().district_fee == 0.5
+    land(tmp_path / "in", [trip(district_fee=0.75)], with_fee)
+    command(f"reload {shared}")
+    assert table.read().first().district_fee == 0.75
+
+
 def test_a_stream_is_followed_twice_with_its_arguments_in_a_file(spark, command, tmp_path):
     data = write_data_folder(tmp_path / "data", [trip(), trip(service="green")])
     (tmp_path / "arguments").write_text(f"stream_hourly_passengers\n--data={data}\n")

@@ -9,18 +9,19 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, changed_folders, data_files, local_path
-from tests.made_up import land, trip, trip_frame, write_file
+from tests.made_up import DOC_FIELDS, frame, land, trip, trip_frame, write_data_folder, write_file
 from tripstrata.audits.layers import reconcile
 from tripstrata.operators import indicators
 from tripstrata.plans import corrections
 from tripstrata.plans.compaction import compact
 from tripstrata.plans.extract import Extracted, extract_months, run_extract
 from tripstrata.plans.load import run_load, run_reload
+from tripstrata.plans.queries import document_tables
 from tripstrata.plans.setup import run_setup
 from tripstrata.plans.transform import run_quarantine, run_transform, write_refined
 from tripstrata.plans.trusted import refresh_trusted, run_trusted
 from tripstrata.services import GREEN, SERVICES, YELLOW, Service
-from tripstrata.sources.landing import MonthlyFiles
+from tripstrata.sources.landing import FirstDeliveries, MonthlyFiles
 from tripstrata.sources.raw import RawLayer
 
 DECEMBER, JANUARY, FEBRUARY = date(2022, 12, 1), date(2023, 1, 1), date(2023, 2, 1)
@@ -326,6 +327,40 @@ def test_reconciliation_names_the_first_layer_that_lags(lake, landing, landed):
     )
 
 
+@pytest.mark.parametrize("service", SERVICES, ids=lambda service: service.name)
+def test_reconciliation_notices_a_change_in_any_one_declared_field(spark, lake, tmp_path, service):
+    common = {"vendorid": "vendor_id", service.pickup: "pickup_ts", service.dropoff: "dropoff_ts"}
+    others = {"string": "Y", "timestamp_ntz": datetime(2020, 1, 1), "bigint": 7, "double": 7}
+    changes = [{common.get(name, name): others[kind]} for name, kind in service.fields.items()]
+    # The last change only moves a value to the next field, which was null.
+    changes.append({"extra": None, "mta_tax": 0.5})
+    months = [f"{2000 + number}-01" for number in range(len(changes))]
+    first = [trip(service=service.name, file_month=month, extra=0.5) for month in months]
+    amended = [row | change for row, change in zip(first, changes)]
+    old, new = (
+        FirstDeliveries(spark, write_data_folder(tmp_path / name, rows))
+        for name, rows in {"old": first, "new": amended}.items()
+    )
+    extract_months(lake, old, [service])
+    statuses = [row.status for row in reconcile(lake, new, [service]).collect()]
+    assert statuses == ["raw_outdated"] * len(changes)
+
+
+def test_a_file_without_kept_trips_is_not_blamed_on_the_transform(lake, landing, landed):
+    run_reload(lake, landing, GREEN)
+    land(landed, [trip("2023-02-10 08:00", total_amount=0, service="green")])
+    assert reconcile(lake, landing, [GREEN]).first().status == "raw_outdated"
+    run_reload(lake, landing, GREEN)
+    assert reconcile(lake, landing, [GREEN]).first().status == "unusable_file"
+
+
+def test_tables_are_documented_from_the_descriptions_alone(spark, tmp_path):
+    docs = frame(spark, DOC_FIELDS, [("trips", "service", "A  fleet.")])
+    docs.write.parquet(str(tmp_path / "table_docs.parquet"))
+    comments = dict(document_tables(spark, str(tmp_path)).collect())
+    assert len(comments) == 19 and comments["trips.service"] == "A fleet."
+
+
 def test_compaction_rewrites_only_scattered_partitions_and_keeps_their_rows(spark, lake):
     rows = [trip(total_amount=amount) for amount in range(1, 41)] + [trip("2023-02-01 10:00")]
     write_refined(lake, trip_frame(spark, rows).repartition(5))

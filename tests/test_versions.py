@@ -5,14 +5,24 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import trip, trip_frame
-from tripstrata.plans.versions import VersionedTrips
+from tests.compare import data_files, local_path
+from tests.made_up import land, trip, trip_frame
+from tripstrata.operators.refine import refine
+from tripstrata.plans.load import run_reload
+from tripstrata.sources import files
+from tripstrata.sources.landing import MonthlyFiles
+
+
+@pytest.fixture
+def lake(open_lake):
+    return open_lake(versioned=True)
 
 
 @pytest.fixture
 def months_at(spark):
     def trips(amount, *months):
-        return trip_frame(spark, [trip(f"2023-0{m}-05 10:00", total_amount=amount) for m in months])
+        rows = [trip(f"2023-0{month}-05 10:00", total_amount=amount) for month in months]
+        return refine(trip_frame(spark, rows))
 
     return trips
 
@@ -22,7 +32,7 @@ def totals(rows):
 
 
 def test_readers_see_only_whole_published_versions(spark, open_lake, months_at):
-    table = VersionedTrips(open_lake())
+    table = open_lake(versioned=True).trips
     first = table.stage(months_at(1, 1, 2, 3))
     table.publish(first)
     opened_early = table.read()
@@ -32,14 +42,14 @@ def test_readers_see_only_whole_published_versions(spark, open_lake, months_at):
     table.publish(second)
 
     assert totals(opened_early) == totals(table.read(first)) == [1, 1, 1]
-    assert totals(spark.sql(f"SELECT * FROM {table.view_name}")) == [1, 2, 2, 2]
-    assert totals(VersionedTrips(open_lake()).read()) == [1, 2, 2, 2]
+    assert totals(spark.sql(f"SELECT * FROM {table.full_name}")) == [1, 2, 2, 2]
+    assert totals(open_lake().trips.read()) == [1, 2, 2, 2]
     with pytest.raises(ValueError, match="not among the published"):
         table.read(never_published)
 
 
 def test_a_reader_that_never_pauses_finds_no_mixture_and_no_gap(spark, lake, months_at):
-    table = VersionedTrips(lake)
+    table = lake.trips
 
     def load(*amounts):
         for amount in amounts:
@@ -50,14 +60,14 @@ def test_a_reader_that_never_pauses_finds_no_mixture_and_no_gap(spark, lake, mon
     with ThreadPoolExecutor(1) as pool:
         reloads = pool.submit(load, 2, 3, 4)
         while not reloads.done():
-            seen.append(totals(spark.table(table.view_name)))
+            seen.append(totals(spark.table(table.full_name)))
     reloads.result()
     assert seen == sorted(seen) and all(amounts == amounts[:1] * 3 != [] for amounts in seen)
     assert totals(table.read()) == [4, 4, 4]
 
 
 def test_a_withdrawn_version_gives_its_months_back(lake, months_at):
-    table = VersionedTrips(lake)
+    table = lake.trips
     loads = [months_at(1, 1, 2), months_at(99, 1, 2, 3), months_at(2, 2)]
     first, mistaken, last = map(table.stage, loads)
     for version in (first, mistaken, last):
@@ -69,10 +79,75 @@ def test_a_withdrawn_version_gives_its_months_back(lake, months_at):
 
 
 def test_a_version_whose_load_failed_cannot_be_published(lake, months_at):
-    table = VersionedTrips(lake)
+    table = lake.trips
     fault = F.raise_error("executor lost").cast("bigint")
     with pytest.raises(Exception, match="executor lost"):
         table.stage(months_at(1, 1).withColumn("vendor_id", fault))
     with pytest.raises(ValueError, match="load failed"):
         table.publish(1)
     assert table.stage(months_at(1, 1)) == 2
+
+
+def test_a_reader_with_its_own_catalog_sees_whole_versions_of_real_reloads(
+    spark, tmp_path, lake, open_lake
+):
+    def reload(*amounts):
+        for amount in amounts:
+            land(tmp_path / "in", [trip(f"2023-0{m}-05 10:00", total_amount=amount) for m in "123"])
+            run_reload(lake, MonthlyFiles(spark, str(tmp_path / "in")), "yellow")
+
+    reload(1)
+    reader, seen = open_lake().trips, []
+    with ThreadPoolExecutor(1) as pool:
+        reloads = pool.submit(reload, 2, 3)
+        while not reloads.done():
+            seen.append(totals(reader.read()))
+    reloads.result()
+    assert seen == sorted(seen) and all(amounts == amounts[:1] * 3 != [] for amounts in seen)
+    assert totals(reader.read()) == [3, 3, 3]
+    assert spark.catalog.getTable(reader.full_name).description == reader.comments()[None] != ""
+    assert all(column.description for column in spark.catalog.listColumns(reader.full_name))
+
+
+def test_writes_in_one_version_appear_together_or_not_at_all(lake, months_at):
+    lake.trips.overwrite(months_at(1, 1, 2))
+    with pytest.raises(OSError), lake.one_version() as draft:
+        draft.trips.overwrite(months_at(99, 1))
+        raise OSError("the second service fails")
+    with lake.one_version() as draft:
+        draft.trips.overwrite(months_at(2, 2))
+        assert totals(lake.trips.read()) == [1, 1]
+        draft.trips.overwrite(months_at(2, 3))
+    lake.trips.overwrite(months_at(3))
+    assert totals(lake.trips.read()) == [1, 2, 2] and lake.trips.versions() == [1, 3]
+
+
+def test_expiry_frees_only_what_no_remaining_version_holds(lake, months_at):
+    table = lake.history
+    for rows in (months_at(1, 1, 2, 3), months_at(2, 1), months_at(3, 2)):
+        table.overwrite(rows)
+    before = data_files(table.folder)
+    for _ in range(2):
+        assert table.expire(keep=2) == []
+        (gone,) = before ^ data_files(table.folder)
+        assert gone.startswith("version=1/service=yellow/month_start=2023-01-01/")
+    assert [totals(table.read(version)) for version in (2, 3)] == [[2, 1, 1], [2, 3, 1]]
+    for refused in (lambda: table.read(1), lambda: table.withdraw(2), lambda: table.expire(0)):
+        with pytest.raises(ValueError):
+            refused()
+
+
+def test_what_an_earlier_run_wrote_is_listed_and_not_deleted(monkeypatch, lake, months_at):
+    for amount in (1, 2):
+        lake.trips.overwrite(months_at(amount, 1))
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    (unneeded,) = lake.history.expire(keep=1)
+    assert local_path(unneeded).match("version=1/*/*") and data_files(unneeded)
+
+
+def test_a_lake_that_was_loaded_in_place_stays_so(open_lake, months_at):
+    open_lake().trips.overwrite(months_at(1, 1))
+    with pytest.raises(ValueError, match="only a new lake"):
+        open_lake(versioned=True)
+    with pytest.raises(ValueError, match="keeps no versions"):
+        open_lake().history.versions()

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.conform import conform
 from tripstrata.operators.quality import fails
+from tripstrata.operators.refine import KEPT_FIELDS
 from tripstrata.operators.unify import FILE, unify, union_all
 from tripstrata.services import Service, resolve_services
 from tripstrata.sources.lake import Lake
 from tripstrata.sources.landing import Landing
 
-# Of the fields that reach the refined table. Sums of 24 bits can't overflow below 10^12 rows.
-_CHECKSUM = "xxhash64(vendor_id, pickup_ts, dropoff_ts, passenger_count, total_amount) >> 40"
-
 _STATUS = """
     CASE WHEN landed_rows = 0 THEN 'not_landed'
          WHEN raw_rows = 0 THEN 'not_extracted'
          WHEN raw_rows != landed_rows OR raw_sum != landed_sum THEN 'raw_outdated'
-         WHEN refined_rows != raw_kept OR refined_sum != raw_kept_sum THEN 'refined_outdated'
+         WHEN raw_kept = 0 AND refined_rows > 0 THEN 'unusable_file'
+         WHEN refined_rows != raw_kept OR refined_kept_sum != raw_kept_sum THEN 'refined_outdated'
          ELSE 'in_step' END
 """
 
@@ -29,29 +28,34 @@ _STATUS = """
 def reconcile(lake: Lake, landing: Landing, services: Iterable[str | Service]) -> DataFrame:
     """Per service and month: the rows in each layer, and a `status` that names the first break.
 
-    'not_landed': the lake holds a month whose file is gone. 'not_extracted' and 'raw_outdated':
-    the extract has to run. 'refined_outdated': the transform has to. Otherwise 'in_step'. Layers
-    are compared by row counts and checksums, so amended values show too and no row is shuffled.
+    'not_extracted' and 'raw_outdated': the extract has to run. 'refined_outdated': the transform
+    has to. No job can mend 'not_landed', where the lake holds a month whose file is gone, or
+    'unusable_file', where the file has no kept trips and so earlier ones stay published. Otherwise
+    'in_step'. Layers are compared by counts and by checksums of all the fields that they share,
+    so amended values show too and no row is shuffled.
     """
-    fleets = resolve_services(services)
-    layers = [("raw", lake.raw.read_trips(fleets))]
+    fleets, layers = resolve_services(services), []
     for service in fleets:
-        conformed = (conform(rows, service) for rows in landing.read(service))
-        layers += [("landed", unify(rows, service)) for rows in conformed]
+        files = [("landed", conform(rows, service)) for rows in landing.read(service)]
+        for name, rows in [*files, ("raw", lake.raw.read(service))]:
+            declared = (
+                (F.col(field) if field in rows.columns else F.lit(None)).try_cast(kind)
+                for field, kind in service.fields.items()
+            )
+            layers.append((name, unify(rows.withColumn("whole", _checksum(*declared)), service)))
     if lake.trips.attach():
-        lake.trips.refresh()
-        is_asked_for = F.col("service").isin([service.name for service in fleets])
-        layers.append(("refined", lake.trips.read().where(is_asked_for)))
-    summed = F.expr(_CHECKSUM).alias("checksum"), (~fails()).alias("is_kept")
+        refined = lake.trips.read().where(F.col("service").isin([fleet.name for fleet in fleets]))
+        layers.append(("refined", refined.withColumn("whole", F.lit(0))))
+    summed = "whole", _checksum(*map(F.col, KEPT_FIELDS)).alias("part"), (~fails()).alias("is_kept")
     return (
         union_all(rows.select(*FILE, F.lit(name).alias("layer"), *summed) for name, rows in layers)
         .groupBy(*FILE)
         .pivot("layer", ["landed", "raw", "refined"])
         .agg(
             F.expr("count(*) AS rows"),
-            F.expr("sum(checksum) AS sum"),
+            F.expr("sum(whole) AS sum"),
             F.expr("count_if(is_kept) AS kept"),
-            F.expr("sum(IF(is_kept, checksum, 0)) AS kept_sum"),
+            F.expr("sum(IF(is_kept, part, 0)) AS kept_sum"),
         )
         .fillna(0)
         .selectExpr(
@@ -63,3 +67,8 @@ def reconcile(lake: Lake, landing: Landing, services: Iterable[str | Service]) -
             f"{_STATUS} AS status",
         )
     )
+
+
+def _checksum(*values: Column) -> Column:
+    """24 bits, whose sum can't overflow below 10^12 rows. Spark's hash passes over a null."""
+    return F.shiftright(F.xxhash64(*values, *(value.isNull() for value in values)), 40)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import each_month, month_label, month_number, month_of
@@ -22,23 +24,29 @@ def requested_months(requests: DataFrame) -> DataFrame:
 
 def request_status(requests: DataFrame) -> DataFrame:
     """For each request the first reason to refuse it, or 'ok' and how many files it asks for."""
-    is_unknown = F.exists("services", lambda name: name.isNull() | ~name.isin(*SERVICE_NAMES))
-    status = (
-        F.when(F.expr("first IS NULL OR last IS NULL"), "bad_date")
-        .when(F.expr("last < first"), "reversed")
-        .when(F.expr("services IS NULL OR size(services) = 0"), "no_service")
-        .when(is_unknown, "unknown_service")
-        .otherwise("ok")
-    )
     months = (month_number("last") - month_number("first") + 1).cast("bigint")
     files = F.when(F.col("status") == "ok", months * F.size(F.array_distinct("services")))
     return (
         _with_range(requests)
-        .withColumn("status", status)
+        .withColumn("status", _status())
         .select("request_id", "status", files.alias("file_count"))
     )
 
 
+def requested_files(requests: DataFrame, earliest: date | None, latest: date | None) -> DataFrame:
+    """One row per accepted request, service and month from `earliest` through `latest`."""
+    within = {"first": F.greatest("first", F.lit(earliest)), "last": F.least("last", F.lit(latest))}
+    return (
+        _with_range(requests)
+        .where(_status() == "ok")
+        .withColumns(within)
+        .where("first <= last")
+        .withColumn("service", F.explode(F.array_distinct("services")))
+        .withColumn("month_start", F.explode(each_month("first", "last")))
+        .select("request_id", "requested_at", *FILE)
+    )
+
+
 def file_coverage(requests: DataFrame, trips: DataFrame, later_rows: DataFrame) -> DataFrame:
     """For each service and month asked for, whether its file was 'delivered', 'late' or 'missing'.
 
@@ -77,6 +85,17 @@ def file_coverage(requests: DataFrame, trips: DataFrame, later_rows: DataFrame)
     )
 
 
+def _status() -> Column:
+    is_unknown = F.exists("services", lambda name: name.isNull() | ~name.isin(*SERVICE_NAMES))
+    return (
+        F.when(F.expr("first IS NULL OR last IS NULL"), "bad_date")
+        .when(F.expr("last < first"), "reversed")
+        .when(F.expr("services IS NULL OR size(services) = 0"), "no_service")
+        .when(is_unknown, "unknown_service")
+        .otherwise("ok")
+    )
+
+
 def _with_range(requests: DataFrame) -> DataFrame:
     """Add the `first` and `last` month of the range, each null if its date is invalid."""
     return requests.withColumns(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -17,14 +18,18 @@ from tripstrata.operators import indicators
 from tripstrata.plans import queries as job_queries
 from tripstrata.plans.compaction import compact
 from tripstrata.plans.extract import run_extract
-from tripstrata.plans.load import run_load, run_reload
-from tripstrata.plans.setup import run_setup
+from tripstrata.plans.load import roll_back, run_load, run_reload
+from tripstrata.plans.queue import load_log, run_queue
+from tripstrata.plans.review import review_log, run_review
+from tripstrata.plans.setup import create_tables, run_setup
 from tripstrata.plans.transform import run_quarantine, run_transform
 from tripstrata.plans.trusted import refresh_trusted, run_trusted
 from tripstrata.reports import queries as report_queries
-from tripstrata.services import SERVICE_NAMES
-from tripstrata.session import session_builder
+from tripstrata.services import SERVICE_NAMES, Service, resolve_services
+from tripstrata.session import literal_rows, session_builder
+from tripstrata.sources.catalog import SESSION_CATALOG
 from tripstrata.sources.comments import DescriptionTable
+from tripstrata.sources.data_folder import read_table
 from tripstrata.sources.lake import DEFAULT_DESCRIPTIONS, Lake
 from tripstrata.sources.landing import LAYOUTS, Landing
 from tripstrata.streaming import queries as stream_queries
@@ -66,11 +71,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _setup(spark: SparkSession, args: Arguments) -> None:
     """Create the raw folder and the databases if absent."""
     run_setup(_lake(spark, args))
+    if args.tables:
+        create_tables(_lake(spark, args))
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Load the landed files of a date range into the raw layer."""
-    run_extract(_lake(spark, args), _landing(spark, args), args.start, args.end, args.services)
+    run_extract(_lake(spark, args), _landing(spark, args), args.start, args.end, _declared(args))
 
 
 def _transform(spark: SparkSession, args: Arguments) -> None:
@@ -91,17 +98,52 @@ def _trusted(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Run setup, extract, transform and trusted for a date range."""
     lake, landing = _lake(spark, args), _landing(spark, args)
-    run_load(lake, landing, args.start, args.end, args.services, args.run_id)
+    run_load(lake, landing, args.start, args.end, _declared(args), args.run_id, _carried(args))
 
 
 def _reload(spark: SparkSession, args: Arguments) -> None:
     """Replace months that were delivered again, and refresh the indicators."""
-    lake = _lake(spark, args)
-    for service in args.services:
-        run_reload(lake, _landing(spark, args), service, args.months, args.least_share)
+    lake, landing = _lake(spark, args), _landing(spark, args)
+    with lake.one_version() as draft:
+        for service in _declared(args):
+            run_reload(draft, landing, service, args.months, args.least_share, _carried(args))
     refresh_trusted(lake)
 
 
+def _versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the readable versions of the refined table, with the months that each wrote."""
+    table = _lake(spark, args).history
+    readable = table.versions()
+    written = ((int(number), *file) for number, *file in table.stored.stored_partitions())
+    listed = sorted(file for file in written if file[0] in readable)
+    return literal_rows(spark, listed, "version int, service string, month_start date")
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Take a version of the refined table back, and the indicators with it."""
+    roll_back(_lake(spark, args), args.version)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Give up the refined table's older versions, and print the folders that may be removed."""
+    for folder in _lake(spark, args).history.expire(args.keep):
+        print(folder.path)
+
+
+def _queue(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Work off a data folder's load requests, and show the log of all files loaded."""
+    lake = _lake(spark, args)
+    run_queue(lake, read_table(spark, args.data, "load_requests"), args.data)
+    return load_log(lake).read()
+
+
+def _review(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish the complete later deliveries, hold the others, and show all decisions."""
+    lake = _lake(spark, args)
+    run_review(lake, args.data, args.services, args.least_share)
+    return review_log(lake).read()
+
+
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show for each month whether landed files, raw layer and refined table agree."""
     months = reconcile(_lake(spark, args), _landing(spark, args), args.services)
@@ -140,9 +182,11 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
         spark,
         args.lake,
         raw_path=args.raw_path,
+        catalog=args.catalog,
         refined_db=args.refined_db,
         trusted_db=args.trusted_db,
         descriptions=texts,
+        versioned=args.versioned,
     )
 
 
@@ -150,6 +194,21 @@ def _landing(spark: SparkSession, args: Arguments) -> Landing:
     return LAYOUTS[args.layout](spark, args.landing)
 
 
+def _declared(args: Arguments) -> list[Service]:
+    return [service.with_fields(**dict(args.fields)) for service in resolve_services(args.services)]
+
+
+def _carried(args: Arguments) -> list[str]:
+    return [name for name, _ in args.fields]
+
+
+def _field(text: str) -> tuple[str, str]:
+    match = re.fullmatch(r"(\w+):(string|bigint|double|timestamp_ntz)", text.lower())
+    if not match:
+        raise argparse.ArgumentTypeError("TYPE is string, bigint, double or timestamp_ntz")
+    return match[1], match[2]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tripstrata",
@@ -167,19 +226,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("setup", _setup, "lake")
-    command("extract", _extract, "lake", "landing", "dates", "services")
+    setup = command("setup", _setup, "lake")
+    setup.add_argument("--tables", action="store_true", help="also create the published tables")
+    command("extract", _extract, "lake", "landing", "dates", "services", "fields")
     transform = command("transform", _transform, "lake", "services", "months")
     transform.add_argument("--extra-columns", nargs="+", default=(), help="raw fields to keep too")
     command("quarantine", _quarantine, "lake", "services", "months")
     trusted = command("trusted", _trusted, "lake")
     trusted.add_argument("--incremental", action="store_true", help="read changed partitions only")
-    load = command("load", _load, "lake", "landing", "dates", "services")
+    load = command("load", _load, "lake", "landing", "dates", "services", "fields")
     load.add_argument("--run-id", help="a restart under the same id skips the finished tasks")
-    reload = command("reload", _reload, "lake", "landing", "services", "months")
+    reload = command("reload", _reload, "lake", "landing", "services", "months", "fields")
     reload.add_argument(
         "--least-share", type=float, default=0, help="of the stored rows that a new file must reach"
     )
+    command("queue", _queue, "lake", "data", "output")
+    review = command("review", _review, "lake", "data", "services", "output")
+    review.add_argument(
+        "--least-share", type=float, default=0.9, help="of a month's trips that a file must reach"
+    )
+    command("versions", _versions, "lake", "output")
+    back = command("roll-back", _roll_back, "lake")
+    back.add_argument("--version", type=int, help="default: the newest")
+    expire = command("expire", _expire, "lake")
+    expire.add_argument("--keep", type=int, required=True, help="how many versions stay")
     command("reconcile", _reconcile, "lake", "landing", "services", "output")
     command("compact", _compact, "lake", "output")
 
@@ -207,9 +277,11 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
     option("lake", "--lake", "folder that holds the layers", required=True)
     option("lake", "--raw-path", "folder of the raw layer (default: LAKE/raw)")
+    option("lake", "--catalog", "default: %(default)s", default=SESSION_CATALOG)
     option("lake", "--refined-db", "default: %(default)s", default="refined")
     option("lake", "--trusted-db", "default: %(default)s", default="trusted")
     option("lake", "--docs", "descriptions as Parquet or JSON (default: the built-in texts)")
+    option("lake", "--versioned", "let a new lake keep its trips' history", action="store_true")
     option("landing", "--landing", "folder in which files arrive", required=True)
     option(
         "landing",
@@ -222,6 +294,15 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     option("dates", "--end", "any day of the last month, dd/MM/yyyy", required=True)
     option("months", "--months", "default: all", nargs="+", metavar="yyyy-MM")
     option("services", "--services", "one or more", nargs="+", choices=SERVICE_NAMES, required=True)
+    option(
+        "fields",
+        "--fields",
+        "further fields of the files; once the refined table has them, all jobs carry them",
+        nargs="+",
+        type=_field,
+        default=(),
+        metavar="NAME:TYPE",
+    )
     option("data", "--data", "the data folder", required=True)
     option("output", "--output", "new folder for the result as Parquet (default: print it)")
     return dict(groups)

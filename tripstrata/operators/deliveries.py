@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import to_micros
 from tripstrata.operators.joins import with_group_max
+from tripstrata.operators.quality import fails
+from tripstrata.operators.unify import FILE
+
+# The columns that identify a delivery. `delivered_at` is null for a month's first one.
+DELIVERY = (*FILE, "delivered_at")
+
+
+def count_deliveries(trips: DataFrame) -> DataFrame:
+    """One row per delivery, with its `raw_rows` and `kept_trips`."""
+    counts = F.count("*").alias("raw_rows"), F.count_if(~fails()).alias("kept_trips")
+    return trips.groupBy(*DELIVERY).agg(*counts)
 
 
 def latest_deliveries(deliveries: DataFrame, month: str = "file_month") -> DataFrame:

@@ -31,6 +31,17 @@ def hourly_mean_passengers(refined: DataFrame) -> DataFrame:
     )
 
 
+def as_one_list(monthly: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The rows of both indicators as `indicator`, `period`, `service` and `mean_value`."""
+    amounts = monthly.select(
+        F.lit("monthly_mean_amount"), month_label("month_start"), "service", "mean_amount"
+    )
+    passengers = hourly.selectExpr(
+        "'hourly_mean_passengers'", "format_string('%02d', hour)", "'all'", "mean_passengers"
+    )
+    return amounts.union(passengers).toDF("indicator", "period", "service", "mean_value")
+
+
 def mean_amount_by_month(
     refined: DataFrame, service: str, first_month: str, last_month: str
 ) -> DataFrame:

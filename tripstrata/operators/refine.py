@@ -10,6 +10,15 @@ from tripstrata.functions.names import quoted
 from tripstrata.operators.quality import keep_valid
 from tripstrata.operators.unify import FILE
 
+KEPT_FIELDS = ("vendor_id", "passenger_count", "total_amount", "pickup_ts", "dropoff_ts")
+_CLOCK_COLUMNS = {
+    "pickup_hour": "hour(pickup_ts)",
+    "pickup_minute": "minute(pickup_ts)",
+    "dropoff_hour": "hour(dropoff_ts)",
+    "dropoff_minute": "minute(dropoff_ts)",
+}
+REFINED_COLUMNS = (*KEPT_FIELDS, *_CLOCK_COLUMNS, *FILE)
+
 
 def refine(trips: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The kept trips, narrowed to what the indicators need, with hour and minute of both times.
@@ -17,16 +26,5 @@ def refine(trips: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     `month_start` stays the month of the file, also for a trip that was picked up in another one.
     Works on batches and on streams.
     """
-    return keep_valid(trips).selectExpr(
-        "vendor_id",
-        "passenger_count",
-        "total_amount",
-        "pickup_ts",
-        "dropoff_ts",
-        "hour(pickup_ts) AS pickup_hour",
-        "minute(pickup_ts) AS pickup_minute",
-        "hour(dropoff_ts) AS dropoff_hour",
-        "minute(dropoff_ts) AS dropoff_minute",
-        *map(quoted, extra_columns),
-        *FILE,
-    )
+    derived = (f"{sql} AS {name}" for name, sql in _CLOCK_COLUMNS.items())
+    return keep_valid(trips).selectExpr(*KEPT_FIELDS, *derived, *map(quoted, extra_columns), *FILE)

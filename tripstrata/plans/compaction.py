@@ -21,9 +21,8 @@ def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame
     Returns the partitions that were rewritten, with the `files` and `bytes` they had. As for any
     overwrite, no other job may write to them meanwhile.
     """
-    if not table.partition_by or table.is_stream_sink():
-        raise ValueError(f"{table.full_name} has no partitions that can be replaced")
-    table.refresh()
+    if not isinstance(table, Table) or not table.partition_by or table.is_stream_sink():
+        raise ValueError(f"{table.full_name} has no partitions that can be replaced in place")
     scattered = checkpoint(
         table.files()
         .groupBy(*table.partition_by)

@@ -13,11 +13,12 @@ from tripstrata.operators.deliveries import merge_by_key
 from tripstrata.operators.unify import FILE, TRIP_KEY
 from tripstrata.sources.catalog import Table
 from tripstrata.sources.lake import Lake
+from tripstrata.sources.managed import table_in
 
 
 def corrected_trips(lake: Lake) -> Table:
     """Unfiltered trips with the `delivered_at` of their delivery, null for the first one."""
-    return Table(lake.refined, "corrected_trips", FILE)
+    return table_in(lake.refined, "corrected_trips", FILE)
 
 
 def store_first_deliveries(lake: Lake, trips: DataFrame) -> None:
@@ -32,6 +33,5 @@ def merge_deliveries(lake: Lake, deliveries: DataFrame) -> None:
     Only the months that occur in `deliveries` are read and rewritten.
     """
     table = corrected_trips(lake)
-    table.refresh()
     stored = table.read_partitions_of(deliveries)
     table.overwrite(merge_by_key(stored, deliveries, [*FILE, *TRIP_KEY]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Observation
@@ -50,18 +50,26 @@ def extract_months(
     services: Iterable[str | Service],
     months: Sequence[str] | None = None,
 ) -> list[Extracted]:
-    """Replace the raw folders of `months`, or of all landed months, by their conformed files."""
+    """Replace the raw folders of `months`, or of all landed months, by their conformed files.
+
+    A column that the refined table has gained counts as declared wherever a file has it.
+    """
     for month in months or ():
         first_day(month)
+    gained = lake.extra_columns()
     return run_concurrently(
         lake.spark,
-        lambda service: _extract_service(lake, landing, service, months),
+        lambda service: _extract_service(lake, landing, service, months, gained),
         resolve_services(services),
     )
 
 
 def _extract_service(
-    lake: Lake, landing: Landing, service: Service, months: Sequence[str] | None
+    lake: Lake,
+    landing: Landing,
+    service: Service,
+    months: Sequence[str] | None,
+    gained: Mapping[str, str],
 ) -> Extracted:
     landed = landing.read(service, months)
     loaded = list(rows_by_month(landed))
@@ -71,8 +79,10 @@ def _extract_service(
     if not loaded:
         return Extracted(service.name, loaded, missing, damaged_rows=0)
 
+    undeclared = {name.lower() for rows in landed for name in rows.columns} - set(service.fields)
+    declared = service.with_fields(**{name: gained[name] for name in gained if name in undeclared})
     conformed = union_all(
-        conform_with_bad_fields(delivered, service, keep=["file_month"]) for delivered in landed
+        conform_with_bad_fields(delivered, declared, keep=["file_month"]) for delivered in landed
     )
     damage = Observation()
     observed = conformed.observe(damage, F.expr("count_if(bad_fields != '') AS rows"))

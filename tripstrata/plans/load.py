@@ -1,9 +1,10 @@
-"""The jobs in a row: the scheduled load of a date range, and the reload of single months."""
+"""The jobs in a row: the load of a date range, the reload of single months, and its undoing."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -13,9 +14,9 @@ from tripstrata.plans.extract import Extracted, extract_months
 from tripstrata.plans.setup import run_setup
 from tripstrata.plans.transform import run_transform
 from tripstrata.plans.trusted import refresh_trusted
-from tripstrata.services import Service, resolve_services
+from tripstrata.services import SERVICES, Service, resolve_services
 from tripstrata.sources.lake import Lake
-from tripstrata.sources.landing import Landing, rows_by_month
+from tripstrata.sources.landing import ChosenDeliveries, Delivery, Landing, rows_by_month
 
 logger = logging.getLogger(__name__)
 
@@ -27,28 +28,41 @@ def run_load(
     date_end: str,
     services: Iterable[str | Service],
     run_id: str | None = None,
+    extra_columns: Sequence[str] = (),
 ) -> list[str]:
-    """Take the landed files of a date range (`dd/MM/yyyy`) through all three layers.
+    """`load_months` for the months of a date range (`dd/MM/yyyy`)."""
+    months = month_range(date_start, date_end)
+    return load_months(lake, landing, services, months, run_id, extra_columns)
+
+
+def load_months(
+    lake: Lake,
+    landing: Landing,
+    services: Iterable[str | Service],
+    months: Sequence[str] | None = None,
+    run_id: str | None = None,
+    extra_columns: Sequence[str] = (),
+) -> list[str]:
+    """Take the landed files of `months`, or all, through the three layers.
 
     The tasks are setup, extract, one transform per service, and trusted. Each reads only what is
     stored and may safely be repeated; an error stops the later ones. A load with a `run_id` notes
     each finished task in the lake, and skips those when it is started again with the same id and
     arguments. Returns the tasks that ran.
     """
-    months, fleets = month_range(date_start, date_end), resolve_services(services)
+    fleets = resolve_services(services)
+    transform = partial(run_transform, lake, months=months, extra_columns=extra_columns)
     tasks: dict[str, Callable[[], object]] = {
         "setup": partial(run_setup, lake),
         "extract": partial(extract_months, lake, landing, fleets, months),
-        **{
-            f"transform_{service.name}": partial(run_transform, lake, [service], months)
-            for service in fleets
-        },
+        **{f"transform_{service.name}": partial(transform, [service]) for service in fleets},
         "trusted": partial(refresh_trusted, lake),
     }
     notes = None
     if run_id is not None:
-        arguments = "_".join([months[0], months[-1], *sorted(service.name for service in fleets)])
-        notes = lake.progress / "loads" / f"{quote(run_id, safe='')}_{arguments}"
+        arguments = [*(months or ["all"]), *sorted(fleet.name for fleet in fleets), *extra_columns]
+        digest = hashlib.sha256(" ".join(arguments).encode()).hexdigest()[:16]
+        notes = lake.progress / "loads" / f"{quote(run_id, safe='')}_{digest}"
     finished = notes.names() if notes else []
     pending = [name for name in tasks if name not in finished]
     for name in pending:
@@ -65,6 +79,7 @@ def run_reload(
     service: str | Service,
     months: Sequence[str] | None = None,
     least_share: float = 0,
+    extra_columns: Sequence[str] = (),
 ) -> Extracted:
     """Replace the raw folders and refined partitions of months that came again or late.
 
@@ -77,10 +92,29 @@ def run_reload(
         _refuse_short_files(lake, landing, fleet, months, least_share)
     (extracted,) = extract_months(lake, landing, [fleet], months)
     if extracted.loaded:
-        run_transform(lake, [fleet], extracted.loaded)
+        run_transform(lake, [fleet], extracted.loaded, extra_columns)
     return extracted
 
 
+def load_chosen(
+    lake: Lake, data_dir: str, chosen: Collection[Delivery], services: Sequence[Service] = SERVICES
+) -> None:
+    """Let these deliveries of a data folder replace their months, as one version."""
+    with lake.one_version() as draft:
+        for service in services:
+            run_reload(draft, ChosenDeliveries(lake.spark, data_dir, chosen), service)
+
+
+def roll_back(lake: Lake, version: int | None = None) -> None:
+    """Take back a version of the refined table, by default the newest, and the indicators with it.
+
+    No trip is rewritten, and later versions stay in force. The raw layer keeps what was delivered,
+    so a transform of these months would bring the withdrawn trips back.
+    """
+    lake.history.withdraw(version or lake.history.newest())
+    refresh_trusted(lake)
+
+
 def _refuse_short_files(
     lake: Lake, landing: Landing, service: Service, months: Sequence[str] | None, least_share: float
 ) -> None:

@@ -5,19 +5,24 @@ Each query fills a scratch lake of its own and returns what it reads back from t
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.audits.layers import reconcile
-from tripstrata.functions.clock import month_label
+from tripstrata.functions.clock import from_micros, month_label, month_of
 from tripstrata.months import month_range
 from tripstrata.operators import indicators
 from tripstrata.operators.conform import conform, conform_with_bad_fields
+from tripstrata.operators.deliveries import count_deliveries
 from tripstrata.operators.unify import FILE, TRIP_KEY, union_all
 from tripstrata.plans import corrections
 from tripstrata.plans.extract import extract_months, run_extract
-from tripstrata.plans.load import run_load, run_reload
-from tripstrata.plans.setup import run_setup
+from tripstrata.plans.load import load_chosen, load_months, roll_back, run_load, run_reload
+from tripstrata.plans.queue import load_log, run_queue
+from tripstrata.plans.review import review_log, run_review
+from tripstrata.plans.setup import create_tables, run_setup
 from tripstrata.plans.transform import (
     QUARANTINE_COLUMNS,
     run_transform,
@@ -25,9 +30,9 @@ from tripstrata.plans.transform import (
     write_refined,
 )
 from tripstrata.plans.trusted import refresh_trusted, run_trusted
-from tripstrata.plans.versions import VersionedTrips
 from tripstrata.services import GREEN, SERVICES, YELLOW
-from tripstrata.session import checkpoint
+from tripstrata.session import checkpoint, literal_rows
+from tripstrata.sources.catalog import SESSION_CATALOG
 from tripstrata.sources.comments import DescriptionTable
 from tripstrata.sources.data_folder import (
     read_latest_updates,
@@ -37,12 +42,14 @@ from tripstrata.sources.data_folder import (
     table_path,
 )
 from tripstrata.sources.lake import Lake
-from tripstrata.sources.landing import FirstDeliveries, LaterDeliveries, NewestDeliveries
+from tripstrata.sources.landing import Delivery, FirstDeliveries, LaterDeliveries, NewestDeliveries
 from tripstrata.sources.raw import FOLDER_NAME
 
 # The range that the scheduled job loads: January through May 2023.
 SCHEDULED_RANGE = ("01/01/2023", "01/05/2023")
 
+VERSIONS_KEPT = 3
+
 
 def setup_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a lake, load it and set it up again; the rows of each layer are still there."""
@@ -101,19 +108,9 @@ def landed_to_trusted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole scheduled job and list the rows of both indicator tables."""
     lake = _documented_lake(spark, data_dir)
     run_load(lake, FirstDeliveries(spark, data_dir), *SCHEDULED_RANGE, SERVICES)
-    monthly = lake.monthly_mean_amount.read().select(
-        F.lit(lake.monthly_mean_amount.name).alias("indicator"),
-        month_label("month_start").alias("period"),
-        "service",
-        F.col("mean_amount").alias("mean_value"),
+    return indicators.as_one_list(
+        lake.monthly_mean_amount.read(), lake.hourly_mean_passengers.read()
     )
-    hourly = lake.hourly_mean_passengers.read().select(
-        F.lit(lake.hourly_mean_passengers.name).alias("indicator"),
-        F.format_string("%02d", "hour").alias("period"),
-        F.lit("all").alias("service"),
-        F.col("mean_passengers").alias("mean_value"),
-    )
-    return monthly.unionByName(hourly)
 
 
 def yellow_mean_amount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,17 +216,19 @@ def upsert_corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_during_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What three analysts see who open the refined view before, during and after a reload.
+    """What analysts see who open the refined table before, during and after a reload.
 
-    All three queries run only once the reload is over, and each still finds one whole version.
+    They have a catalog entry of their own. During the reload all new files are there already. The
+    three queries run only once it is over, and each still finds one whole version.
     """
-    table = VersionedTrips(Lake.scratch(spark))
-    table.publish(table.stage(read_trips(spark, data_dir)))
-    opened = {"before": table.read()}
-    reload = table.stage(read_latest_updates(spark, data_dir, YELLOW))
-    opened["during"] = table.read()
-    table.publish(reload)
-    opened["after"] = table.read()
+    lake = Lake.scratch(spark, versioned=True)
+    write_refined(lake, read_trips(spark, data_dir))
+    analysts_table = Lake.scratch(spark, lake.folder.path).trips
+    opened = {"before": analysts_table.read()}
+    with lake.one_version() as draft:
+        run_reload(draft, LaterDeliveries(spark, data_dir), YELLOW)
+        opened["during"] = analysts_table.read()
+    opened["after"] = analysts_table.read()
     return union_all(
         _partition_totals(rows).selectExpr(f"'{moment}' AS opened", "*")
         for moment, rows in opened.items()
@@ -237,17 +236,87 @@ def read_during_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_back_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the later yellow and then the later green deliveries, and take yellow's back.
+    """Reload the later yellow and then the later green deliveries, and take yellow's back.
 
     No trip is rewritten for that, and green's reload stays in force.
     """
-    table = VersionedTrips(Lake.scratch(spark))
-    table.publish(table.stage(read_trips(spark, data_dir)))
-    yellow_reload = table.stage(read_latest_updates(spark, data_dir, YELLOW))
-    table.publish(yellow_reload)
-    table.publish(table.stage(read_latest_updates(spark, data_dir, GREEN)))
-    table.withdraw(yellow_reload)
-    return _partition_totals(table.read())
+    lake, landing = Lake.scratch(spark, versioned=True), LaterDeliveries(spark, data_dir)
+    write_refined(lake, read_trips(spark, data_dir))
+    run_reload(lake, landing, YELLOW)
+    _, *yellow_reload = lake.history.versions()
+    run_reload(lake, landing, GREEN)
+    for version in yellow_reload:
+        roll_back(lake, version)
+    return _partition_totals(lake.trips.read())
+
+
+def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload yellow as its files came and keep three versions; what is left of each delivery."""
+    lake = Lake.scratch(spark, versioned=True)
+    _load_raw_and_refined(lake, data_dir)
+    table, delivered = lake.history, {}
+    usable = count_deliveries(read_updates(spark, data_dir, YELLOW)).where("kept_trips > 0")
+    in_order = usable.orderBy("delivered_at").select(*Delivery.columns()).collect()
+    for micros, files in groupby(map(Delivery._make, in_order), lambda file: file.micros):
+        load_chosen(lake, data_dir, list(files), [YELLOW])
+        delivered[str(table.newest())] = micros
+
+    def stored_trips(name: str) -> DataFrame:
+        return table.stored.read().groupBy("version", *FILE).agg(F.count("*").alias(name))
+
+    before = checkpoint(stored_trips("trips"))
+    states = dict.fromkeys(table.stored.stored_partitions(), "expired")
+    table.expire(VERSIONS_KEPT)
+    for version in table.versions():
+        state = "current" if version == table.newest() else "retained"
+        states |= dict.fromkeys(table.partitions_in(version), state)
+    described = literal_rows(
+        spark,
+        [(int(n), *file, delivered.get(n), state) for (n, *file), state in states.items()],
+        "version int, service string, month_start date, micros bigint, state string",
+    )
+    return (
+        described.join(before, ["version", *FILE])
+        .join(stored_trips("stored_trips"), ["version", *FILE], "left")
+        .withColumn("delivered_at", from_micros(F.col("micros")))
+        .select(*FILE, "delivered_at", "trips", "state", "stored_trips")
+        .fillna(0, "stored_trips")
+    )
+
+
+def run_queued_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all load requests through the three layers; the log of the files loaded."""
+    lake = Lake.scratch(spark)
+    run_queue(lake, read_table(spark, data_dir, "load_requests"), data_dir)
+    return load_log(lake).read()
+
+
+def hold_back_short_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the later deliveries that are complete and hold the others; each decision."""
+    lake = Lake.scratch(spark)
+    _load_raw_and_refined(lake, data_dir)
+    run_review(lake, data_dir)
+    return review_log(lake).read()
+
+
+def load_into_named_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files into `prod` and the scheduled range into `dev`; what each then holds.
+
+    The setting `spark.tripstrata.<environment>.catalog` names a catalog other than Spark's own.
+    """
+    lakes = {}
+    for environment, months in {"prod": None, "dev": month_range(*SCHEDULED_RANGE)}.items():
+        catalog = spark.conf.get(f"spark.tripstrata.{environment}.catalog", SESSION_CATALOG)
+        lakes[environment] = Lake.scratch(spark, catalog=catalog)
+        load_months(lakes[environment], FirstDeliveries(spark, data_dir), SERVICES, months)
+    return union_all(
+        lake.trips.read()
+        .groupBy("service", month_of("pickup_ts").alias("month_start"))
+        .agg(F.count("*").alias("trips"))
+        .join(lake.monthly_mean_amount.read(), list(FILE), "full")
+        .select(F.lit(environment).alias("environment"), "*")
+        for environment, lake in lakes.items()
+    )
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,14 +328,15 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments of the three published tables, as the catalog has them after their overwrite."""
-    lake = _published_lake(spark, data_dir)
+    lake = _documented_lake(spark, data_dir)
+    create_tables(lake)
+    run_trusted(lake)
     comments = {
         table.name if column is None else f"{table.name}.{column}": text
         for table in (lake.trips, lake.monthly_mean_amount, lake.hourly_mean_passengers)
         for column, text in table.comments().items()
     }
-    entries = F.create_map(*(F.lit(text) for entry in comments.items() for text in entry))
-    return spark.range(1).select(F.explode(entries).alias("object", "comment"))
+    return literal_rows(spark, comments.items(), "object string, comment string")
 
 
 def conform_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +357,8 @@ def unify_service_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documented_lake(spark: SparkSession, data_dir: str) -> Lake:
-    return Lake.scratch(spark, DescriptionTable.read(spark, table_path(data_dir, "table_docs")))
+    descriptions = DescriptionTable.read(spark, table_path(data_dir, "table_docs"))
+    return Lake.scratch(spark, descriptions=descriptions)
 
 
 def _published_lake(spark: SparkSession, data_dir: str) -> Lake:

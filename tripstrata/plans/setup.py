@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tripstrata.operators import indicators
+from tripstrata.operators.refine import refine
+from tripstrata.operators.unify import TRIP_FIELDS
 from tripstrata.sources.lake import Lake
 
 
@@ -10,3 +15,12 @@ def run_setup(lake: Lake) -> None:
     lake.raw.folder.create()
     lake.refined.create()
     lake.trusted.create()
+
+
+def create_tables(lake: Lake) -> None:
+    """Create the three published tables with their comments, if absent. No trip is needed."""
+    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in TRIP_FIELDS.items())
+    no_trips = refine(lake.spark.range(0).select(*nulls))
+    lake.trips.overwrite(no_trips)
+    lake.monthly_mean_amount.create(indicators.monthly_mean_amount(no_trips).dtypes)
+    lake.hourly_mean_passengers.create(indicators.hourly_mean_passengers(no_trips).dtypes)

@@ -35,9 +35,11 @@ def run_transform(
     """Refine the services' raw folders of `months`, or all of them, into the refined table.
 
     Only the partitions written are replaced. `extra_columns` are raw fields to carry along; the
-    table gains those that it lacks.
+    table gains those that it lacks, and from then on they are carried whenever raw has them.
     """
-    write_refined(lake, lake.raw.read_trips(services, months), extra_columns)
+    trips = lake.raw.read_trips(services, months)
+    gained = [name for name in lake.extra_columns() if name in map(str.lower, trips.columns)]
+    write_refined(lake, trips, list(dict.fromkeys([*gained, *map(str.lower, extra_columns)])))
 
 
 def run_quarantine(

@@ -11,8 +11,8 @@ from tripstrata.functions.clock import month_of
 from tripstrata.operators import indicators
 from tripstrata.operators.unify import FILE
 from tripstrata.session import checkpoint, run_concurrently
-from tripstrata.sources.catalog import Table
 from tripstrata.sources.lake import Lake
+from tripstrata.sources.managed import table_in
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,6 @@ def run_trusted(lake: Lake) -> None:
 
     The two indicators need different columns, so two scans side by side read no more than one.
     """
-    lake.trips.refresh()
     refined = lake.trips.read()
     _publish(
         lake, indicators.monthly_mean_amount(refined), indicators.hourly_mean_passengers(refined)
@@ -38,9 +37,7 @@ def refresh_trusted(lake: Lake) -> list[str]:
     stamp of the files they were taken from. A partition is read again if its stamp differs,
     whichever job changed it. Returns the partitions read, as `<service>/<month_start>`.
     """
-    totals = Table(lake.trusted, "partition_totals", FILE)
-    for table in (lake.trips, totals):
-        table.refresh()
+    totals = table_in(lake.trusted, "partition_totals", FILE)
     stamps = checkpoint(_file_stamps(lake.trips))
     changed = stamps
     if totals.attach():
@@ -74,13 +71,10 @@ def _file_stamps(trips: Table) -> DataFrame:
 
 
 def _publish(lake: Lake, monthly: DataFrame, hourly: DataFrame) -> None:
-    """Tables have no row order, so nothing is sorted before it is written."""
-
-    def write(target: tuple[Table, DataFrame]) -> None:
-        table, rows = target
-        table.overwrite(rows)
-        logger.info("published %s", table.full_name)
-
+    """Store both indicators before switching either, so that a failure changes neither."""
     lake.trusted.create()
-    targets = [(lake.monthly_mean_amount, monthly), (lake.hourly_mean_passengers, hourly)]
-    run_concurrently(lake.spark, write, targets)
+    tables = lake.monthly_mean_amount, lake.hourly_mean_passengers
+    targets = zip(tables, (monthly, hourly))
+    switches = run_concurrently(lake.spark, lambda target: target[0].prepare(target[1]), targets)
+    run_concurrently(lake.spark, lambda switch: switch(), switches)
+    logger.info("published %s", " and ".join(table.full_name for table in tables))

@@ -7,7 +7,8 @@ transaction log: let only one job write to a partition at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,32 @@ from tripstrata.operators.unify import union_all
 from tripstrata.sources.comments import Descriptions, Texts, comments_for
 from tripstrata.sources.files import Folder
 
-CATALOG = "spark_catalog"
+SESSION_CATALOG = "spark_catalog"
 _OVERWRITE_MODE = "partitionOverwriteMode"
 
 # A note in the table's folder, so that a new catalog needn't read every file's footer.
 _COLUMNS_NOTE = "_COLUMNS"
 
+# A table without partitions lies in the last of its numbered folders that has this marker.
+_EDITION = re.compile(r"edition-\d{8}")
+_PUBLISHED = "_PUBLISHED"
+
 # Column names and types, as `DataFrame.dtypes` gives them.
 Columns = Sequence[tuple[str, str]]
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database whose tables lie in the subfolders of `folder`."""
+    """A database whose tables lie in the subfolders of `folder`. Its catalog must be known."""
 
     name: str
     folder: Folder
+    catalog: str = SESSION_CATALOG
+
+    def __post_init__(self) -> None:
+        setting = f"spark.sql.catalog.{self.catalog}"
+        if self.catalog != SESSION_CATALOG and not self.spark.conf.get(setting, None):
+            raise ValueError(f"unknown catalog {self.catalog!r}: {setting} is not set")
 
     @property
     def spark(self) -> SparkSession:
@@ -41,18 +52,37 @@ class Database:
 
     def full_name(self, table: str) -> str:
         """The three-part name (catalog, database, table) of a table or view."""
-        return ".".join(map(quoted, (CATALOG, self.name, table)))
+        return ".".join(map(quoted, (self.catalog, self.name, table)))
 
     def create(self) -> None:
         """Create the database if absent."""
-        name = f"{CATALOG}.{quoted(self.name)}"
-        if not self.spark.catalog.databaseExists(name):
+        name = f"{quoted(self.catalog)}.{quoted(self.name)}"
+        if self.catalog != SESSION_CATALOG:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+        elif not self.spark.catalog.databaseExists(name):
             statement = f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :path"
             self.spark.sql(statement, args={"path": self.folder.path})
 
 
+class Partitioned:
+    """Reading single partitions, for anything that has `partition_by` and `read`."""
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which `rows` would be written, each as its values joined by "/"."""
+        names = rows.select(F.concat_ws("/", *self.partition_by)).distinct()
+        return sorted(name for (name,) in names.collect())
+
+    def read_partitions(self, names: Sequence[str]) -> DataFrame:
+        """The rows of these partitions. The others are pruned before the scan starts."""
+        return self.read().where(F.concat_ws("/", *self.partition_by).isin(*names))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions into which `rows` would be written."""
+        return self.read_partitions(self.partitions_of(rows))
+
+
 @dataclass(frozen=True)
-class Table:
+class Table(Partitioned):
     """A table that its first write creates and that later writes extend by new columns.
 
     Written rows are matched to the table by column name; a column that they lack is null. Rows
@@ -66,6 +96,7 @@ class Table:
     sort_by: Sequence[str] = ()
     descriptions: Descriptions | None = None
     location: Folder | None = None
+    described_as: str | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -83,48 +114,59 @@ class Table:
     def attach(self) -> bool:
         """Make a stored table known to this session's catalog; False if it was never written.
 
-        With this, separate tasks find each other's tables even without a lasting metastore.
+        With this, separate tasks find each other's tables even without a lasting metastore. An
+        entry of the same name that belongs to other storage is an error.
         """
         if self.spark.catalog.tableExists(self.full_name):
+            self._require_own()
             return True
         columns = self._stored_columns()
         if columns:
             self.register(columns)
         return bool(columns)
 
-    def refresh(self) -> None:
-        """Take in the partitions and files that other sessions have written in the meantime."""
-        if self.attach():
-            if self.partition_by and self._has_data() and not self.is_stream_sink():
-                self.spark.catalog.recoverPartitions(self.full_name)
-            self.spark.catalog.refreshTable(self.full_name)
+    def refresh(self) -> bool:
+        """Take in what other sessions have written meanwhile; False if there is no table."""
+        if not self.attach():
+            return False
+        self._follow_storage()
+        self.spark.catalog.refreshTable(self.full_name)
+        return True
 
     def read(self) -> DataFrame:
-        """The table's rows, read through the catalog by its three-part name."""
-        if not self.attach():
+        """The rows that are stored now, read through the catalog by the three-part name."""
+        if not self.refresh():
             raise FileNotFoundError(f"no job has written a table at {self.folder.path} yet")
         return self.spark.table(self.full_name)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which `rows` would be written, each as its values joined by "/"."""
-        names = rows.select(F.concat_ws("/", *self.partition_by)).distinct()
-        return sorted(name for (name,) in names.collect())
-
-    def read_partitions(self, names: Sequence[str]) -> DataFrame:
-        """The rows of these partitions. The others are pruned before the scan starts."""
-        return self.read().where(F.concat_ws("/", *self.partition_by).isin(*names))
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions into which `rows` would be written."""
-        return self.read_partitions(self.partitions_of(rows))
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, or everything if there are no partitions.
 
-        New partitions are staged out of sight and swapped in after all tasks have succeeded, so a
-        failed write leaves the old ones readable and needs no clean-up.
+        New files are written out of sight and swapped in after all tasks have succeeded, so a
+        failed write leaves the old rows readable and needs no clean-up.
+        """
+        if self.partition_by:
+            self._insert(rows, overwrite=True)
+        else:
+            self.prepare(rows)()
+
+    def prepare(self, rows: DataFrame) -> Callable[[], None]:
+        """Store the next contents of a table without partitions; the result switches to them.
+
+        They go into a new folder, and a marker there tells any catalog that it is the table now.
+        The old folder stays, so a query that has begun can finish.
         """
-        self._insert(rows, overwrite=True)
+        edition = self.folder / f"edition-{self._last_edition() + 1:08d}"
+        kinds = self._column_types() if self.attach() else {}
+        typed = (F.col(quoted(n)).cast(kinds.get(n.lower(), kind)) for n, kind in rows.dtypes)
+        rows.select(*typed).write.parquet(edition.path)
+
+        def switch() -> None:
+            self._make_room_for(rows.dtypes)
+            edition.mark(_PUBLISHED)
+            self._follow_storage()
+
+        return switch
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files."""
@@ -150,26 +192,14 @@ class Table:
     def register(self, columns: Columns) -> None:
         """Enter the table in the catalog with these columns, and with the partitions in its folder.
 
-        Texts are bound as parameters, so quotes, backslashes and `${...}` arrive literally. The
-        overwrite mode is an option of the table. As a session setting, another thread could switch
-        it off in the middle of a job, and the job would then wipe the whole table.
+        The overwrite mode is an option of the table. As a session setting, another thread could
+        switch it off in the middle of a job, and the job would then wipe the whole table.
         """
-        self.database.create()
         self.folder.create()
-        comments = self._wanted_comments(columns)
-        fields, texts = [], {"table": comments.get(None, ""), "path": self.folder.path}
-        for index, (name, kind) in enumerate(columns):
-            fields.append(f"{quoted(name)} {kind} COMMENT :column{index}")
-            texts[f"column{index}"] = comments.get(name.lower(), "")
-        layout = ", ".join(map(quoted, self.partition_by))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({', '.join(fields)}) USING parquet"
-            f" OPTIONS ({_OVERWRITE_MODE} 'dynamic')"
-            + (f" PARTITIONED BY ({layout})" if layout else "")
-            + " COMMENT :table LOCATION :path",
-            args=texts,
-        )
-        self.refresh()
+        storage = f"USING parquet OPTIONS ({_OVERWRITE_MODE} 'dynamic') LOCATION :path"
+        self._declare(columns, storage, self._data_folder())
+        if self.partition_by:
+            self._recover_partitions()
 
     def place_partitions(self, folders: Mapping[str, Folder]) -> None:
         """Give new values of the single partition column folders of the caller's choice."""
@@ -185,6 +215,22 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
         return [tuple(part.partition("=")[2] for part in row[0].split("/")) for row in listed]
 
+    def stored_partitions(self) -> list[tuple[str, ...]]:
+        """The values of each partition that has a folder."""
+        found = [()]
+        for column in self.partition_by:
+            found = [
+                (*values, name.partition("=")[2])
+                for values in found
+                for name in self.partition_folder(values).names()
+                if name.startswith(f"{column}=")
+            ]
+        return found
+
+    def partition_folder(self, values: Sequence[str]) -> Folder:
+        """The folder for these values of the first partition columns."""
+        return self.folder / "/".join(map("=".join, zip(self.partition_by, values)))
+
     def files(self) -> DataFrame:
         """The partition columns, `path` and `length` of each data file. No file is opened."""
         # Where there is no file, the listing has no partition columns either.
@@ -198,7 +244,9 @@ class Table:
 
     def comments(self) -> Texts:
         """The catalog's comment for the table (under None) and for each column; '' for none."""
-        return _comments_in(self._definition())
+        fields = self.spark.table(self.full_name).schema
+        by_column = {field.name.lower(): field.metadata.get("comment", "") for field in fields}
+        return {None: self.spark.catalog.getTable(self.full_name).description or "", **by_column}
 
     def detach(self) -> None:
         """Take the table out of the catalog. Its files stay."""
@@ -215,38 +263,82 @@ class Table:
         )
         if self.sort_by:
             aligned = aligned.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        aligned.write.insertInto(self.full_name, overwrite=overwrite)
+        self._write(aligned, overwrite)
         if rows.sparkSession is not self.spark:
             # A stream's batches belong to a copy of the session, which has its own file listings.
             self.spark.catalog.refreshTable(self.full_name)
 
+    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+        rows.write.insertInto(self.full_name, overwrite=overwrite)
+
+    def _declare(self, columns: Columns, storage: str, folder: Folder) -> None:
+        """Texts are bound as parameters, so quotes, backslashes and `${...}` arrive literally."""
+        self.database.create()
+        comments = self._wanted_comments(columns)
+        fields, texts = [], {"table": comments.get(None, ""), "path": folder.path}
+        for index, (name, kind) in enumerate(columns):
+            fields.append(f"{quoted(name)} {kind} COMMENT :column{index}")
+            texts[f"column{index}"] = comments.get(name.lower(), "")
+        layout = ", ".join(map(quoted, self.partition_by))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.full_name} ({', '.join(fields)}) {storage}"
+            + (f" PARTITIONED BY ({layout})" if layout else "")
+            + " COMMENT :table",
+            args=texts,
+        )
+
     def _make_room_for(self, columns: Columns) -> None:
         """Create the table, or add the columns that it lacks. No stored file is touched."""
         absent = set(self.partition_by) - {name.lower() for name, _ in columns}
         if absent:
             raise ValueError(f"rows for {self.full_name} lack {', '.join(sorted(absent))}")
-        if not self.attach():
-            self.create(columns)
+        if not self.refresh():
+            self.register(columns)
+            self._note_columns()
             return
-        definition = self._definition()
-        self._require_own(definition)
-        known = {column["name"].lower() for column in definition["columns"]}
+        if self._add_columns(columns):
+            self._note_columns()
+        if self.descriptions is not None:
+            self._update_comments(self.comments())
+
+    def _add_columns(self, columns: Columns) -> bool:
+        known = self._column_types()
         added = [f"{quoted(name)} {kind}" for name, kind in columns if name.lower() not in known]
         if added:
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({', '.join(added)})")
-            self._note_columns()
-        if self.descriptions is not None:
-            self._update_comments(_comments_in(definition))
+        return bool(added)
+
+    def _column_types(self) -> dict[str, str]:
+        return {name.lower(): kind for name, kind in self.spark.table(self.full_name).dtypes}
+
+    def _follow_storage(self) -> None:
+        """Change the catalog entry only where it lags behind the files."""
+        self._add_columns(self._noted_columns())
+        if self.partition_by:
+            self._recover_partitions()
+        elif (path := self._data_folder().path) != self._definition()["location"]:
+            self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION :path", args={"path": path})
 
-    def _require_own(self, definition: dict) -> None:
-        """Refuse to write to a table of the same name that was defined in another way."""
+    def _recover_partitions(self) -> None:
+        stored = set(self.stored_partitions())
+        if stored and not self.is_stream_sink() and stored - set(self.partitions()):
+            self.spark.catalog.recoverPartitions(self.full_name)
+
+    def _require_own(self) -> None:
+        """Refuse a table of the same name that was defined in another way.
+
+        Spark takes a stream sink's partitions from its log, and finds none while that is empty.
+        """
+        definition = self._definition()
+        location = re.sub(f"/{_EDITION.pattern}$", "", definition.get("location", ""))
         options = definition.get("storage_properties", {})
         mode = {name.lower(): value for name, value in options.items()}.get(_OVERWRITE_MODE.lower())
-        found = (mode, tuple(definition.get("partition_columns", ())), definition.get("location"))
-        if found != ("dynamic", tuple(self.partition_by), self.folder.path):
+        layout = definition.get("partition_columns", [])
+        has_own_layout = layout == list(self.partition_by) or self.is_stream_sink()
+        if (mode, location) != ("dynamic", self.folder.path) or not has_own_layout:
             raise ValueError(
                 f"{self.full_name} exists with another overwrite mode, partitioning or location:"
-                f" {found}"
+                f" {mode}, {layout}, {location}"
             )
 
     def _update_comments(self, stored: Texts) -> None:
@@ -273,29 +365,38 @@ class Table:
     def _wanted_comments(self, columns: Columns) -> Texts:
         if self.descriptions is None:
             return {}
-        return comments_for(self.descriptions, self.name, [name for name, _ in columns])
+        return comments_for(self.descriptions, self.described_as or self.name, list(dict(columns)))
 
     def _definition(self) -> dict:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name} AS JSON")
-        return json.loads(described.collect()[0][0])
+        return definition_of(self.spark, self.full_name)
 
     def _note_columns(self) -> None:
         self.folder.mark(_COLUMNS_NOTE, json.dumps(self.spark.table(self.full_name).dtypes))
 
+    def _noted_columns(self) -> Columns:
+        return json.loads(self.folder.note(_COLUMNS_NOTE) or "[]")
+
     def _stored_columns(self) -> Columns:
-        """The noted columns, or else the files'. Overwriting a whole table removes its note."""
-        if note := self.folder.note(_COLUMNS_NOTE):
-            return json.loads(note)
-        if self._has_data():
-            return self.spark.read.option("mergeSchema", True).parquet(self.folder.path).dtypes
-        return []
-
-    def _has_data(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in self.folder.names())
-
-
-def _comments_in(definition: dict) -> Texts:
-    by_column = {
-        column["name"].lower(): column.get("comment", "") for column in definition["columns"]
-    }
-    return {None: definition.get("comment", ""), **by_column}
+        """The noted columns, or else those of files that something else has written."""
+        if noted := self._noted_columns():
+            return noted
+        folder = self._data_folder()
+        visible = {name for name in folder.names() if name[0] not in "_."} - set(self._editions())
+        if not visible or not self.spark.read.load(folder.path, "binaryFile").inputFiles():
+            return []
+        return self.spark.read.option("mergeSchema", True).parquet(folder.path).dtypes
+
+    def _editions(self) -> list[str]:
+        return list(filter(_EDITION.fullmatch, self.folder.names()))
+
+    def _last_edition(self) -> int:
+        return max((int(name.partition("-")[2]) for name in self._editions()), default=0)
+
+    def _data_folder(self) -> Folder:
+        editions = (self.folder / name for name in reversed(self._editions()))
+        return next((folder for folder in editions if (folder / _PUBLISHED).exists()), self.folder)
+
+
+def definition_of(spark: SparkSession, full_name: str) -> dict:
+    """What the session catalog knows about a table or view."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0][0])

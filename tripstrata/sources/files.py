@@ -1,4 +1,7 @@
-"""Folders and marker files on whichever Hadoop file system a path names."""
+"""Folders and marker files on whichever Hadoop file system a path names.
+
+Nothing can be deleted but folders that this run made itself.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +16,8 @@ from pyspark.sql import SparkSession
 from tripstrata.months import MONTH
 from tripstrata.session import shared_folder
 
+_made_in_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -35,6 +40,22 @@ class Folder:
         if not system.mkdirs(path):
             raise OSError(f"cannot create the folder {self.path}")
 
+    def create_own(self) -> None:
+        """Create a folder that must not exist yet, so that this run may remove it again."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        self.create()
+        _made_in_this_run.add(self.path)
+
+    def remove_if_own(self) -> bool:
+        """Delete the folder if it is, or lies in, one that this run made by `create_own`."""
+        parts = self.path.split("/")
+        parents = {"/".join(parts[:depth]) for depth in range(1, len(parts) + 1)}
+        if ".." in parts or parents.isdisjoint(_made_in_this_run):
+            return False
+        system, path = self._hadoop()
+        return system.delete(path, True)
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         system, path = self._hadoop()
@@ -81,12 +102,11 @@ def scratch_folder(spark: SparkSession) -> Folder:
 def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
     """A new scratch folder that is removed, with what was written into it, when the block ends."""
     folder = scratch_folder(spark)
-    folder.create()
+    folder.create_own()
     try:
         yield folder
     finally:
-        system, path = folder._hadoop()
-        system.delete(path, True)
+        folder.remove_if_own()
 
 
 def monthly_entries(

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from tripstrata.operators.refine import REFINED_COLUMNS
 from tripstrata.operators.unify import FILE
-from tripstrata.sources.catalog import Database, Table
+from tripstrata.sources.catalog import SESSION_CATALOG, Database, Table
 from tripstrata.sources.comments import DescriptionMap, Descriptions
 from tripstrata.sources.files import Folder, scratch_folder
+from tripstrata.sources.managed import table_in
 from tripstrata.sources.raw import RawLayer
+from tripstrata.sources.versions import VersionedTable
 
 DEFAULT_DESCRIPTIONS = DescriptionMap(
     {
@@ -48,15 +53,18 @@ DEFAULT_DESCRIPTIONS = DescriptionMap(
 class Lake:
     """Where the layers lie. Jobs share nothing else: each reads what the one before it stored.
 
-    `progress` holds what interrupted loads and streams need in order to resume.
+    A `versioned` lake keeps the refined table's history, so that a reload disturbs no reader and
+    can be taken back. That is chosen at the first load; later jobs see it from the storage.
     """
 
     spark: SparkSession
+    folder: Folder
     raw: RawLayer
     refined: Database
     trusted: Database
-    progress: Folder
     descriptions: Descriptions
+    versioned: bool = False
+    draft: int | None = None
 
     @classmethod
     def at(
@@ -65,52 +73,81 @@ class Lake:
         root: str,
         *,
         raw_path: str | None = None,
+        catalog: str = SESSION_CATALOG,
         refined_db: str = "refined",
         trusted_db: str = "trusted",
         descriptions: Descriptions = DEFAULT_DESCRIPTIONS,
+        versioned: bool = False,
     ) -> Lake:
         """The lake under `root`. Nothing is created until a job runs."""
         folder = Folder(spark, str(root)).qualified()
         raw_folder = Folder(spark, str(raw_path)).qualified() if raw_path else folder / "raw"
-        refined = Database(refined_db, folder / "refined")
-        trusted = Database(trusted_db, folder / "trusted")
-        raw = RawLayer(raw_folder, work_database=refined)
-        return cls(spark, raw, refined, trusted, folder / "progress", descriptions)
+        refined = Database(refined_db, folder / "refined", catalog)
+        trusted = Database(trusted_db, folder / "trusted", catalog)
+        if versioned and (catalog != SESSION_CATALOG or (refined.folder / "trips").exists()):
+            raise ValueError(f"only a new lake in {SESSION_CATALOG} can be made versioned")
+        raw = RawLayer(raw_folder, work_database=replace(refined, catalog=SESSION_CATALOG))
+        return cls(spark, folder, raw, refined, trusted, descriptions, versioned)
 
     @classmethod
-    def scratch(
-        cls, spark: SparkSession, descriptions: Descriptions = DEFAULT_DESCRIPTIONS
-    ) -> Lake:
-        """An empty lake with database names of its own, in the cluster's shared folder."""
+    def scratch(cls, spark: SparkSession, root: str | None = None, **options) -> Lake:
+        """A lake under new database names; without `root`, an empty one in the shared folder."""
         suffix = uuid.uuid4().hex
-        return cls.at(
-            spark,
-            scratch_folder(spark).path,
-            refined_db=f"refined_{suffix}",
-            trusted_db=f"trusted_{suffix}",
-            descriptions=descriptions,
-        )
+        names = {"refined_db": f"refined_{suffix}", "trusted_db": f"trusted_{suffix}"}
+        return cls.at(spark, root or scratch_folder(spark).path, **names, **options)
+
+    @property
+    def progress(self) -> Folder:
+        """What interrupted loads and streams need in order to resume."""
+        return self.folder / "progress"
 
     @property
-    def trips(self) -> Table:
+    def trips(self) -> Table | VersionedTable:
         """The refined table.
 
         Nearly every file holds a few pickups from other months. Sorting gathers them at the ends,
         so a question about one pickup month can skip almost all of the other months' files.
         """
-        return Table(self.refined, "trips", FILE, ["pickup_ts"], self.descriptions)
+        options = {"sort_by": ["pickup_ts"], "descriptions": self.descriptions}
+        stored = Table(self.refined, "trip_versions", ("version", *FILE), **options)
+        if self.versioned or stored.folder.exists():
+            return VersionedTable("trips", replace(stored, described_as="trips"), self.draft)
+        return table_in(self.refined, "trips", FILE, **options)
+
+    @property
+    def history(self) -> VersionedTable:
+        """The refined table, which must be versioned."""
+        if not isinstance(trips := self.trips, VersionedTable):
+            raise ValueError(f"the lake at {self.folder.path} keeps no versions")
+        return trips
+
+    @contextmanager
+    def one_version(self) -> Iterator[Lake]:
+        """A lake whose writes to a versioned table appear together, once the block ends well."""
+        if not isinstance(trips := self.trips, VersionedTable):
+            yield self
+            return
+        version = trips.begin()
+        yield replace(self, draft=version)
+        if trips.is_staged(version):
+            trips.publish(version)
+
+    def extra_columns(self) -> dict[str, str]:
+        """The columns that the refined table has gained, with their types."""
+        columns = self.trips.read().dtypes if self.trips.attach() else []
+        return {name.lower(): kind for name, kind in columns if name not in REFINED_COLUMNS}
 
     @property
     def quarantine(self) -> Table:
         """The rows that the quality filter keeps out of the refined table."""
-        return Table(self.refined, "quarantine", FILE)
+        return table_in(self.refined, "quarantine", FILE)
 
     @property
     def monthly_mean_amount(self) -> Table:
         """The first indicator."""
-        return Table(self.trusted, "monthly_mean_amount", descriptions=self.descriptions)
+        return table_in(self.trusted, "monthly_mean_amount", descriptions=self.descriptions)
 
     @property
     def hourly_mean_passengers(self) -> Table:
         """The second indicator."""
-        return Table(self.trusted, "hourly_mean_passengers", descriptions=self.descriptions)
+        return table_in(self.trusted, "hourly_mean_passengers", descriptions=self.descriptions)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.functions.clock import month_label, to_micros
 from tripstrata.operators.deliveries import latest_deliveries
 from tripstrata.operators.unify import union_all
 from tripstrata.services import Service
@@ -77,6 +79,36 @@ class NewestDeliveries(Landing):
         return [first.where(~F.col("file_month").isin(*rows_by_month(later))), *later]
 
 
+class Delivery(NamedTuple):
+    """One file of a data folder. `micros` is its `delivered_at`; None for a month's first."""
+
+    service: str
+    month: str
+    micros: int | None
+
+    @staticmethod
+    def columns() -> list[Column]:
+        """The fields, from rows with `service`, `month_start` and `delivered_at`."""
+        return [F.col("service"), month_label("month_start"), to_micros("delivered_at")]
+
+
+@dataclass(frozen=True)
+class ChosenDeliveries(Landing):
+    """Just the `chosen` deliveries of a data folder, of which a month may have one."""
+
+    chosen: Collection[Delivery]
+
+    def read(self, service: Service, months: Sequence[str] | None = None) -> list[DataFrame]:
+        own = [delivery for delivery in self.chosen if delivery.service == service.name]
+        files = []
+        if first := [delivery.month for delivery in own if delivery.micros is None]:
+            files += FirstDeliveries(self.spark, self.path).read(service, first)
+        if later := [delivery for delivery in own if delivery.micros is not None]:
+            updates = read_table(self.spark, self.path, f"{service.name}_updates")
+            files.append(rows_of_deliveries(updates, later))
+        return [_of_months(rows, months) for rows in files]
+
+
 LAYOUTS = {
     "files": MonthlyFiles,
     "trips": FirstDeliveries,
@@ -91,5 +123,12 @@ def rows_by_month(landed: Sequence[DataFrame]) -> dict[str, int]:
     return dict(sorted(chain.from_iterable(counts)))
 
 
+def rows_of_deliveries(updates: DataFrame, deliveries: Collection[Delivery]) -> DataFrame:
+    """Of a service's later deliveries as they came, the rows of these."""
+    name = F.concat_ws("/", "file_month", to_micros("delivered_at"))
+    of_months = _of_months(updates, [delivery.month for delivery in deliveries])
+    return of_months.where(name.isin([f"{month}/{micros}" for _, month, micros in deliveries]))
+
+
 def _of_months(rows: DataFrame, months: Sequence[str] | None) -> DataFrame:
     return rows if months is None else rows.where(F.col("file_month").isin(*months))
