@@ -39,6 +39,7 @@ def test_query_matches_its_sql(comparisons, data):
         "distribution_drift_by_month",
         "district_flows",
         "duration_percentiles_by_hour",
+        "net_amount_after_reversals",
         "peak_trips_in_progress",
         "route_amount_outliers",
         "upsert_corrected_trips",

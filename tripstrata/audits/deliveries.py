@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_label, month_of
+from tripstrata.functions.numbers import sum_where
+from tripstrata.operators.deliveries import DELIVERY
 from tripstrata.operators.joins import as_lookup
 from tripstrata.operators.quality import keep_valid
 from tripstrata.operators.unify import FILE, union_all
-
-_DELIVERY = (*FILE, "delivered_at")
+from tripstrata.session import checkpoint
 
 
 def delivery_changes(first: DataFrame, later: DataFrame) -> DataFrame:
@@ -25,9 +26,9 @@ def delivery_changes(first: DataFrame, later: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(*FILE).orderBy("delivered_at")
     successors = as_lookup(
-        later.select(*_DELIVERY)
+        later.select(*DELIVERY)
         .distinct()
-        .select(*_DELIVERY, F.lag("delivered_at").over(in_order).alias("replaces"))
+        .select(*DELIVERY, F.lag("delivered_at").over(in_order).alias("replaces"))
     )
     follows = F.expr(
         "old.service = next.service AND old.month_start = next.month_start"
@@ -44,7 +45,7 @@ def delivery_changes(first: DataFrame, later: DataFrame) -> DataFrame:
         union_all(sides)
         .groupBy(*first.columns, "delivered_at")
         .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
-        .groupBy(*_DELIVERY)
+        .groupBy(*DELIVERY)
         .agg(
             F.expr("sum(old) AS old_rows"),
             F.expr("sum(new) AS new_rows"),
@@ -62,14 +63,14 @@ def day_coverage(deliveries: DataFrame) -> DataFrame:
     see either.
     """
     day = F.when(month_of("pickup_ts") == F.col("month_start"), F.day("pickup_ts")).otherwise(0)
-    in_order = Window.partitionBy(*_DELIVERY).orderBy("day")
+    in_order = Window.partitionBy(*DELIVERY).orderBy("day")
     month_days = F.day(F.last_day("month_start"))
     at_end = month_days - F.max("day")
     return (
-        deliveries.groupBy(*_DELIVERY, day.alias("day"))
+        deliveries.groupBy(*DELIVERY, day.alias("day"))
         .count()
         .withColumn("gap", F.col("day") - F.lag("day", default=0).over(in_order) - 1)
-        .groupBy(*_DELIVERY)
+        .groupBy(*DELIVERY)
         .agg(
             F.sum("count").alias("row_count"),
             (month_days - F.count_if(F.col("day") > 0)).cast("int").alias("empty_days"),
@@ -83,37 +84,27 @@ def restatements(deliveries: DataFrame) -> DataFrame:
     """Each pickup month's trips and mean amount, at first and after every reload that touched it.
 
     `as_of` is the `delivered_at` of the reload, or null for the first load. As in the refined
-    table, a delivery replaces the file before it only if it has kept trips. Each delivery's totals
-    are booked in when it comes and out when the next one does, so one pass gives the whole history.
-    Amounts are booked as decimals, which cancel exactly.
+    table, a delivery replaces the file before it only if it has kept trips. The trips are read
+    once, into totals per delivery and pickup month. Each mean is summed afresh from the totals
+    then in force, so an absurd bill leaves no trace once its file has been replaced.
     """
-    totals = (
-        keep_valid(deliveries)
-        .groupBy(*_DELIVERY, month_of("pickup_ts").alias("month"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum("total_amount").try_cast("decimal(38, 12)").alias("amount"),
-        )
-    )
     in_order = Window.partitionBy(*FILE).orderBy("delivered_at")
     next_one = Window.partitionBy(*FILE).orderBy("number").rangeBetween(1, 1)
-    bookings = (
-        totals.withColumn("number", F.dense_rank().over(in_order))
+    totals = checkpoint(
+        keep_valid(deliveries)
+        .groupBy(*DELIVERY, month_of("pickup_ts").alias("month"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("amount"))
+        .withColumn("number", F.dense_rank().over(in_order))
         .withColumn("replaced_at", F.min("delivered_at").over(next_one))
-        .selectExpr(
-            "service",
-            "month",
-            "stack(2, delivered_at, trips, amount, replaced_at, -trips, -amount)"
-            " AS (as_of, trips, amount)",
-        )
-        .where("trips > 0 OR as_of IS NOT NULL")
     )
-    so_far = Window.partitionBy("service", "month").orderBy("as_of")
-    trips, amount = (F.sum(name).over(so_far) for name in ("trips", "amount"))
-    return bookings.select(
-        "service",
-        month_label("month").alias("pickup_month"),
-        "as_of",
-        trips.alias("trips"),
-        F.try_divide(amount.cast("double"), trips).alias("mean_amount"),
-    ).distinct()
+    changes = F.array("delivered_at", F.coalesce("replaced_at", "delivered_at"))
+    moments = totals.select("service", "month", F.explode(changes).alias("as_of")).distinct()
+    in_force = F.expr(
+        "(delivered_at IS NULL OR delivered_at <= as_of) AND (replaced_at <= as_of) IS NOT TRUE"
+    )
+    trips, amount = (sum_where(name, in_force) for name in ("trips", "amount"))
+    return (
+        moments.join(totals, ["service", "month"])
+        .groupBy("service", month_label("month").alias("pickup_month"), "as_of")
+        .agg(trips.alias("trips"), F.try_divide(amount, trips).alias("mean_amount"))
+    )

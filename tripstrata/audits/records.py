@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_label, month_of, seconds_between
 from tripstrata.functions.numbers import sum_where
-from tripstrata.operators.joins import as_lookup
+from tripstrata.operators.joins import as_lookup, with_possible_match
 from tripstrata.operators.ordered import lower_median, rank_values
 from tripstrata.operators.quality import fails, keep_paid
 from tripstrata.operators.unify import FILE, ROUTE, TRIP_KEY
@@ -47,20 +47,29 @@ def net_of_reversals(trips: DataFrame) -> DataFrame:
 
     A reversal is the same trip with the total negated. The quality filter drops it and keeps the
     charge. Equal trips are counted rather than paired: the smaller count is the number cancelled.
+    Charges that no reversal can match are summed by month where they are read.
     """
+    billed = trips.where("passenger_count > 0 AND total_amount != 0").dropna(
+        subset=["pickup_ts", "dropoff_ts"]
+    )
+    key = {**{name: F.col(name) for name in TRIP_KEY}, "amount": F.abs("total_amount")}
+    marked = with_possible_match(billed, billed.where("total_amount < 0"), list(key.values()))
     matched = (
-        trips.where("passenger_count > 0 AND total_amount != 0")
-        .dropna(subset=["pickup_ts", "dropoff_ts"])
-        .groupBy("service", *TRIP_KEY, F.abs("total_amount").alias("amount"))
+        marked.groupBy(
+            "service",
+            month_of("pickup_ts").alias("pickup_month"),
+            *(F.when(F.col("may_match"), value).alias(name) for name, value in key.items()),
+        )
         .agg(
             F.expr("count_if(total_amount > 0) AS charged"),
             F.expr("count_if(total_amount < 0) AS reversed"),
+            F.expr("sum(total_amount) AS total"),
         )
         .withColumn("standing", F.expr("greatest(charged - reversed, 0)"))
     )
-    standing_amount = "sum(amount * standing) FILTER (WHERE standing > 0)"
+    standing_amount = "sum(coalesce(amount * standing, total)) FILTER (WHERE standing > 0)"
     return (
-        matched.groupBy("service", month_of("pickup_ts").alias("pickup_month"))
+        matched.groupBy("service", "pickup_month")
         .agg(
             F.expr("sum(charged) AS charges"),
             F.expr("sum(charged - standing) AS cancelled"),

@@ -11,6 +11,9 @@ from tripstrata.functions.names import quoted
 from tripstrata.limits import BROADCAST_ROWS, GROUP_ROWS
 from tripstrata.session import checkpoint
 
+# To estimate the sizes of groups, about this many rows are counted of one that is just too large.
+_ROWS_TO_TELL_A_CROWD = 100
+
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute and count a derived table once, and mark how the trips should be joined to it."""
@@ -34,17 +37,31 @@ def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     )
 
 
+def with_possible_match(rows: DataFrame, few: DataFrame, key: Sequence[Column]) -> DataFrame:
+    """Add `may_match`, which is false only if none of the `few` rows has the same key.
+
+    Their keys' hashes are counted and broadcast. If they are too many for that, all rows may match.
+    """
+    hashes = checkpoint(few.select(F.xxhash64(*key).alias("key_hash")).distinct())
+    if hashes.count() > BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.withColumn("may_match", F.lit(True))
+    joined = rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left")
+    return joined.withColumn("may_match", F.col("key_hash").isNotNull()).drop("key_hash")
+
+
 def with_group_max(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """Add `<column>_max`: the highest `column` among the rows of the same key; null equals null.
 
-    A window does this in one shuffle, but gathers each key in one task. So the keys are counted
-    first, by their hash. The rows of crowded keys stay where they are and get their maximum by a
-    lookup.
+    A window does this in one shuffle, but gathers each key in one task. So the crowded keys are
+    found first. Their rows stay where they are and get their maximum by a lookup. Both ways are
+    exact, so an estimate of the keys' sizes is enough to choose between them.
     """
     highest = f"{column}_max"
     by_window = F.max(column).over(Window.partitionBy(*key))
-    sizes = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    hashes = checkpoint(sizes.where(F.col("count") > GROUP_ROWS.of(rows.sparkSession)))
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    share = _ROWS_TO_TELL_A_CROWD / max(limit, _ROWS_TO_TELL_A_CROWD)
+    sizes = rows.sample(share, seed=0).groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    hashes = checkpoint(sizes.where(F.col("count") > share * limit))
     hash_count = hashes.count()
     if not hash_count:
         return rows.withColumn(highest, by_window)

@@ -37,8 +37,8 @@ def daily_peaks(kept: DataFrame) -> DataFrame:
 
     A pickup adds one and a drop-off takes one away, so the number under way is a running total. A
     period is summed up by its net `change` and by its `peak` above the level at which it began.
-    Moments are merged into ten-minute periods and those into days, so the clock bounds every
-    window, however many trips there are.
+    Moments are merged into seconds and those into days, so the clock bounds every window, however
+    many trips there are: to a million microseconds, or to 86,400 seconds.
     """
     moments = (
         kept.where(_TAKES_TIME)
@@ -47,7 +47,7 @@ def daily_peaks(kept: DataFrame) -> DataFrame:
         .agg(F.expr("sum(step) AS change"), F.expr("IF(max(step) > 0, sum(step), NULL) AS peak"))
         .withColumn("peak_at", F.col("start"))
     )
-    days = _merge_periods(_merge_periods(moments, "10 minutes"), "1 day")
+    days = _merge_periods(_merge_periods(moments, "1 second"), "1 day")
     return days.select(
         "service",
         F.to_date("start").alias("pickup_date"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.conform import conform
+from tripstrata.operators.unify import union_all
 from tripstrata.services import Service
 from tripstrata.session import checkpoint
 from tripstrata.sources.catalog import Table
@@ -49,12 +50,19 @@ def apply_batch(table: Table, batch: DataFrame, batch_id: int) -> None:
 
 
 def _plan(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """For each month of the batch: its latest `delivered_at` there, and the `action` to take."""
+    """For each month of the batch: its latest `delivered_at` there, and the `action` to take.
+
+    A stored month holds one delivery, so any one row tells which. Parquet's statistics skip all
+    files but those that this batch has written before.
+    """
     arrived = checkpoint(
         batch.groupBy("month_start").agg(F.max("delivered_at").alias("delivered_at"))
     )
+    months = table.partitions_of(arrived)
+    rows = table.read_partitions(months)
+    one_of_each = (rows.where(F.col("month_start") == month).limit(1) for month in months)
     stored = (
-        table.read_partitions_of(arrived)
+        union_all([rows.where(F.col("batch_id") >= batch_id), *one_of_each])
         .groupBy("month_start")
         .agg(F.max("delivered_at").alias("stored_at"), F.max("batch_id").alias("last_batch"))
     )
