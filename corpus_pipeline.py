@@ -46,14 +46,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and whether they decode to its text again."""
-    vocabulary = bpe.Vocabulary.read(VOCABULARY)
-    return bpe.with_decoded_bytes(bpe.with_token_ids(docs, vocabulary), vocabulary).select(
+    return bpe.with_round_trip(docs, bpe.Vocabulary.read(VOCABULARY)).select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text_or_empty().cast("binary")).alias("decodes_to_text"),
+        "encoding.token_ids",
+        F.size("encoding.token_ids").cast("long").alias("n_tokens"),
+        (F.col("encoding.decoded") == text_or_empty().cast("binary")).alias("decodes_to_text"),
     )
 
 
