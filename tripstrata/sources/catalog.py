@@ -1,4 +1,4 @@
-"""Parquet tables in the session catalog: creation, added columns, comments and overwrites.
+"""Parquet tables in Spark's own catalog: creation, added columns, comments and overwrites.
 
 Tables are external, so their files are the truth and outlive any catalog entry. They have no
 transaction log: let only one job write to a partition at a time.
