@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import Ragged, batch_udf
+from tripstrata.session import literal_rows
 
 UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 1_000
@@ -57,14 +58,18 @@ class LanguageIdentifier:
         """
         labelled = documents.select("doc_id", "lang", "text").dropna()
         by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-        languages = [row.lang for row in by_size.take(MOST_LANGUAGES + 1)]
+        languages = dict(by_size.take(MOST_LANGUAGES + 1))
         if len(languages) > MOST_LANGUAGES:
             raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
 
-        language = Window.partitionBy("lang")
+        # However large a language is, only about twice as many ids as it needs are ordered.
+        language, lot = Window.partitionBy("lang"), F.xxhash64("doc_id") / 2.0**64 + 0.5
+        sizes = literal_rows(documents.sparkSession, languages.items(), "lang string, size long")
         chosen = (
             labelled.select("doc_id", "lang")
-            .withColumn("place", F.row_number().over(language.orderBy(F.xxhash64("doc_id"))))
+            .join(F.broadcast(sizes), "lang")
+            .where(lot * F.col("size") <= 2 * training_documents + 20)
+            .withColumn("place", F.row_number().over(language.orderBy(lot)))
             .where(F.col("place") <= training_documents)
         )
         # Scripts without spaces have long runs of letters, which are cut to the length of a word.
