@@ -37,7 +37,8 @@ def test_hit_words_spans_and_items(spark, hashes_per_scan):
 
 def test_contaminated_documents_go_and_passages_are_cut_from_the_others(spark):
     before, after = prose(1, 200), prose(2, 200)
-    texts = [f"{QUESTION} is all", f" «É» {before}.\n{QUESTION.title()}? {after}\n", before, None]
+    quoting = f" «É» {before}.\n{QUESTION.title()}? {after}\n"
+    texts = [f"{QUESTION} is all", quoting, before, None]
     kept = decontaminate(documents(spark, texts), benchmark(spark, [QUESTION]))
     assert kept.columns == documents(spark, []).columns
     assert dict(kept.select("doc_id", "text").collect()) == {
