@@ -52,11 +52,11 @@ def with_contamination(
     A null or empty text has no words, on either side. An item without an id hits words but isn't
     listed. Repeated rows are all returned, and long texts are scanned whole.
     """
-    joined, facts = _join_hits(documents, benchmark, window_words, hashes_per_scan)
+    counted = documents.withColumn("n_words", F.size(_split(text_or_empty())).cast("long"))
+    joined, facts = _join_hits(counted, benchmark, window_words, hashes_per_scan)
     found = F.col(facts)
     measured = joined.withColumns(
         {
-            "n_words": F.size(_split(text_or_empty())).cast("long"),
             "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
             "hit_spans": F.coalesce(found["spans"], F.array()),
             "item_ids": F.coalesce(found["item_ids"], F.array()),

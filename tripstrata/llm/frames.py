@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.limits import BROADCAST_ROWS
 from tripstrata.operators.joins import sized_for_join
 from tripstrata.session import checkpoint
 from tripstrata.sources.files import temporary_folder
@@ -48,13 +49,31 @@ def join_facts(
     """Bring what was found out about some documents to their rows, and name the new column.
 
     `facts` has the columns `row`, which is unique and matches `key`, and `facts`. They are stored
-    and their `entries` are summed up. If that allows a broadcast, no text is shuffled.
+    and their `entries` are summed up. If that allows a broadcast, no document is shuffled. If
+    not, a text is shuffled only if it is still needed after the join, and an inner join first
+    sheds most of the rows without facts.
     """
-    stored = checkpoint(facts.select("row", "facts"))
-    size = stored.agg(F.sum(entries)).first()[0] or 0
     row, name = unused_name(documents, "row"), unused_name(documents, "facts")
-    joined = documents.join(sized_for_join(stored.toDF(row, name), size), key == F.col(row), how)
-    return joined.drop(row), name
+    stored, keyed = checkpoint(facts.select("row", "facts")), documents.withColumn(row, key)
+    size = stored.agg(F.sum(entries)).first()[0] or 0
+    known = stored.toDF(row, name)
+    if how == "inner" and size > BROADCAST_ROWS.of(documents.sparkSession):
+        keyed = possibly_among(keyed, known, row)
+    return keyed.join(sized_for_join(known, size), row, how).drop(row), name
+
+
+def possibly_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is in `known`, and some others, found without shuffling them.
+
+    Each known key sets a bit in a broadcast bitmap, which has as many 64-bit words as a broadcast
+    may have rows. The fuller it gets, the more of the other rows pass.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(max(BROADCAST_ROWS.of(rows.sparkSession), 1)))
+    bit = F.expr(f"shiftleft(1L, hash({key}))")
+    place, bits = unused_name(rows, "place"), unused_name(rows, "bits")
+    bitmap = known.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(bits))
+    is_set = (word == F.col(place)) & (bit.bitwiseAND(F.col(bits)) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 @contextmanager
