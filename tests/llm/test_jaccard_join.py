@@ -12,7 +12,12 @@ from tests.llm.corpus import assert_clashing_columns_kept, documents, prose
 from tripstrata.llm import jaccard_join
 from tripstrata.llm.batches import Ragged
 from tripstrata.llm.components import connected_components
-from tripstrata.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
+from tripstrata.llm.jaccard_join import (
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_components,
+    similarity_groups,
+)
 from tripstrata.llm.parity_sketches import Similarity, bit_sketches, sketch
 
 
@@ -65,6 +70,29 @@ def test_groups_equal_brute_force_also_across_many_tiles(spark, monkeypatch, tex
         for doc_id, own in enumerate(sets)
     ]
     assert_rows(similarity_groups(documents(spark, texts)), expected)
+    assert_rows(similarity_components(documents(spark, texts)), [row[:-1] for row in expected])
+
+
+def test_near_copies_are_grouped_without_their_blocks_meeting(spark, monkeypatch):
+    sent, send = [], jaccard_join._texts_by_tile
+
+    def count_and_send(suspects, members):
+        sent.append(members.count())
+        return send(suspects, members)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(jaccard_join, "_texts_by_tile", count_and_send)
+    copies = [f"{prose('page', 100)} visitor {number}" for number in range(800)]
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, copies)).collect()] == [0]
+    assert sum(sent) < 2 * len(copies)
+
+
+def test_only_blocks_connected_to_the_same_home_are_not_paired(spark):
+    blocks = [(7, 1, 10, True), (7, 2, 10, True), (7, 3, 20, True), (7, 4, 10, False)]
+    schema = "key long, block long, home long, connected boolean"
+    present = spark.createDataFrame([*blocks, (8, 5, 20, True)], schema)
+    expected = [(1, 3), (2, 3), (4, 1), (4, 2), (4, 3), (4, 4)]
+    assert_rows(jaccard_join._block_pairs(present), expected)
 
 
 def test_pairs_equal_brute_force_with_ties_at_the_threshold(spark, texts, links):
@@ -86,6 +114,7 @@ def test_one_of_each_group_stays_among_odd_rows(odd_documents):
 
 def test_no_documents(no_documents):
     assert similarity_groups(no_documents).collect() == []
+    assert similarity_components(no_documents).collect() == []
 
 
 @settings(deadline=None, max_examples=300)

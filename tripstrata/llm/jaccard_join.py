@@ -8,14 +8,15 @@
 4. Documents that share buckets are put into blocks of bounded size. Two blocks with a bucket in
    common make a tile, in which one task filters by Hamming distance and verifies.
 
-Every pair lies in one tile only, so links are counted there and never listed. The work within a
-group of different near copies grows with its links, but is spread over as many tiles as it takes.
-Shingles are compared by 64-bit hashes.
+Every pair lies in one tile only, so links are counted there and never listed. Counting them takes
+as much work as there are links, spread over as many tiles as that needs. Where only the groups
+matter, large ones are connected beforehand and their blocks never meet, so that the work grows
+with the documents. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -34,6 +35,7 @@ from tripstrata.session import checkpoint
 CROWDED_BUCKET = 16
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 500_000
+ANCHORS = 4
 
 
 def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -50,7 +52,13 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
     A row without words, text or id is linked with nothing. Repeated rows are copies like any
     others, and long texts are compared whole.
     """
-    return _groups(documents, similarity).drop("row")
+    groups = _groups(documents, similarity, all_links=True)
+    return groups.withColumn("n_links", F.expr("copies - 1 + links")).drop("row", "copies", "links")
+
+
+def similarity_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """`similarity_groups` without `n_links`, which is far less work for many near copies."""
+    return _groups(documents, similarity, all_links=False).drop("row", "copies", "links")
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -62,14 +70,16 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     def pairs(tile: pa.Table) -> pa.Table:
         ids, _, links = _compare(tile, similarity)
         ends, indexes = [np.empty((0, 2), np.int64)], [np.empty(0)]
-        for probe, partners, jaccard in links:
+        for probe, partners, jaccard in links():
             ends.append(np.column_stack([np.full(len(partners), ids[probe]), ids[partners]]))
             indexes.append(jaccard)
         left, right = np.sort(np.concatenate(ends)).T
         return pa.table({"left_id": left, "right_id": right, "jaccard": np.concatenate(indexes)})
 
     with temporary_tables(documents.sparkSession) as store:
-        tiles = _tiles(documents, _sketched(documents, similarity, store), similarity, store)
+        sketched = _sketched(documents, similarity, store)
+        suspects, buckets = _candidates(documents, sketched, similarity, store)
+        tiles = _tiles(suspects, buckets, _homes(buckets, suspects), store)
         return checkpoint(tiles.applyInArrow(pairs, "left_id long, right_id long, jaccard double"))
 
 
@@ -78,7 +88,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Rows that are linked with nothing all stay; see `similarity_groups`.
     """
-    linked = _groups(documents, similarity).where(F.col("n_links") > 0)
+    groups = _groups(documents, similarity, all_links=False)
+    linked = groups.where("copies > 1 OR doc_id != component_id")
     is_first = F.bool_and(F.col("doc_id") == F.col("component_id"))
     surplus = (
         linked.groupBy("row")
@@ -90,23 +101,17 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return joined.where(F.col(stays_once).isNull()).union(repeated).drop(stays_once)
 
 
-def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    def forest(tile: pa.Table) -> pa.Table:
-        ids, copies, links = _compare(tile, similarity)
-        roots, counts = ids.copy(), np.zeros(len(ids), np.int64)
-        for probe, partners, _ in links:
-            counts[probe] += copies[partners].sum()
-            counts[partners] += copies[probe]
-            joined = np.append(roots[partners], roots[probe])
-            if joined.min() < joined.max():
-                roots[np.isin(roots, joined, kind="sort")] = joined.min()
-        linked = counts > 0
-        return pa.table({"node": ids[linked], "root": roots[linked], "links": counts[linked]})
-
+def _groups(documents: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
+    """Every row's component. Its `links` to other sets are only complete with `all_links`."""
     with temporary_tables(documents.sparkSession) as store:
         sketched = _sketched(documents, similarity, store)
-        tiles = _tiles(documents, sketched, similarity, store)
-        trees = store(tiles.applyInArrow(forest, "node long, root long, links long"))
+        suspects, buckets = _candidates(documents, sketched, similarity, store)
+        homes = _homes(buckets, suspects)
+        if not all_links:
+            homes = _with_crowds_connected(homes, suspects, similarity)
+        known = homes.where("connected").selectExpr("doc_id AS node", "home AS root", "0 AS links")
+        tiles = _tiles(suspects, buckets, homes, store)
+        trees = store(_forests(tiles, similarity, all_links).unionByName(known))
         components = connected_components(trees.select("node", "root"))
         linked = as_lookup(
             trees.unionByName(components, allowMissingColumns=True)
@@ -120,7 +125,8 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
                 "size AS n_shingles",
                 "coalesce(root, representative_id) AS component_id",
                 "representative_id",
-                "copies - 1 + coalesce(links, 0) AS n_links",
+                "copies",
+                "coalesce(links, 0) AS links",
             )
         )
 
@@ -154,10 +160,10 @@ def _with_sketch(texts: DataFrame, similarity: Similarity, fine: bool) -> DataFr
     return texts.withColumn("sketch", sketches).select("*", "sketch.*").drop("text", "sketch")
 
 
-def _tiles(
+def _candidates(
     documents: DataFrame, sketched: DataFrame, similarity: Similarity, store: Store
-) -> GroupedData:
-    """The texts of all representatives that share a bucket, grouped by tile."""
+) -> tuple[DataFrame, DataFrame]:
+    """The suspects (representatives that share a bucket) with their texts, and those buckets."""
     representatives = sketched.where("represents").withColumnRenamed("representative_id", "doc_id")
     posted = representatives.select("doc_id", F.explode(F.concat("own", "above")).alias("key"))
     coarse = store(_in_shared_buckets(posted, store))
@@ -174,14 +180,7 @@ def _tiles(
     suspects = store(texts.select(f"{facts}.*", "text").distinct())
 
     fine = _rarest_cells(suspects.where("crowded").select("doc_id", "text"), similarity, store)
-    buckets = store(_without_equal_buckets(coarse.where(~is_crowded)).unionByName(fine))
-    blocks = store(_blocks(buckets, suspects.select("doc_id", "size")))
-    places = as_lookup(blocks.join(_tiles_of_blocks(buckets, blocks), "block"))
-    return (
-        suspects.join(places, "doc_id")
-        .select("left", "right", "is_left", "is_right", "doc_id", "copies", "text")
-        .groupBy("left", "right")
-    )
+    return suspects, store(_without_equal_buckets(coarse.where(~is_crowded)).unionByName(fine))
 
 
 def _in_shared_buckets(posted: DataFrame, store: Store) -> DataFrame:
@@ -224,41 +223,121 @@ def _without_equal_buckets(uncrowded: DataFrame) -> DataFrame:
     return kept.select("key", F.explode("ids").alias("doc_id"))
 
 
-def _blocks(buckets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each document's `block`: the smallest id that it meets, and a part if too many meet it."""
+def _homes(buckets: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each document's `size` and `home`, the smallest id that it meets. None is `connected` yet."""
     leaders = checkpoint(buckets.groupBy("key").agg(F.min("doc_id").alias("leader")))
     homes = checkpoint(
         buckets.join(leaders, "key")
-        .unionByName(sizes, allowMissingColumns=True)
+        .unionByName(suspects.select("doc_id", "size"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.min("leader").alias("home"), F.sum("size").alias("size"))
         .where(F.col("home").isNotNull())
     )
+    return homes.withColumn("connected", F.lit(False))
+
+
+def _with_crowds_connected(
+    homes: DataFrame, suspects: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Mark the members of large groups as `connected`, with one of their group as their `home`.
+
+    A few anchors of each divided home visit all its blocks, which are compared within themselves
+    only. That links nearly all of a group of near copies; who is left out stays as it was.
+    """
+    crowds = checkpoint(_blocks(homes).where("divided").select("home", "doc_id", "block"))
+    if crowds.isEmpty():
+        return homes
+    lot = F.pmod(F.hash("doc_id"), F.lit(ANCHORS))
+    anchors = crowds.groupBy("home", lot).agg(F.min("doc_id").alias("doc_id"))
+    visits = crowds.select("home", "block").distinct().join(as_lookup(anchors), "home")
+    members = crowds.union(visits.select(*crowds.columns)).distinct()
+    alone = _texts_by_tile(suspects, members.selectExpr("*", "block AS left", "block AS right"))
+    components = connected_components(_forests(alone, similarity, all_links=False).drop("links"))
+    large = components.groupBy("root").count().where(F.col("count") >= BLOCK_DOCUMENTS)
+    return checkpoint(
+        homes.join(components.toDF("doc_id", "root").hint("merge"), "doc_id", "left")
+        .withColumn("root", F.coalesce("root", "doc_id"))
+        .join(as_lookup(large), "root", "left")
+        .withColumn("connected", F.col("count").isNotNull())
+        .selectExpr("doc_id", "if(connected, root, home) AS home", "size", "connected")
+    )
+
+
+def _blocks(homes: DataFrame) -> DataFrame:
+    """Add each document's `block`: its home, or a part of it if it is `divided` for its size."""
     share = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts"))
-    divided = homes.join(as_lookup(parts.where(F.col("parts") > 1)), "home", "left")
+    parts = homes.groupBy("home", "connected").agg(F.ceil(F.sum(share)).alias("parts"))
+    divided = homes.join(as_lookup(parts.where("parts > 1")), ["home", "connected"], "left")
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    return divided.select("doc_id", F.xxhash64("home", part).alias("block"))
+    return divided.withColumns(
+        {"block": F.xxhash64("home", "connected", part), "divided": F.col("parts").isNotNull()}
+    ).drop("size", "parts")
 
 
-def _tiles_of_blocks(buckets: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For each `block` the tiles (`left`, `right`) that need it, and on which side."""
-    present = buckets.join(blocks, "doc_id").select("key", "block").distinct()
+def _tiles(suspects: DataFrame, buckets: DataFrame, homes: DataFrame, store: Store) -> GroupedData:
+    """The texts of every two blocks that have a bucket in common and aren't connected already."""
+    blocks = store(_blocks(homes))
+    present = buckets.join(blocks, "doc_id").select("key", "block", "home", "connected").distinct()
+    pairs = _block_pairs(present).distinct()
+    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    return _texts_by_tile(suspects, blocks.join(sides, "block"))
+
+
+def _block_pairs(present: DataFrame) -> DataFrame:
+    """The `left` and `right` blocks of tiles, from the blocks that are present under each `key`.
+
+    A connected block looks up the other homes first, and so never meets the blocks of its own.
+    """
+    as_right = present.withColumnRenamed("block", "right")
+    unconnected = (
+        present.where("NOT connected")
+        .selectExpr("key", "block AS left")
+        .join(as_right, "key")
+        .where("connected OR left <= right")
+    )
+    connected = as_right.where("connected")
+    between_homes = (
+        connected.selectExpr("key", "right AS left", "home AS left_home")
+        .join(connected.select("key", "home").distinct(), "key")
+        .where("left_home < home")
+        .join(connected, ["key", "home"])
+    )
+    return unconnected.select("left", "right").union(between_homes.select("left", "right"))
+
+
+def _texts_by_tile(suspects: DataFrame, members: DataFrame) -> GroupedData:
+    """Send the text of each member of a `block` to its tile (`left`, `right`)."""
+    sides = "block = left AS is_left", "block = right AS is_right"
     return (
-        present.toDF("key", "left")
-        .join(present.toDF("key", "right"), "key")
-        .where(F.col("left") <= F.col("right"))
-        .select("left", "right", F.explode(F.array("left", "right")).alias("block"))
-        .distinct()
-        .selectExpr("*", "block = left AS is_left", "block = right AS is_right")
+        suspects.select("doc_id", "copies", "text")
+        .join(as_lookup(members.selectExpr("doc_id", "left", "right", *sides)), "doc_id")
+        .groupBy("left", "right")
     )
 
 
-def _compare(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, Iterator]:
-    """The ids in a tile, their numbers of copies, and the links from its left to its right side."""
+def _forests(tiles: GroupedData, similarity: Similarity, all_links: bool) -> DataFrame:
+    """Each linked `node` of each tile, the smallest id that it reaches there, and its `links`."""
+
+    def forest(tile: pa.Table) -> pa.Table:
+        ids, copies, links = _compare(tile, similarity)
+        roots, counts = ids.copy(), np.zeros(len(ids), np.int64)
+        for probe, partners, _ in links(None if all_links else roots):
+            counts[probe] += copies[partners].sum()
+            counts[partners] += copies[probe]
+            joined = np.append(roots[partners], roots[probe])
+            if joined.min() < joined.max():
+                roots[np.isin(roots, joined, kind="sort")] = joined.min()
+        linked = counts > 0
+        return pa.table({"node": ids[linked], "root": roots[linked], "links": counts[linked]})
+
+    return tiles.applyInArrow(forest, "node long, root long, links long")
+
+
+def _compare(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, Callable]:
+    """A tile's ids, their numbers of copies, and `similar_sets` from its left to its right side."""
     ordered = tile.sort_by("is_right")
     ids, copies, is_left, is_right = (
         ordered[name].to_numpy() for name in ("doc_id", "copies", "is_left", "is_right")
     )
     sets = similarity.sets(ordered["text"].combine_chunks())
-    return ids, copies, similar_sets(sets, is_left.sum(), (~is_right).sum(), similarity)
+    return ids, copies, partial(similar_sets, sets, is_left.sum(), (~is_right).sum(), similarity)

@@ -81,12 +81,17 @@ def sketch(texts: pa.Array, similarity: Similarity, fine: bool) -> pa.StructArra
 
 
 def similar_sets(
-    sets: Ragged, probes: int, first_partner: int, similarity: Similarity
+    sets: Ragged,
+    probes: int,
+    first_partner: int,
+    similarity: Similarity,
+    groups: np.ndarray | None = None,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each of the first `probes` sets that has similar ones, with them and their Jaccard indexes.
 
     Partners are the later sets from `first_partner` on. Their shingles are only compared if
-    neither the sizes nor the Hamming distance of the bit sketches rule them out.
+    neither the sizes nor the Hamming distance of the bit sketches rule them out. Nor are sets
+    compared whose `groups` are equal; the caller may merge those between two results.
     """
     sizes, bits = sets.lengths, bit_sketches(sets)
     shingles, numbers = np.unique(sets.values, return_inverse=True)
@@ -96,6 +101,8 @@ def similar_sets(
         distances = np.bitwise_count(bits[first:] ^ bits[probe]).sum(axis=1, dtype=np.int64)
         least = np.maximum(distances, abs(sizes[first:] - sizes[probe]))
         others = first + np.flatnonzero(similarity.allows(least, sizes[first:] + sizes[probe]))
+        if groups is not None:
+            others = others[groups[others] != groups[probe]]
         if not len(others):
             continue
         in_probe[own] = True
