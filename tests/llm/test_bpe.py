@@ -54,6 +54,15 @@ def test_merges_that_make_pairs_of_an_earlier_rank(tokens, text):
     assert encode(text, vocabulary) == library_encoder(vocabulary)(text)
 
 
+@pytest.mark.parametrize("kind, member", [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_letters_and_numbers_are_those_of_the_library(kind, member):
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    matcher = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    expected = set(matcher.decode(matcher.encode_ordinary("".join(characters))))
+    found = {each for each in characters if bpe.split_into_pieces(member + each) == [member + each]}
+    assert found == expected
+
+
 def test_sample_data(spark, medium_data, expected_ids):
     def summary(text):
         ids = expected_ids(text)

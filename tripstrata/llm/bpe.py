@@ -24,6 +24,21 @@ from tripstrata.llm.word_counts import cut_into_words, frequent_words
 # the beginning of a word as `cut_into_words` finds it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has gained after version 16, which tiktoken knows. It takes
+# them for signs, and so does this module: ids must not change with the version of `regex`.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.compile(
+    "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS) + "]"
+)
+_PIECE = regex.compile(SPLIT_PATTERN)
+
 # The most words whose ids are sent to every task: about 10 MB. No result depends on them.
 LEXICON_WORDS = 250_000
 
@@ -74,10 +89,9 @@ def with_round_trip(
 
 def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each word. The different pieces of all of them are replayed together."""
-    split = regex.compile(SPLIT_PATTERN).findall
     pieces, offsets = [], [0]
     for word in words.to_numpy(zero_copy_only=False):
-        pieces += split(word.decode("utf-8", "surrogateescape"))
+        pieces += split_into_pieces(word.decode("utf-8", "surrogateescape"))
         offsets.append(len(pieces))
     as_bytes = [piece.encode("utf-8", "surrogateescape") for piece in pieces]
     numbered = pa.array(as_bytes, pa.binary()).dictionary_encode()
@@ -85,6 +99,13 @@ def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return Ragged(ids.values, ids.offsets[offsets]).to_lists()
 
 
+def split_into_pieces(text: str) -> list[str]:
+    """The matches of `SPLIT_PATTERN`, with the letters and numbers of Unicode 16."""
+    if text.isascii() or not _NEWER.search(text):
+        return _PIECE.findall(text)
+    return [text[slice(*piece.span())] for piece in _PIECE.finditer(_NEWER.sub("?", text))]
+
+
 def _encoder(
     documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int
 ) -> Callable[[pa.Array], pa.ListArray]:
