@@ -94,3 +94,12 @@ def test_sample_data_in_eight_equal_shards(spark, medium_data):
 
 def test_no_documents(spark, tmp_path):
     assert equal_shards(spark, write_corpus(tmp_path, documents_table([]))).collect() == []
+
+
+def test_a_hundred_thousand_files_flow_into_eight_shards():
+    sizes = np.random.default_rng(0).integers(1, 2**30, 100_000)
+    capacity = sizes.sum() // 8 + 1
+    flow = cheapest_flow(sizes, [capacity] * 8, 1 - np.eye(len(sizes), 8, dtype=int))
+    assert (flow.sum(axis=1) == sizes).all() and (flow.sum(axis=0) <= capacity).all()
+    assert (flow.diagonal() == sizes[:8]).all() and flow.min() == 0
+    assert np.count_nonzero(flow) < len(sizes) + 8

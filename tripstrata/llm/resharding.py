@@ -116,7 +116,7 @@ class Shards:
         """The cheapest transfers after which shard n holds no more than `capacities[n]` bytes.
 
         `cost` prices one byte from an old to a new shard, say higher between racks. Every such
-        pair is considered, which suits up to about a thousand shards.
+        pair is priced, which suits some millions of them.
         """
         sizes = self.sizes()
         costs = np.array([[cost(old, new) for new in range(len(capacities))] for old in sizes])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,14 +13,32 @@ def cheapest_flow(
 ) -> np.ndarray:
     """A minimum-cost flow: how much each origin (row) sends to each destination (column).
 
-    `costs` are whole numbers per unit, none negative. Free routes are filled first. The rest goes
-    along successive shortest paths, which may redirect earlier flow, so the result is optimal.
+    `costs` are whole numbers per unit, none negative. Origins with equal costs are solved as one,
+    so that many files cost little more than few. They then take their turns at its flow.
     """
-    left, room = np.array(supplies, np.int64), np.array(capacities, np.int64)
-    if (room < 0).any() or left.sum() > room.sum():
-        raise ValueError(f"capacities of {room.tolist()} cannot take {left.sum()}")
+    amounts, room = np.array(supplies, np.int64), np.array(capacities, np.int64)
+    if (room < 0).any() or amounts.sum() > room.sum():
+        raise ValueError(f"capacities of {room.tolist()} cannot take {amounts.sum()}")
     if (costs < 0).any():
         raise ValueError("costs must not be negative")
+    alike = defaultdict(list)
+    for origin, own_costs in enumerate(costs):
+        alike[own_costs.tobytes()].append(origin)
+    pools = list(alike.values())
+    pooled = np.array([amounts[pool].sum() for pool in pools], np.int64)
+    flow = np.zeros(costs.shape, np.int64)
+    for pool, sent in zip(pools, _solve(pooled, room, costs[[pool[0] for pool in pools]])):
+        own = amounts[pool, None]
+        sent_so_far = (sent.cumsum() - (own.cumsum(axis=0) - own)).clip(0, own)
+        flow[pool] = np.diff(sent_so_far, prepend=0)
+    return flow
+
+
+def _solve(left: np.ndarray, room: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Use up what is `left`: on free routes first, then along successive shortest paths.
+
+    Those may redirect earlier flow, so the result is optimal.
+    """
     flow = np.zeros(costs.shape, np.int64)
 
     def send(origins: Sequence[int], destinations: Sequence[int]) -> None:
