@@ -7,7 +7,7 @@ from tests.compare import physical_plan
 from tests.llm.corpus import assert_clashing_columns_kept, documents_table, prose, write_corpus
 from tripstrata.limits import BROADCAST_ROWS
 from tripstrata.llm.frames import join_facts, possibly_among, row_key
-from tripstrata.llm.queries import benchmark_contamination, document_licenses
+from tripstrata.llm.queries import benchmark_contamination, document_licenses, quality_rule_verdicts
 
 
 def test_the_bitmap_keeps_all_known_keys_and_few_others(spark, configure):
@@ -29,9 +29,11 @@ def test_facts_reach_repeated_rows_and_null_ids(odd_documents, configure, most_r
     assert_clashing_columns_kept(rows)
 
 
-@pytest.mark.parametrize("query", [benchmark_contamination, document_licenses])
+@pytest.mark.parametrize(
+    "query", [benchmark_contamination, document_licenses, quality_rule_verdicts]
+)
 def test_many_findings_are_joined_without_the_texts(spark, configure, tmp_path, query):
-    texts = [f"{prose(1, 30)} All rights reserved", prose(2, 30)]
+    texts = [*(f"{prose(seed, 30)}\nAll rights reserved" for seed in range(5)), prose(5, 30)]
     folder = write_corpus(tmp_path, documents_table(texts), [prose(1, 20)])
     expected = sorted(query(spark, folder).collect())
     configure(BROADCAST_ROWS.setting, 0)

@@ -48,7 +48,7 @@ def apply_quality_rules(
     measured = documents.withColumn("statistics", text_statistics(text_or_empty()))
     words, repeated = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
     failed = (words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words)
-    return remove_frequent_lines(measured, host, limits).withColumns(
+    return _remove_frequent_lines(measured, host, limits, words).withColumns(
         {"base_failed": failed, "kept": ~failed & ~F.col("depleted")}
     )
 
@@ -65,31 +65,41 @@ def remove_frequent_lines(
     The null host is a host like any other. Repeated rows count as one document and are all
     returned. Null and empty texts stay as they are, and long texts are taken whole.
     """
+    return _remove_frequent_lines(documents, host, limits, F.size(_words("text")))
+
+
+def _remove_frequent_lines(
+    documents: DataFrame, host: str, limits: LineLimits, n_words: Column
+) -> DataFrame:
+    """Lines carry their numbers of words, so that the verdict needs no text after the join."""
     key = row_key(host, "text")
+    both_forms = F.arrays_zip(_normal_lines().alias("normal"), F.split("text", "\n").alias("raw"))
     with temporary_tables(documents.sparkSession) as store:
         lines = store(
             documents.select(key.alias("row"), F.xxhash64(host).alias("host"), "text")
-            .select("row", "host", F.posexplode(_normal_lines("text")).alias("number", "line"))
-            .where(F.col("line") != "")
-            .withColumn("line", F.xxhash64("line"))
+            .select("row", "host", F.posexplode(both_forms).alias("number", "forms"))
+            .where(F.col("forms.normal") != "")
+            .withColumns({"line": F.xxhash64("forms.normal"), "words": F.size(_words("forms.raw"))})
+            .drop("forms")
         )
         removals = (
             lines.join(as_lookup(_too_frequent(lines, limits)), ["host", "line"], "left_semi")
             .groupBy("row")
-            .agg(F.collect_set("number").alias("facts"))
+            .agg(F.collect_set(F.struct("number", "words")).alias("facts"))
         )
-        joined, numbers = join_facts(documents, key, removals, F.size("facts"))
+        joined, removed = join_facts(documents, key, removals, F.size("facts"))
 
-    touched = F.col(numbers).isNotNull()
-    rest = _without_lines(F.col("text"), F.col(numbers))
-    needed = F.greatest(F.lit(LEAST_WORDS), limits.least_kept_share * F.size(_words("text")))
+    touched = F.col(removed).isNotNull()
+    rest = _without_lines(F.col("text"), F.col(removed)["number"])
+    lost = F.aggregate(removed, F.lit(0), lambda total, line: total + line["words"])
+    needed = F.greatest(F.lit(LEAST_WORDS), limits.least_kept_share * n_words)
     return joined.withColumns(
         {
             "text": F.when(touched, rest).otherwise(F.col("text")),
-            "n_removed_lines": F.when(touched, F.size(numbers)).otherwise(0).cast("long"),
-            "depleted": touched & (F.size(_words(rest)) < needed),
+            "n_removed_lines": F.when(touched, F.size(removed)).otherwise(0).cast("long"),
+            "depleted": touched & (n_words - lost < needed),
         }
-    ).drop(numbers)
+    ).drop(removed)
 
 
 def text_statistics(text: Column) -> Column:
@@ -130,8 +140,8 @@ def _too_frequent(lines: DataFrame, limits: LineLimits) -> DataFrame:
     )
 
 
-def _normal_lines(text: str) -> Column:
-    bare = F.regexp_replace(F.lower(text), f"[{_IGNORED_IN_LINES}]+", "")
+def _normal_lines() -> Column:
+    bare = F.regexp_replace(F.lower("text"), f"[{_IGNORED_IN_LINES}]+", "")
     return F.split(F.regexp_replace(bare, r"\d+", "0"), "\n")
 
 
