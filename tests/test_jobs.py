@@ -12,7 +12,7 @@ from tests.compare import assert_rows, changed_folders, data_files, local_path
 from tests.made_up import DOC_FIELDS, frame, land, trip, trip_frame, write_data_folder, write_file
 from tripstrata.audits.layers import reconcile
 from tripstrata.operators import indicators
-from tripstrata.plans import corrections
+from tripstrata.plans import corrections, load
 from tripstrata.plans.compaction import compact
 from tripstrata.plans.extract import Extracted, extract_months, run_extract
 from tripstrata.plans.load import run_load, run_reload
@@ -214,6 +214,25 @@ def test_a_stopped_load_goes_on_where_it_stopped(open_lake, landing):
     assert "extract" in run_load(lake, landing, *RANGE, [GREEN], run_id="nightly/7")
 
 
+@pytest.mark.parametrize("months", [None, ["2022-12", "2023-01", "2023-02"]])
+def test_a_stopped_extract_repeats_no_finished_month(lake, landing, monkeypatch, months):
+    class JanuaryFails(RawLayer):
+        def overwrite(self, service, months, rows):
+            if "2023-01" in months:
+                raise OSError("disk full")
+            super().overwrite(service, months, rows)
+
+    monkeypatch.setattr(load, "MONTHS_PER_STEP", 1)
+    failing = replace(lake, raw=JanuaryFails(**vars(lake.raw)))
+    with pytest.raises(OSError, match="disk full"):
+        load.load_months(failing, landing, SERVICES, months, run_id="history")
+    raw_files = data_files(lake.raw.folder)
+
+    load.load_months(lake, landing, SERVICES, months, run_id="history")
+    assert changed_folders(raw_files, lake.raw.folder) == {"yellow_tripdata_2023-01-01"}
+    assert_rows(lake.monthly_mean_amount.read(), MONTHLY)
+
+
 def test_a_reload_touches_only_its_months_and_the_refresh_follows_it(lake, landing, landed):
     run_load(lake, landing, *RANGE, SERVICES)
     raw_files, refined_files = data_files(lake.raw.folder), data_files(lake.trips.folder)

@@ -15,11 +15,16 @@ from tripstrata.plans.setup import run_setup
 from tripstrata.plans.transform import run_transform
 from tripstrata.plans.trusted import refresh_trusted
 from tripstrata.services import SERVICES, Service, resolve_services
+from tripstrata.session import run_concurrently
+from tripstrata.sources.files import Folder
 from tripstrata.sources.lake import Lake
 from tripstrata.sources.landing import ChosenDeliveries, Delivery, Landing, rows_by_month
 
 logger = logging.getLogger(__name__)
 
+# The most months of a service that a restarted load has to extract again.
+MONTHS_PER_STEP = 12
+
 
 def run_load(
     lake: Lake,
@@ -47,22 +52,23 @@ def load_months(
 
     The tasks are setup, extract, one transform per service, and trusted. Each reads only what is
     stored and may safely be repeated; an error stops the later ones. A load with a `run_id` notes
-    each finished task in the lake, and skips those when it is started again with the same id and
-    arguments. Returns the tasks that ran.
+    each finished task and extracted month in the lake, and skips those when it is started again
+    with the same id and arguments. Returns the tasks that ran.
     """
     fleets = resolve_services(services)
+    extract, notes = extract_months, None
+    if run_id is not None:
+        arguments = [*(months or ["all"]), *sorted(fleet.name for fleet in fleets), *extra_columns]
+        digest = hashlib.sha256(" ".join(arguments).encode()).hexdigest()[:16]
+        notes = lake.progress / "loads" / f"{quote(run_id, safe='')}_{digest}"
+        extract = partial(_extract_in_steps, notes=notes)
     transform = partial(run_transform, lake, months=months, extra_columns=extra_columns)
     tasks: dict[str, Callable[[], object]] = {
         "setup": partial(run_setup, lake),
-        "extract": partial(extract_months, lake, landing, fleets, months),
+        "extract": partial(extract, lake, landing, fleets, months),
         **{f"transform_{service.name}": partial(transform, [service]) for service in fleets},
         "trusted": partial(refresh_trusted, lake),
     }
-    notes = None
-    if run_id is not None:
-        arguments = [*(months or ["all"]), *sorted(fleet.name for fleet in fleets), *extra_columns]
-        digest = hashlib.sha256(" ".join(arguments).encode()).hexdigest()[:16]
-        notes = lake.progress / "loads" / f"{quote(run_id, safe='')}_{digest}"
     finished = notes.names() if notes else []
     pending = [name for name in tasks if name not in finished]
     for name in pending:
@@ -115,6 +121,29 @@ def roll_back(lake: Lake, version: int | None = None) -> None:
     refresh_trusted(lake)
 
 
+def _extract_in_steps(
+    lake: Lake,
+    landing: Landing,
+    services: Sequence[Service],
+    months: Sequence[str] | None,
+    notes: Folder,
+) -> None:
+    """Extract the months that `notes` lack, the services side by side, and note each step's."""
+    finished = set(notes.names())
+
+    def extract(service: Service) -> None:
+        wanted = sorted(rows_by_month(landing.read(service))) if months is None else months
+        note_of = {month: f"extract_{service.name}_{month}" for month in wanted}
+        pending = [month for month, note in note_of.items() if note not in finished]
+        for start in range(0, len(pending), MONTHS_PER_STEP):
+            step = pending[start : start + MONTHS_PER_STEP]
+            (extracted,) = extract_months(lake, landing, [service], step)
+            for month in extracted.loaded:
+                notes.mark(note_of[month])
+
+    run_concurrently(lake.spark, extract, services)
+
+
 def _refuse_short_files(
     lake: Lake, landing: Landing, service: Service, months: Sequence[str] | None, least_share: float
 ) -> None:
