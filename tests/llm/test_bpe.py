@@ -86,6 +86,17 @@ def test_odd_rows_with_any_lexicon(odd_documents, vocabulary, expected_ids, lexi
     assert_clashing_columns_kept(rows)
 
 
+def test_counts_in_two_vocabularies_at_once(odd_documents, vocabulary, expected_ids):
+    both = [vocabulary, bpe.Vocabulary.of("bytes", SINGLE_BYTES)]
+    rows = bpe.with_token_counts(odd_documents, both).collect()
+    assert len(rows) == odd_documents.count()
+    for row in rows:
+        text = row.text or ""
+        expected = {VOCABULARY: len(expected_ids(text)), "bytes": len(text.encode())}
+        assert row.token_counts == expected
+    assert_clashing_columns_kept(rows)
+
+
 def test_no_documents(no_documents, vocabulary):
     assert bpe.with_token_ids(no_documents, vocabulary).collect() == []
 

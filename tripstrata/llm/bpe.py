@@ -8,13 +8,16 @@ or token is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripstrata.llm.batches import Ragged, batch_udf
 from tripstrata.llm.vocabulary import Vocabulary
@@ -51,11 +54,36 @@ def with_token_ids(
     Null and empty texts have no tokens. Of merges with equal rank, the leftmost comes first.
     Repeated rows are all returned.
     """
-    encode = _encoder(documents, vocabulary, lexicon_words)
-    token_ids = batch_udf(documents.sparkSession, encode, "array<int>")("text")
+    (lexicon,) = _lexicons(documents, [vocabulary], lexicon_words)
+    token_ids = batch_udf(documents.sparkSession, lexicon.encode, "array<int>")("text")
     return documents.withColumn("token_ids", token_ids)
 
 
+def with_token_counts(
+    documents: DataFrame, vocabularies: Sequence[Vocabulary], lexicon_words: int = LEXICON_WORDS
+) -> DataFrame:
+    """Every row with `token_counts`: by vocabulary name, how many ids `with_token_ids` would give.
+
+    The texts are cut into words once for all vocabularies, and their ids are never put together.
+    """
+    names = [vocabulary.name for vocabulary in vocabularies]
+    if not names or len(set(names)) < len(names):
+        raise ValueError("give one or more vocabularies of different names")
+    lexicons = _lexicons(documents, vocabularies, lexicon_words)
+
+    def count(texts: pa.Array) -> pa.ListArray:
+        words, text_offsets = cut_into_words(texts)
+        numbered = words.dictionary_encode()
+        counts = np.empty((len(texts), len(lexicons)), np.int64)
+        for column, lexicon in enumerate(lexicons):
+            lengths = lexicon.ids_of(numbered.dictionary).value_lengths().take(numbered.indices)
+            counts[:, column] = Ragged(lengths.to_numpy(), text_offsets).reduce()
+        return Ragged.of_lengths(counts.ravel(), np.full(len(texts), len(lexicons))).to_lists()
+
+    counted = batch_udf(documents.sparkSession, count, "array<long>")("text")
+    return documents.withColumn("token_counts", F.map_from_arrays(F.lit(names), counted))
+
+
 def with_decoded_bytes(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with the bytes that its `token_ids` spell, as `decoded`; none for a null list.
 
@@ -73,10 +101,10 @@ def with_round_trip(
     The struct `encoding` holds `token_ids`, `decoded`, and `packed_ids`: the ids as little-endian
     unsigned 32-bit integers.
     """
-    encode = _encoder(documents, vocabulary, lexicon_words)
+    (lexicon,) = _lexicons(documents, [vocabulary], lexicon_words)
 
     def round_trip(texts: pa.Array) -> pa.StructArray:
-        lists = encode(texts)
+        lists = lexicon.encode(texts)
         ids = Ragged.of_lists(lists)
         packed = ids.holding(ids.values.astype("<u4")).to_binary()
         columns = {"token_ids": lists, "decoded": vocabulary.decode(lists), "packed_ids": packed}
@@ -106,27 +134,44 @@ def split_into_pieces(text: str) -> list[str]:
     return [text[slice(*piece.span())] for piece in _PIECE.finditer(_NEWER.sub("?", text))]
 
 
-def _encoder(
-    documents: DataFrame, vocabulary: Vocabulary, lexicon_words: int
-) -> Callable[[pa.Array], pa.ListArray]:
-    """Have tasks encode the corpus's frequent words, and return a function that builds on them."""
-    spark = documents.sparkSession
-    replay = batch_udf(spark, lambda words: encode_words(words, vocabulary), "array<int>")
-    frequent = frequent_words(documents, lexicon_words, least_per_batch=2)
-    spread = frequent.repartition(spark.sparkContext.defaultParallelism)
-    lexicon = spread.select("word", replay("word").alias("ids")).toArrow()
-    known_words = lexicon["word"].combine_chunks().cast(pa.binary())
-    known_ids = Ragged.of_lists(lexicon["ids"].combine_chunks()).to_lists()
+@dataclass(frozen=True)
+class _Lexicon:
+    """The `ids` of a corpus's frequent `words` in one vocabulary."""
+
+    vocabulary: Vocabulary
+    words: pa.BinaryArray
+    ids: pa.ListArray
+
+    def ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of any words. Those that the lexicon lacks are replayed."""
+        entries = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self.words) + np.arange(len(unknown))
+        replayed = encode_words(words.take(unknown), self.vocabulary)
+        return pa.concat_arrays([self.ids, replayed]).take(entries)
 
-    def encode(texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of whole texts."""
         words, text_offsets = cut_into_words(texts)
         numbered = words.dictionary_encode()
-        entries = pc.index_in(numbered.dictionary, known_words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(known_words) + np.arange(len(unknown))
-        replayed = encode_words(numbered.dictionary.take(unknown), vocabulary)
-        all_ids = pa.concat_arrays([known_ids, replayed])
-        ids = Ragged.of_lists(all_ids.take(entries).take(numbered.indices))
+        ids = Ragged.of_lists(self.ids_of(numbered.dictionary).take(numbered.indices))
         return Ragged(ids.values, ids.offsets[text_offsets]).to_lists()
 
-    return encode
+
+def _lexicons(
+    documents: DataFrame, vocabularies: Sequence[Vocabulary], lexicon_words: int
+) -> list[_Lexicon]:
+    """Find the corpus's frequent words once, and have tasks encode them in each vocabulary."""
+    spark = documents.sparkSession
+    replays = (
+        batch_udf(spark, partial(encode_words, vocabulary=vocabulary), "array<int>")("word")
+        for vocabulary in vocabularies
+    )
+    frequent = frequent_words(documents, lexicon_words, least_per_batch=2)
+    spread = frequent.repartition(spark.sparkContext.defaultParallelism)
+    encoded = spread.withColumns({f"ids_{place}": ids for place, ids in enumerate(replays)})
+    words, *all_ids = (column.combine_chunks() for column in encoded.toArrow().columns)
+    return [
+        _Lexicon(vocabulary, words.cast(pa.binary()), Ragged.of_lists(ids).to_lists())
+        for vocabulary, ids in zip(vocabularies, all_ids)
+    ]

@@ -14,7 +14,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm.bpe import with_token_ids
+from tripstrata.llm.bpe import with_token_counts
 from tripstrata.llm.vocabulary import Vocabulary
 from tripstrata.sources.files import Folder
 
@@ -26,16 +26,13 @@ _COLUMNS = {**dict.fromkeys(GROUP, "string"), **dict.fromkeys(_AMOUNTS + _CHANGE
 _COMMIT = re.compile(r"(\d{10})-(.+)")
 
 
-def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The `doc_id`, `source`, `lang`, `tokenizer` and `n_tokens` of every row; 0 without a text."""
-    encoded = with_token_ids(documents.select("doc_id", "source", "lang", "text"), vocabulary)
-    return encoded.select(
-        "doc_id",
-        "source",
-        "lang",
-        F.lit(vocabulary.name).alias("tokenizer"),
-        F.size("token_ids").cast("long").alias("n_tokens"),
-    )
+def count_tokens(documents: DataFrame, *vocabularies: Vocabulary) -> DataFrame:
+    """`doc_id`, `source`, `lang`, `tokenizer` and `n_tokens` for every row and vocabulary.
+
+    A row without a text has 0 tokens. The texts are read no more often for several vocabularies.
+    """
+    counts = F.explode_outer("token_counts").alias("tokenizer", "n_tokens")
+    return with_token_counts(documents, vocabularies).select("doc_id", "source", "lang", counts)
 
 
 def inserted(counts: DataFrame) -> DataFrame:
