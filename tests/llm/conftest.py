@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.corpus import documents, odd_table, with_clashing_columns
 
@@ -12,3 +15,20 @@ def odd_documents(spark):
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return documents(spark, [])
+
+
+@pytest.fixture(autouse=True)
+def self_contained_tasks(monkeypatch):
+    """Fail if a task refers to a part of the library that doesn't travel with it.
+
+    Local workers would find it in the working folder, but a cluster's executors would not.
+    """
+    dumps = CloudPickleSerializer.dumps
+
+    def checked_dumps(serializer, task):
+        pickled = dumps(serializer, task)
+        left_behind = re.findall(rb"tripstrata\.(?!llm)\w+", pickled)
+        assert not left_behind
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)

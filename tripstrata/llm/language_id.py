@@ -98,9 +98,11 @@ class LanguageIdentifier:
         was learnt. A single language has a margin of 1. Long texts are compressed whole.
         """
         names = np.array([*self.dictionaries, UNDETERMINED])
+        # Tasks must not get `self`: its training code imports modules that executors may lack.
+        contents = list(self.dictionaries.values())
 
         def identify(texts: pa.Array) -> pa.StructArray:
-            compressors = [_compressor(content) for content in self.dictionaries.values()]
+            compressors = [_compressor(content) for content in contents]
             best, margins = np.full(len(texts), -1), np.zeros(len(texts))
             for row, data in enumerate(Ragged.of_texts(texts)):
                 pieces = _pieces(data.tobytes())
