@@ -5,18 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import physical_plan
+from tests.compare import assert_rows, data_files, physical_plan
 from tests.made_up import trip, trip_frame
 from tripstrata.cli import all_queries
-from tripstrata.limits import BROADCAST_ROWS, GROUP_ROWS
+from tripstrata.limits import BROADCAST_ROWS, GROUP_ROWS, TASK_ROWS
 from tripstrata.operators import indicators
 from tripstrata.operators.joins import as_lookup, with_group_max
 from tripstrata.operators.refine import refine
+from tripstrata.plans import corrections
 from tripstrata.plans.extract import extract_months
 from tripstrata.plans.transform import write_refined
 from tripstrata.services import SERVICES
 from tripstrata.sources.landing import FirstDeliveries
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def entries(plan, label):
     return re.findall(rf"^{label}: (.*)$", plan, re.MULTILINE)
@@ -26,6 +29,10 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def rows_of_fullest_task(rows):
+    return max(rows.rdd.glom().map(len).collect())
+
+
 def test_the_business_questions_skip_other_services_months_and_columns(spark, lake):
     write_refined(lake, trip_frame(spark, [trip()]))
     refined = lake.trips.read()
@@ -99,3 +106,33 @@ def test_a_key_with_a_third_of_the_rows_is_not_gathered_in_one_task(spark, confi
     }
     per_task = found.select(F.spark_partition_id().alias("task"), "id_max").groupBy("task")
     assert max(row[1] for row in per_task.agg(F.count("id_max")).collect()) < 1000
+
+
+@pytest.mark.parametrize("size", [4000, 12000])
+def test_more_rows_make_more_window_tasks_and_not_fuller_ones(spark, configure, size):
+    configure(TASK_ROWS.setting, 200)
+    found = with_group_max(spark.range(size).withColumn("key", F.expr("id DIV 2")), ["key"], "id")
+    assert shuffles(physical_plan(found)) == 1
+    assert rows_of_fullest_task(found) < 300
+    assert_rows(found.select("id", "id_max"), [(number, number | 1) for number in range(size)])
+
+
+@pytest.mark.parametrize(
+    "months, chosen, sorts", [(3, None, False), (40, None, False), (3, 0, True)]
+)
+def test_mixed_months_are_stored_without_a_sort_unless_the_session_wants_one(
+    spark, configure, lake, months, chosen, sorts
+):
+    configure(OPEN_FILES, 0)
+    if chosen is None:
+        spark.conf.unset(OPEN_FILES)
+    rows = [trip(f"{2020 + n // 12}-{n % 12 + 1:02d}-05 10:00") for n in range(months)] * 3
+    corrections.store_first_deliveries(lake, trip_frame(spark, rows).coalesce(1))
+    table = corrections.corrected_trips(lake)
+    (plan,) = spark.sql(f"EXPLAIN INSERT INTO {table.full_name} TABLE {table.full_name}").first()
+    assert "WriteFiles" in plan and ("Sort" in plan) == sorts
+    assert len(data_files(table.folder)) == months
+    assert_rows(
+        table.read().select(F.col("month_start").cast("string"), "pickup_ts"),
+        [(f"{row['file_month']}-01", row["pickup_ts"]) for row in rows],
+    )

@@ -25,3 +25,7 @@ BROADCAST_ROWS = Limit("spark.tripstrata.maxBroadcastRows", 1_000_000)
 
 # The most rows of one group that a window gets as a whole. Larger groups are split.
 GROUP_ROWS = Limit("spark.tripstrata.maxGroupRows", 50_000)
+
+# About the most rows that one task gets when whole trips are shuffled by key. This many take some
+# 150 MB to sort.
+TASK_ROWS = Limit("spark.tripstrata.maxTaskRows", 500_000)

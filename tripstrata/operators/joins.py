@@ -1,14 +1,15 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large part of the rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.names import quoted
-from tripstrata.limits import BROADCAST_ROWS, GROUP_ROWS
+from tripstrata.limits import BROADCAST_ROWS, GROUP_ROWS, TASK_ROWS
 from tripstrata.session import checkpoint
 
 # To estimate the sizes of groups, about this many rows are counted of one that is just too large.
@@ -49,6 +50,36 @@ def with_possible_match(rows: DataFrame, few: DataFrame, key: Sequence[Column])
     return joined.withColumn("may_match", F.col("key_hash").isNotNull()).drop("key_hash")
 
 
+def spread_by_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, shuffled by key, and those of crowded keys, left where they are.
+
+    The shuffle has more tasks the more rows there are, so that a window or a grouping by `key`
+    needs the same memory at any size. A crowded key would overfill its task; if there is none, the
+    second result is None. Sizes are estimated from a sample, which only decides the way: every row
+    is in exactly one result, together with all others of its key.
+    """
+    spark = rows.sparkSession
+    limit = min(GROUP_ROWS.of(spark), TASK_ROWS.of(spark))
+    share = _ROWS_TO_TELL_A_CROWD / max(limit, _ROWS_TO_TELL_A_CROWD)
+    key_hash, is_crowded = F.xxhash64(*key), F.col("count") > share * limit
+    sizes = checkpoint(rows.sample(share, seed=0).groupBy(key_hash.alias("key_hash")).count())
+    crowded_keys, sampled_others = sizes.agg(
+        F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("count")))
+    ).first()
+    others, crowded = rows, None
+    if crowded_keys:
+        hashes = sized_for_join(sizes.where(is_crowded).select("key_hash"), crowded_keys)
+        others, crowded = (
+            rows.join(hashes, key_hash == F.col("key_hash"), how)
+            for how in ("left_anti", "left_semi")
+        )
+    tasks = math.ceil((sampled_others or 0) / share / TASK_ROWS.of(spark))
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return others.repartition(tasks, *key), crowded
+    # Without a number, Spark stays free to combine small partitions.
+    return others.repartition(*key), crowded
+
+
 def with_group_max(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """Add `<column>_max`: the highest `column` among the rows of the same key; null equals null.
 
@@ -57,18 +88,10 @@ def with_group_max(rows: DataFrame, key: Sequence[str], column: str) -> DataFram
     exact, so an estimate of the keys' sizes is enough to choose between them.
     """
     highest = f"{column}_max"
-    by_window = F.max(column).over(Window.partitionBy(*key))
-    limit = GROUP_ROWS.of(rows.sparkSession)
-    share = _ROWS_TO_TELL_A_CROWD / max(limit, _ROWS_TO_TELL_A_CROWD)
-    sizes = rows.sample(share, seed=0).groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    hashes = checkpoint(sizes.where(F.col("count") > share * limit))
-    hash_count = hashes.count()
-    if not hash_count:
-        return rows.withColumn(highest, by_window)
-    crowded, others = (
-        rows.join(sized_for_join(hashes, hash_count), F.xxhash64(*key) == F.col("key_hash"), how)
-        for how in ("left_semi", "left_anti")
-    )
+    others, crowded = spread_by_key(rows, key)
+    by_window = others.withColumn(highest, F.max(column).over(Window.partitionBy(*key)))
+    if crowded is None:
+        return by_window
     maxima = as_lookup(crowded.groupBy(*key).agg(F.max(column).alias(highest)))
     looked_up = crowded.alias("row").join(maxima.alias("max"), same_values("row", "max", key))
-    return others.withColumn(highest, by_window).unionByName(looked_up.select("row.*", highest))
+    return by_window.unionByName(looked_up.select("row.*", highest))

@@ -22,6 +22,10 @@ from tripstrata.sources.files import Folder
 SESSION_CATALOG = "spark_catalog"
 _OVERWRITE_MODE = "partitionOverwriteMode"
 
+# A task keeps a file open for up to this many partitions, and sorts its remaining rows beyond that.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
 # A note in the table's folder, so that a new catalog needn't read every file's footer.
 _COLUMNS_NOTE = "_COLUMNS"
 
@@ -269,6 +273,8 @@ class Table(Partitioned):
             self.spark.catalog.refreshTable(self.full_name)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
+        if self.partition_by and not self.sort_by:
+            _write_without_sorting(rows.sparkSession)
         rows.write.insertInto(self.full_name, overwrite=overwrite)
 
     def _declare(self, columns: Columns, storage: str, folder: Folder) -> None:
@@ -400,3 +406,14 @@ class Table(Partitioned):
 def definition_of(spark: SparkSession, full_name: str) -> dict:
     """What the session catalog knows about a table or view."""
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {full_name} AS JSON").collect()[0][0])
+
+
+def _write_without_sorting(spark: SparkSession) -> None:
+    """Let rows go straight to their partition's file, unless the session has decided on that.
+
+    Otherwise each task first holds all its rows to sort them by partition, at some ten times their
+    size in Parquet. The setting stays: taking it back would break a write that another thread has
+    planned meanwhile.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, str(_OPEN_FILES))
