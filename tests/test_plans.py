@@ -1,16 +1,18 @@
 """The shape of the physical plans: what reaches the scans, and what is shuffled or broadcast."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, data_files, physical_plan
 from tests.made_up import trip, trip_frame
+from tripstrata.audits.records import distinct_records
 from tripstrata.cli import all_queries
 from tripstrata.limits import BROADCAST_ROWS, GROUP_ROWS, TASK_ROWS
 from tripstrata.operators import indicators
-from tripstrata.operators.joins import as_lookup, with_group_max
+from tripstrata.operators.joins import as_lookup, spread_by_key, with_group_max
 from tripstrata.operators.refine import refine
 from tripstrata.plans import corrections
 from tripstrata.plans.extract import extract_months
@@ -136,3 +138,30 @@ def test_mixed_months_are_stored_without_a_sort_unless_the_session_wants_one(
         table.read().select(F.col("month_start").cast("string"), "pickup_ts"),
         [(f"{row['file_month']}-01", row["pickup_ts"]) for row in rows],
     )
+
+
+@pytest.mark.parametrize("size", [4000, 12000])
+def test_more_records_make_more_grouping_tasks_and_not_fuller_ones(spark, configure, size):
+    configure(TASK_ROWS.setting, 200)
+    found = distinct_records(trip_frame(spark, [trip(tip_amount=n) for n in range(size)]))
+    assert shuffles(physical_plan(found)) == 1
+    assert "Aggregate" not in physical_plan(found).split("\n\n")[0].partition("Exchange")[2]
+    assert rows_of_fullest_task(found) < 300
+    assert_rows(found.select("tip_amount", "copies"), [(n, 1) for n in range(size)])
+
+
+def test_a_record_resent_very_often_is_counted_in_full_but_not_gathered(spark, configure):
+    configure(TASK_ROWS.setting, 200)
+    repeats = {None: 500, **dict.fromkeys(range(300), 1)}
+    rows = [
+        trip(vendor_id=vendor, tip_amount=zero, file_month=month)
+        for vendor, times in repeats.items()
+        for zero, month in [(0.0, "2023-02"), (-0.0, "2023-01")] * times
+    ]
+    trips = trip_frame(spark, rows)
+    others, crowded = spread_by_key(trips, ["vendor_id", "tip_amount"])
+    assert (others.count(), crowded.count()) == (600, 1000)
+    assert_rows(
+        distinct_records(trips).select("vendor_id", "month_start", "copies"),
+        [(vendor, date(2023, 1, 1), 2 * times) for vendor, times in repeats.items()],
+    )

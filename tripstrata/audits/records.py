@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.clock import month_label, month_of, seconds_between
 from tripstrata.functions.numbers import sum_where
-from tripstrata.operators.joins import as_lookup, with_possible_match
+from tripstrata.operators.joins import as_lookup, spread_by_key, with_possible_match
 from tripstrata.operators.ordered import lower_median, rank_values
 from tripstrata.operators.quality import fails, keep_paid
-from tripstrata.operators.unify import FILE, ROUTE, TRIP_KEY
+from tripstrata.operators.unify import FILE, ROUTE, TRIP_KEY, union_all
 
 # The charges that together make up a trip's total.
 CHARGES = (
@@ -33,13 +33,14 @@ _DISTANCE_TOLERANCE = 0.000001
 def distinct_records(trips: DataFrame) -> DataFrame:
     """Each record once, under the earliest month that brought it, with its number of `copies`.
 
-    Copies are combined before the shuffle, so a record resent any number of times costs one row
-    per input split.
+    Most records come once, so grouping them where they are read would hold a whole input split
+    and save nothing. They are grouped after the shuffle, in tasks of bounded size. Only records
+    that were resent very often are combined before it, and cost one row per input split.
     """
     record = [name for name in trips.columns if name != "month_start"]
-    return trips.groupBy(*record).agg(
-        F.min("month_start").alias("month_start"), F.count("*").alias("copies")
-    )
+    summary = F.min("month_start").alias("month_start"), F.count("*").alias("copies")
+    parts = spread_by_key(trips, record)
+    return union_all(part.groupBy(*record).agg(*summary) for part in parts if part is not None)
 
 
 def net_of_reversals(trips: DataFrame) -> DataFrame:
